@@ -168,13 +168,13 @@ def run_rate_validity_lookup(spark: SparkSession, location: str) -> DataFrame:
 
 def run_charge_map_by_pattern(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    codes = t.ref_code.where(norm("kind") == "CHARGE").select("charge.*")
+    codes = t.charge_codes
     return lookups.charge_map_by_pattern(codes, t.charge_map).select("AC_PK", "Prefix", "AP_Code")
 
 
 def run_charge_map_exact(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    codes = t.ref_code.where(norm("kind") == "CHARGE").select("charge.*")
+    codes = t.charge_codes
     return lookups.charge_map_exact(codes, t.charge_map).select("AC_PK", "Prefix", "AR_Code")
 
 
@@ -345,8 +345,7 @@ def run_map_tax_codes(spark: SparkSession, location: str) -> DataFrame:
 
 def run_flag_unmapped_charges(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    codes = t.ref_code.where(norm("kind") == "CHARGE").select("charge.*")
-    ap = lookups.charge_map_by_pattern(codes, t.charge_map).drop("Prefix")
+    ap = lookups.charge_map_by_pattern(t.charge_codes, t.charge_map).drop("Prefix")
     both = lookups.charge_map_exact(ap, t.charge_map)
     return both.select(
         "AC_PK",
