@@ -60,13 +60,32 @@ def check_schema(name: str, stored: StructType, declared: StructType) -> None:
             )
 
 
+# Stored versions (path, modification time, size) whose schema was verified,
+# and the row-bound results per stored version, so each is checked once.
+_verified: set[tuple] = set()
+_bounded_versions: dict[tuple, bool] = {}
+
+
+def stored_version(spark: SparkSession, path: str) -> tuple:
+    """(path, modification time, length) of a stored file or folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getFileStatus(p)
+    return (path, int(st.getModificationTime()), int(st.getLen()))
+
+
 def read_table(spark: SparkSession, location: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read one table with its declared schema; fail on a schema mismatch.
 
-    The stored schema comes from the Parquet footer (no data is scanned)."""
+    The stored schema comes from the Parquet footer (no data is scanned) and is
+    checked once per stored version of the table."""
     declared = schema or SCHEMAS[name]
     path = table_path(location, name)
-    check_schema(name, spark.read.parquet(path).schema, declared)
+    version = stored_version(spark, path) + (name,)
+    if version not in _verified:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        _verified.add(version)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -75,6 +94,14 @@ def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def table_is_bounded(spark: SparkSession, location: str, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether a stored table has at most max_rows rows (checked once per stored version)."""
+    version = stored_version(spark, table_path(location, name)) + (max_rows,)
+    if version not in _bounded_versions:
+        _bounded_versions[version] = is_bounded(read_table(spark, location, name), max_rows)
+    return _bounded_versions[version]
+
+
 class Tables:
     """The source tables of one data set, read once per bundle."""
 
@@ -82,6 +109,7 @@ class Tables:
         self.spark = spark
         self.location = location
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._overridden = set(overrides or {})
         self._bounded: bool | None = None
 
     def raw(self, name: str) -> DataFrame:
@@ -180,7 +208,12 @@ class Tables:
     def reference_is_small(self) -> bool:
         """Whether ref_code and ref_exchange_rate fit the broadcast bound (checked once)."""
         if self._bounded is None:
-            self._bounded = is_bounded(self.ref_code) and is_bounded(self.reference_rates)
+            if {"ref_code", "ref_exchange_rate"} & self._overridden:
+                self._bounded = is_bounded(self.ref_code) and is_bounded(self.reference_rates)
+            else:
+                self._bounded = table_is_bounded(self.spark, self.location, "ref_code") and table_is_bounded(
+                    self.spark, self.location, "ref_exchange_rate"
+                )
         return self._bounded
 
     def small(self, df: DataFrame) -> DataFrame:
