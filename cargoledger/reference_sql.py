@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ("cargoledger.plans", "cargoledger.operators", "cargoledger.streaming")
+PACKAGES = ("cargoledger.plans", "cargoledger.operators", "cargoledger.sources", "cargoledger.streaming")
 
 
 def reference_sql(name: str) -> str:
