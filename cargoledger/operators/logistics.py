@@ -52,9 +52,12 @@ def full_load_containers(containers: str | Column = "containers") -> Column:
     return F.filter(c, lambda x: _norm_x(x["Mode"]) == "FCL")
 
 
-def container_totals(shipments: DataFrame) -> DataFrame:
-    """Per shipment with at least one full-load (FCL) container: ContainerCount
-    and TEUSum (NULL TEU skipped; NULL when every TEU is NULL)."""
+def container_columns() -> dict[str, Column]:
+    """Per shipment row: ContainerCount and TEUSum of its full-load (FCL)
+    containers (NULL TEU skipped; NULL when every TEU is NULL), and
+    ContainerInfo, 'n x TYPE' per distinct normalised container type of any
+    mode joined by ', ' in ascending binary order of type (NULL without typed
+    containers)."""
     fcl = full_load_containers()
     teu = F.aggregate(
         fcl,
@@ -63,23 +66,33 @@ def container_totals(shipments: DataFrame) -> DataFrame:
             (F.coalesce(acc, F.lit(0)) + x["TEU"]).cast(QTY_SUM_TYPE)
         ),
     )
-    return shipments.where(F.size(fcl) > 0).select(
-        "JS_PK", F.size(fcl).cast("bigint").alias("ContainerCount"), teu.alias("TEUSum")
-    )
-
-
-def container_type_summary(shipments: DataFrame) -> DataFrame:
-    """Per shipment with typed containers: 'n x TYPE' per distinct normalised
-    type, joined by ', ' in ascending binary order of type."""
     types = F.transform(
         F.filter("containers", lambda x: x["ContainerType"].isNotNull()), lambda x: _norm_x(x["ContainerType"])
     )
-    distinct = F.array_sort(F.array_distinct(types))
     parts = F.transform(
-        distinct,
+        F.array_sort(F.array_distinct(types)),
         lambda t: F.concat(F.size(F.filter(types, lambda y: y == t)).cast("string"), F.lit(" x "), t),
     )
-    return shipments.where(F.size(types) > 0).select("JS_PK", F.array_join(parts, ", ").alias("ContainerInfo"))
+    return {
+        "ContainerCount": F.when(F.size(fcl) > 0, F.size(fcl).cast("bigint")),
+        "TEUSum": teu,
+        "ContainerInfo": F.when(F.size(types) > 0, F.array_join(parts, ", ")),
+    }
+
+
+def container_totals(shipments: DataFrame) -> DataFrame:
+    """Per shipment with at least one full-load (FCL) container: ContainerCount and TEUSum."""
+    c = container_columns()
+    return shipments.where(F.size(full_load_containers()) > 0).select(
+        "JS_PK", c["ContainerCount"].alias("ContainerCount"), c["TEUSum"].alias("TEUSum")
+    )
+
+
+def container_type_summary(shipments: DataFrame) -> DataFrame:
+    """Per shipment with typed containers: 'n x TYPE' per distinct normalised
+    type, joined by ', ' in ascending binary order of type."""
+    info = container_columns()["ContainerInfo"]
+    return shipments.where(info.isNotNull()).select("JS_PK", info.alias("ContainerInfo"))
 
 
 # -- parties ----------------------------------------------------------------------

@@ -157,23 +157,23 @@ def charge_map_exact(charge_codes: DataFrame, charge_map: DataFrame) -> DataFram
 
 
 def single_consol(shipments: DataFrame, links: DataFrame, consols: DataFrame) -> DataFrame:
-    """Per shipment, its lowest-key link and that link's consol (NULL when the
-    shipment has no link or the consol does not exist). Columns JS_PK, JN_PK, JK_PK."""
+    """Each shipment row with JN_PK, its lowest-key link, and JK_PK, that link's
+    consol (NULL when the shipment has no link or the consol does not exist)."""
     first = top1_per_key(links, ["JN_JS"], [F.col("JN_PK").asc()])
     known = consols.select(F.col("JK_PK").alias("_jk"))
     first = first.join(known, first["JN_JK"] == known["_jk"], "left").select(
         "JN_JS", "JN_PK", F.col("_jk").alias("JK_PK")
     )
-    s = shipments.select("JS_PK")
-    return s.join(first, s["JS_PK"] == first["JN_JS"], "left").select("JS_PK", "JN_PK", "JK_PK")
+    return shipments.join(first, shipments["JS_PK"] == first["JN_JS"], "left").drop("JN_JS")
 
 
 def charge_shipment_consols(charges: DataFrame, jobs: DataFrame, shipments: DataFrame, links: DataFrame, consols: DataFrame) -> DataFrame:
     """Charges whose job's parent shipment exists, one row per link of that
-    shipment (NULL link and consol when it has none). Adds JH_*, JS_PK, JN_PK
-    and JK_PK (NULL when the linked consol does not exist)."""
+    shipment (NULL link and consol when it has none). Adds JH_*, the columns of
+    `shipments` (JS_PK at least), JN_PK and JK_PK (NULL when the linked consol
+    does not exist)."""
     j = jobs.select("JH_PK", "JH_ParentID", "JH_JobNum")
-    s = shipments.select(F.col("JS_PK"))
+    s = shipments
     c = charges.join(j, charges["JR_JH"] == j["JH_PK"], "inner")
     c = c.join(s, c["JH_ParentID"] == s["JS_PK"], "inner")
     known = consols.select(F.col("JK_PK").alias("_jk"))
@@ -201,18 +201,24 @@ def address_organisation(consols: DataFrame, org_addresses: DataFrame, orgs: Dat
     return out.select("JK_PK", "ReceivingAgentCode", "SendingAgentCode", "CarrierCode")
 
 
-def port_country(shipments: DataFrame, ports: DataFrame, countries: DataFrame) -> DataFrame:
-    """Origin and destination ports resolved to port and country rows. An
-    unknown or NULL port leaves its six columns NULL; a port whose country is
-    missing keeps its port columns."""
+def port_country(
+    df: DataFrame,
+    ports: DataFrame,
+    countries: DataFrame,
+    origin: str = "JS_RL_NKOrigin",
+    destination: str = "JS_RL_NKDestination",
+) -> DataFrame:
+    """Adds the origin and destination ports resolved to port and country
+    rows (code, name and key of each). An unknown or NULL port leaves its six
+    columns NULL; a port whose country is missing keeps its port columns."""
     pc = ports.join(
         countries, norm(ports["RL_RN_NKCountryCode"]) == norm(countries["RN_Code"]), "left"
     ).select(
         norm("RL_Code").alias("_port"), "RL_Code", "RL_PortName", "RL_PK", "RN_Code", "RN_Desc", "RN_PK"
     )
     pc = top1_per_key(pc, ["_port"], [F.col("RL_PK").asc(), F.col("RN_PK").asc_nulls_last()])
-    out = shipments.select("JS_PK", "JS_RL_NKOrigin", "JS_RL_NKDestination")
-    for side, ref in (("Orig", "JS_RL_NKOrigin"), ("Dest", "JS_RL_NKDestination")):
+    out = df
+    for side, ref in (("Orig", origin), ("Dest", destination)):
         p = pc.select(
             F.col("_port").alias(f"_{side}_port"),
             F.col("RL_Code").alias(f"{side}UNLOCOCode"),
@@ -223,19 +229,30 @@ def port_country(shipments: DataFrame, ports: DataFrame, countries: DataFrame) -
             F.col("RN_PK").alias(f"{side}CountryPK"),
         )
         out = out.join(p, norm(out[ref]) == p[f"_{side}_port"], "left").drop(f"_{side}_port")
-    return out.drop("JS_RL_NKOrigin", "JS_RL_NKDestination")
+    return out
 
 
-def charge_invoice_numbers(charges: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per charge, the invoice numbers of the current lines its AP and AR sides
-    were posted to (NULL when unposted, or line or header unknown)."""
-    numbers = lines.select("AL_PK", "AL_AH").join(
+def invoice_numbers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """(AL_PK, AH_TransactionNum) of current lines whose document exists."""
+    return lines.select("AL_PK", "AL_AH").join(
         headers.select("AH_PK", "AH_TransactionNum"), F.col("AL_AH") == F.col("AH_PK"), "inner"
     ).select("AL_PK", "AH_TransactionNum")
-    out = charges.select("JR_PK", "JR_AL_APLine", "JR_AL_ARLine")
-    for side, ref in (("AP", "JR_AL_APLine"), ("AR", "JR_AL_ARLine")):
+
+
+def attach_invoice_numbers(df: DataFrame, lines: DataFrame, headers: DataFrame, ap_line: str = "JR_AL_APLine", ar_line: str = "JR_AL_ARLine") -> DataFrame:
+    """Adds APTransactionNum and ARTransactionNum: the invoice numbers of the
+    current lines a charge's AP and AR sides were posted to (NULL when
+    unposted, or line or document unknown)."""
+    numbers = invoice_numbers(lines, headers)
+    for side, ref in (("AP", ap_line), ("AR", ar_line)):
         n = numbers.select(F.col("AL_PK").alias(f"_{side}_line"), F.col("AH_TransactionNum").alias(f"{side}TransactionNum"))
-        out = out.join(n, out[ref] == n[f"_{side}_line"], "left").drop(f"_{side}_line")
+        df = df.join(n, df[ref] == n[f"_{side}_line"], "left").drop(f"_{side}_line")
+    return df
+
+
+def charge_invoice_numbers(charges: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per charge, the invoice numbers its AP and AR sides were posted to."""
+    out = attach_invoice_numbers(charges.select("JR_PK", "JR_AL_APLine", "JR_AL_ARLine"), lines, headers)
     return out.select("JR_PK", "APTransactionNum", "ARTransactionNum")
 
 

@@ -28,7 +28,7 @@ from cargoledger.functions.text import charge_description_parts, norm
 from cargoledger.operators.filters import ALL, optional_key_filter, select_shipments
 from cargoledger.operators.lookups import (
     address_organisation,
-    charge_invoice_numbers,
+    attach_invoice_numbers,
     charge_shipment_consols,
     first_consol_leg,
     role_lookup,
@@ -74,19 +74,16 @@ def consol_details(t: Tables) -> DataFrame:
 def charge_rows(t: Tables, shipments=ALL, company=None, consol: str = "all") -> DataFrame:
     """Charge x consol-link rows of the selected shipments, with shipment fields."""
     charges = optional_key_filter(t.charges, "JR_GC", company)
-    ships = select_shipments(t.shipments, shipments)
+    ships = select_shipments(t.shipments, shipments).select(
+        "JS_PK", "JS_UniqueConsignRef", "JS_HouseBill", "JS_RL_NKOrigin", "JS_RL_NKDestination", "JS_E_DEP",
+        "JS_E_ARV", "JS_TransportMode", "JS_PackingMode",
+    )
     if consol == "first":
         one = single_consol(ships, t.links, t.consols)
         j = t.jobs.select("JH_PK", "JH_ParentID", "JH_JobNum")
         rows = charges.join(j, charges["JR_JH"] == j["JH_PK"], "inner")
-        rows = rows.join(one, rows["JH_ParentID"] == one["JS_PK"], "inner")
-    else:
-        rows = charge_shipment_consols(charges, t.jobs, ships.select("JS_PK"), t.links, t.consols)
-    s = ships.select(
-        F.col("JS_PK").alias("_js"), "JS_UniqueConsignRef", "JS_HouseBill", "JS_RL_NKOrigin",
-        "JS_RL_NKDestination", "JS_E_DEP", "JS_E_ARV", "JS_TransportMode", "JS_PackingMode",
-    )
-    return rows.join(s, rows["JS_PK"] == s["_js"], "inner").drop("_js")
+        return rows.join(one, rows["JH_ParentID"] == one["JS_PK"], "inner")
+    return charge_shipment_consols(charges, t.jobs, ships, t.links, t.consols)
 
 
 def shipment_charge_sheet(
@@ -117,9 +114,7 @@ def shipment_charge_sheet(
             ("JR_OH_SellAccount", {"OH_Code": "DebtorCode", "OH_FullName": "DebtorName"}),
         ],
     )
-    numbers = charge_invoice_numbers(t.charges.select("JR_PK", "JR_AL_APLine", "JR_AL_ARLine"), t.lines, t.headers)
-    numbers = numbers.withColumnRenamed("JR_PK", "_jr")
-    rows = rows.join(numbers, rows["JR_PK"] == numbers["_jr"], "left").drop("_jr")
+    rows = attach_invoice_numbers(rows, t.lines, t.headers)
     consols = consol_details(t).withColumnRenamed("JK_PK", "_jk")
     rows = rows.join(consols, rows["JK_PK"] == consols["_jk"], "left").drop("_jk")
 

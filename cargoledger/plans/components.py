@@ -108,7 +108,8 @@ def run_address_organisation(spark: SparkSession, location: str) -> DataFrame:
 
 def run_port_country(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    pc = lookups.port_country(t.shipments, t.small(t.ports), t.small(t.countries))
+    s = t.shipments.select("JS_PK", "JS_RL_NKOrigin", "JS_RL_NKDestination")
+    pc = lookups.port_country(s, t.small(t.ports), t.small(t.countries))
     cols = ["JS_PK"]
     for side in ("Orig", "Dest"):
         cols += [f"{side}UNLOCOCode", f"{side}UNLOCOName", f"{side}UNLOCOPK", f"{side}CountryCode", f"{side}CountryName", f"{side}CountryPK"]
@@ -122,7 +123,7 @@ def run_charge_invoice_numbers(spark: SparkSession, location: str) -> DataFrame:
 
 def run_charge_shipment_consols(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    x = lookups.charge_shipment_consols(t.charges.select("JR_PK", "JR_JH"), t.jobs, t.shipments, t.links, t.consols)
+    x = lookups.charge_shipment_consols(t.charges.select("JR_PK", "JR_JH"), t.jobs, t.shipments.select("JS_PK"), t.links, t.consols)
     return x.select("JR_PK", "JS_PK", "JN_PK", "JK_PK")
 
 
@@ -180,7 +181,7 @@ def run_charge_map_exact(spark: SparkSession, location: str) -> DataFrame:
 
 def run_single_consol(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    return lookups.single_consol(t.shipments, t.links, t.consols)
+    return lookups.single_consol(t.shipments.select("JS_PK"), t.links, t.consols).select("JS_PK", "JN_PK", "JK_PK")
 
 
 def run_first_consol_leg(spark: SparkSession, location: str) -> DataFrame:
@@ -240,7 +241,7 @@ def run_chargeable_units(spark: SparkSession, location: str) -> DataFrame:
 
 def run_yes_no_flags(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    one = lookups.single_consol(t.shipments, t.links, t.consols)
+    one = lookups.single_consol(t.shipments.select("JS_PK"), t.links, t.consols)
     c = t.consols.select(F.col("JK_PK").alias("_jk"), "JK_IsForwarding", "JK_IsCFS")
     s = t.shipments.select("JS_PK", "JS_IsCFSRegistered", "JS_IsForwardRegistered", "JS_IsBooking")
     x = s.join(one, "JS_PK", "left").join(c, F.col("JK_PK") == F.col("_jk"), "left")
@@ -400,7 +401,7 @@ def run_format_amounts(spark: SparkSession, location: str) -> DataFrame:
 # -- totals -------------------------------------------------------------------------
 def sheet_rows(t: Tables) -> DataFrame:
     """Charge x consol-link rows with the charge group key, for the totals."""
-    x = lookups.charge_shipment_consols(t.charges, t.jobs, t.shipments, t.links, t.consols)
+    x = lookups.charge_shipment_consols(t.charges, t.jobs, t.shipments.select("JS_PK"), t.links, t.consols)
     codes = t.small(t.charge_codes.select("AC_PK", "AC_ChargeGroup"))
     x = x.join(codes, x["JR_AC"] == codes["AC_PK"], "left")
     return x.withColumn("ChargeGroup", norm("AC_ChargeGroup"))

@@ -232,13 +232,13 @@ def unmapped_charge_usage(t: Tables) -> DataFrame:
 # -- logistics -------------------------------------------------------------------------
 def carrier_teu_by_month(t: Tables) -> DataFrame:
     """Per carrier (of the shipment's consol) and departure month: shipments and full-load TEU."""
-    one = lookups.single_consol(t.shipments, t.links, t.consols).where(F.col("JK_PK").isNotNull())
+    one = lookups.single_consol(t.shipments.select("JS_PK"), t.links, t.consols).where(F.col("JK_PK").isNotNull())
     carrier = lookups.address_organisation(t.consols, t.org_addresses, t.orgs).select(
         F.col("JK_PK").alias("_jk"), "CarrierCode"
     )
     teu = logistics.container_totals(t.shipments).select(F.col("JS_PK").alias("_ct"), "TEUSum")
     s = t.shipments.select("JS_PK", "JS_E_DEP")
-    x = one.join(s, "JS_PK", "inner").join(carrier, F.col("JK_PK") == F.col("_jk"), "left")
+    x = one.select("JS_PK", "JK_PK").join(s, "JS_PK", "inner").join(carrier, F.col("JK_PK") == F.col("_jk"), "left")
     x = x.join(teu, F.col("JS_PK") == F.col("_ct"), "left")
     return x.groupBy("CarrierCode", _month("JS_E_DEP").alias("month")).agg(
         F.count("JS_PK").alias("shipment_count"),

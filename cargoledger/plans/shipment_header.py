@@ -22,8 +22,7 @@ from cargoledger.functions.codes import chargeable_unit
 from cargoledger.functions.text import yes_no
 from cargoledger.operators.filters import ALL, active_shipments, select_shipments
 from cargoledger.operators.logistics import (
-    container_totals,
-    container_type_summary,
+    container_columns,
     convert_quantity,
     custom_fields,
     main_transport_summary,
@@ -106,8 +105,7 @@ def shipment_header(
         ced["OrgPK"].alias("_ced_org"),
         chargeable_unit("JS_TransportMode", "JS_UnitOfWeight", "JS_UnitOfVolume").alias("ActualChargeableUnits"),
     )
-    s = s.join(container_totals(t.shipments).withColumnRenamed("JS_PK", "_ct"), F.col("JS_PK") == F.col("_ct"), "left").drop("_ct")
-    s = s.join(container_type_summary(t.shipments).withColumnRenamed("JS_PK", "_cs"), F.col("JS_PK") == F.col("_cs"), "left").drop("_cs")
+    s = s.select("*", *[c.alias(n) for n, c in container_columns().items()])
     s = convert_quantity(s, t.small(t.unit_factors), "JS_ActualWeight", "JS_UnitOfWeight", "KG", "EquivalentWeight")
     s = convert_quantity(s, t.small(t.unit_factors), "JS_ActualVolume", "JS_UnitOfVolume", "M3", "EquivalentVolume")
 
@@ -118,14 +116,12 @@ def shipment_header(
         )
         s = s.join(o, s[ref] == o[f"{tag}PK"], "left")
 
-    ports = port_country(t.shipments, t.small(t.ports), t.small(t.countries)).withColumnRenamed("JS_PK", "_pc")
-    s = s.join(ports, s["JS_PK"] == ports["_pc"], "left").drop("_pc")
+    s = port_country(s, t.small(t.ports), t.small(t.countries))
 
     custom = custom_fields(t.custom_values).drop("_has_invoice")
     s = s.join(custom, s["JS_PK"] == custom["XV_ParentID"], "left").drop("XV_ParentID")
 
-    one = single_consol(t.shipments, t.links, t.consols).select(F.col("JS_PK").alias("_sc"), F.col("JK_PK").alias("_jk"))
-    s = s.join(one, s["JS_PK"] == one["_sc"], "left").drop("_sc")
+    s = single_consol(s, t.links, t.consols).withColumnRenamed("JK_PK", "_jk").drop("JN_PK")
     s = s.join(consol_header(t, country), F.col("_jk") == F.col("JK_PK"), "left")
 
     jobs = t.jobs.select(F.col("JH_PK").alias("_job"), F.col("JH_ParentID").alias("_parent"))
