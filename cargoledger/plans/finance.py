@@ -165,7 +165,7 @@ def receivables_due_buckets(t: Tables, as_of: date | str = DEFAULT_AS_OF, home:
     )
     docs = h.select("AH_PK", "AH_JH", "AH_GC", bucket.alias("bucket"))
     lines = t.lines.select("AL_PK", "AL_AH", "AL_RX_NKTransactionCurrency", "AL_OSAmount")
-    x = docs.join(lines, docs["AH_PK"] == lines["AL_AH"], "left")
+    x = lookups.with_lines(docs, lines)
     x = lookups.job_rate_lookup(x, t.job_rates, "AH_JH", "AL_RX_NKTransactionCurrency")
     x = x.withColumn("_local", convert_to_home("AL_OSAmount", "AL_RX_NKTransactionCurrency", "JF_BaseRate", home))
     per_doc = x.groupBy("AH_PK", "AH_GC", "bucket").agg(F.sum("_local").alias("_amount"))

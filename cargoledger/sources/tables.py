@@ -165,9 +165,14 @@ class Tables:
     # -- derived views -------------------------------------------------------
     @cached_property
     def lines(self) -> DataFrame:
-        """Current ledger lines: the latest version of each line id."""
-        from cargoledger.operators.versions import current_lines
-
+        """Current ledger lines: the latest version of each line id. A merged
+        line table written earlier (see plans.delivery.write_current_lines)
+        can be passed as the override "current_lines" to skip the merge."""
+        from cargoledger.operators.versions import LINE_KEY, current_lines
+
+        if "current_lines" in self._frames:
+            merged = self._frames["current_lines"]
+            return merged.select(*[c for c in merged.columns if c != "version_count"]) if LINE_KEY in merged.columns else merged
         return current_lines(self.line_versions)
 
     @cached_property

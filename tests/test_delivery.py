@@ -99,3 +99,13 @@ def test_refresh_rebuilds_only_changed_shipments(spark, odd, tmp_path):
     assert untouched, "a two-shipment change rewrote every bucket"
     third = store.refresh(t2)
     assert third["buckets"] == after["buckets"]
+
+
+def test_written_current_lines_replace_the_merge(spark, odd, tmp_path):
+    from cargoledger.plans import ledger_export
+
+    t = Tables(spark, odd)
+    merged = delivery.write_current_lines(t, str(tmp_path / "current"))
+    assert merged.count() == merged.select("AL_PK").distinct().count()
+    reused = Tables(spark, odd, overrides={"current_lines": merged})
+    assert _multiset(ledger_export.ap_invoice_lines(reused)) == _multiset(ledger_export.ap_invoice_lines(t))
