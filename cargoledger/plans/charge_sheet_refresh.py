@@ -40,7 +40,7 @@ def _sum_hash(h: F.Column) -> F.Column:
 def shipment_fingerprints(t: Tables) -> DataFrame:
     """Per shipment: an order-independent fingerprint of every input row it depends on."""
     charges = t.charges
-    nums = charge_invoice_numbers(charges.select("JR_PK", "JR_AL_APLine", "JR_AL_ARLine"), t.lines, t.headers)
+    nums = charge_invoice_numbers(charges.select("JR_PK", "JR_AL_APLine", "JR_AL_ARLine"), t.lines_of("AL_PK", "AL_AH"), t.headers)
     jobs = t.jobs
     c = charges.join(nums, "JR_PK", "left").join(jobs, F.col("JR_JH") == F.col("JH_PK"), "inner")
     charge_part = c.select(F.col("JH_ParentID").alias("JS_PK"), _row_hash(c).alias("_h"))

@@ -72,13 +72,13 @@ def run_top1_per_key(spark: SparkSession, location: str) -> DataFrame:
 
 def run_job_invoice_lines(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    x = lookups.job_invoice_lines(t.jobs.select("JH_PK"), t.headers.select("AH_PK", "AH_JH"), t.lines.select("AL_PK", "AL_AH"))
+    x = lookups.job_invoice_lines(t.jobs.select("JH_PK"), t.headers.select("AH_PK", "AH_JH"), t.lines_of("AL_PK", "AL_AH"))
     return x.select("AH_PK", "JH_PK", "AL_PK")
 
 
 def run_dimension_lookup(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    x = t.lines.select("AL_PK", "AL_AT", "AL_AC")
+    x = t.lines_of("AL_PK", "AL_AT", "AL_AC")
     tax = t.small(t.tax_codes.select("AT_PK", "AT_Code"))
     codes = t.small(t.charge_codes.select("AC_PK", "AC_Code", "AC_ChargeGroup"))
     x = x.join(tax, x["AL_AT"] == tax["AT_PK"], "left").join(codes, x["AL_AC"] == codes["AC_PK"], "left")
@@ -118,7 +118,7 @@ def run_port_country(spark: SparkSession, location: str) -> DataFrame:
 
 def run_charge_invoice_numbers(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    return lookups.charge_invoice_numbers(t.charges, t.lines, t.headers)
+    return lookups.charge_invoice_numbers(t.charges, t.lines_of("AL_PK", "AL_AH"), t.headers)
 
 
 def run_charge_shipment_consols(spark: SparkSession, location: str) -> DataFrame:

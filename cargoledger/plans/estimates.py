@@ -40,7 +40,7 @@ def approx_debtors_monthly(t: Tables) -> DataFrame:
 
 def charge_amount_quantiles(t: Tables) -> DataFrame:
     """Per charge code: exact line count and sketch p50 and p95 of |OS amount|."""
-    x = t.lines.where(F.col("AL_AC").isNotNull() & F.col("AL_OSAmount").isNotNull()).select(
+    x = t.lines_of("AL_AC", "AL_OSAmount").where(F.col("AL_AC").isNotNull() & F.col("AL_OSAmount").isNotNull()).select(
         "AL_AC", F.abs("AL_OSAmount").alias("_amount")
     )
     q = F.percentile_approx("_amount", [0.5, 0.95], QUANTILE_ACCURACY)
@@ -90,7 +90,7 @@ def exact_lower_median(values: DataFrame, keys: list[str], value: str) -> DataFr
 def line_amount_outliers(t: Tables) -> DataFrame:
     """Current lines whose |OS amount| exceeds ten times the lower median of
     their (charge code, currency) group, in groups of at least five lines."""
-    x = t.lines.where(
+    x = t.lines_of("AL_PK", "AL_AC", "AL_RX_NKTransactionCurrency", "AL_OSAmount").where(
         F.col("AL_AC").isNotNull() & F.col("AL_RX_NKTransactionCurrency").isNotNull() & F.col("AL_OSAmount").isNotNull()
     ).select("AL_PK", "AL_AC", norm("AL_RX_NKTransactionCurrency").alias("currency"), F.abs("AL_OSAmount").alias("amount"))
     med = exact_lower_median(x.select("AL_AC", "currency", "amount"), ["AL_AC", "currency"], "amount")
@@ -178,7 +178,7 @@ def predict_charge_groups(lines: DataFrame, codes: DataFrame, probs: DataFrame,
 def charge_group_classifier(t: Tables) -> DataFrame:
     """Predicted charge group of every charge code without one, from the
     descriptions of its current lines."""
-    lines = t.lines.where(F.col("AL_AC").isNotNull() & F.col("AL_Desc").isNotNull()).select("AL_AC", "AL_Desc")
+    lines = t.lines_of("AL_AC", "AL_Desc").where(F.col("AL_AC").isNotNull() & F.col("AL_Desc").isNotNull()).select("AL_AC", "AL_Desc")
     codes = t.charge_codes.select("AC_PK", "AC_Code", "AC_ChargeGroup")
     probs, groups = train_charge_groups(lines, codes)
     unlabelled = codes.where(F.col("AC_ChargeGroup").isNull())
@@ -195,7 +195,7 @@ def document_features(t: Tables) -> DataFrame:
     """Per ledger document: categorical codes, line count, log total amount,
     invoice month and weekday, and the late label (posted > 30 days after invoicing)."""
     h = t.headers
-    lines = t.lines.groupBy("AL_AH").agg(
+    lines = t.lines_of("AL_AH", "AL_OSAmount").groupBy("AL_AH").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum(F.abs("AL_OSAmount")).cast("double").alias("total")
     )
     x = h.join(lines, h["AH_PK"] == lines["AL_AH"], "left")

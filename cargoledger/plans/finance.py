@@ -89,7 +89,8 @@ def top_debtors_by_sell(t: Tables, n: int = TOP_DEBTORS) -> DataFrame:
 def current_lines_of_documents(t: Tables) -> DataFrame:
     """Current lines joined to their (existing) document."""
     h = t.headers.select("AH_PK", "AH_JH", "AH_GC", "AH_Ledger", "AH_TransactionType", "AH_PostDate", "AH_InvoiceDate")
-    return t.lines.join(h, F.col("AL_AH") == F.col("AH_PK"), "inner")
+    lines = t.lines_of("AL_PK", "AL_AH", "AL_RX_NKTransactionCurrency", "AL_OSAmount")
+    return lines.join(h, F.col("AL_AH") == F.col("AH_PK"), "inner")
 
 
 def currency_exposure_monthly(t: Tables) -> DataFrame:
@@ -164,7 +165,7 @@ def receivables_due_buckets(t: Tables, as_of: date | str = DEFAULT_AS_OF, home:
         .when(overdue <= 90, "61-90").otherwise("90+")
     )
     docs = h.select("AH_PK", "AH_JH", "AH_GC", bucket.alias("bucket"))
-    lines = t.lines.select("AL_PK", "AL_AH", "AL_RX_NKTransactionCurrency", "AL_OSAmount")
+    lines = t.lines_of("AL_PK", "AL_AH", "AL_RX_NKTransactionCurrency", "AL_OSAmount")
     x = lookups.with_lines(docs, lines)
     x = lookups.job_rate_lookup(x, t.job_rates, "AH_JH", "AL_RX_NKTransactionCurrency")
     x = x.withColumn("_local", convert_to_home("AL_OSAmount", "AL_RX_NKTransactionCurrency", "JF_BaseRate", home))
@@ -200,7 +201,7 @@ def charge_posting_reconciliation(t: Tables) -> DataFrame:
     """Posted charge sides whose current ledger line differs in absolute amount
     or in currency (NULL differs from a value; two NULLs agree)."""
     s = _sides(t.charges).where(F.col("line").isNotNull())
-    lines = t.lines.select("AL_PK", "AL_OSAmount", "AL_RX_NKTransactionCurrency")
+    lines = t.lines_of("AL_PK", "AL_OSAmount", "AL_RX_NKTransactionCurrency")
     x = s.join(lines, s["line"] == lines["AL_PK"], "inner")
     amount_differs = ~F.abs("AL_OSAmount").eqNullSafe(F.abs("os_amount"))
     currency_differs = ~norm("AL_RX_NKTransactionCurrency").eqNullSafe(norm("currency"))
@@ -220,7 +221,7 @@ def unmapped_charge_usage(t: Tables) -> DataFrame:
     line count and total absolute OS amount."""
     mapped = charge_map_by_pattern(t.charge_codes.select("AC_PK", "AC_Code", "AC_ChargeGroup"), t.charge_map)
     unmapped = t.small(mapped.where(F.col("AP_Code").isNull()).select("AC_PK", "AC_Code"))
-    usage = t.lines.where(F.col("AL_AC").isNotNull()).groupBy("AL_AC").agg(
+    usage = t.lines_of("AL_PK", "AL_AC", "AL_OSAmount").where(F.col("AL_AC").isNotNull()).groupBy("AL_AC").agg(
         F.count("AL_PK").alias("line_count"),
         F.coalesce(F.sum(F.abs("AL_OSAmount")), F.lit(0)).cast(SUM_TYPE).alias("total_abs_amount"),
     )

@@ -84,7 +84,7 @@ def ledger_lines(
         "AH_InvoiceDate", "AH_PostDate",
     )
     jobs = t.jobs.select("JH_PK", "JH_JobNum", "JH_GS_NKRepSales")
-    lines = t.lines.select(
+    lines = t.lines_of(
         "AL_PK", "AL_AH", "AL_AT", "AL_AC", "AL_RX_NKTransactionCurrency", "AL_Desc", "AL_GSTVAT", "AL_OSAmount"
     )
     x = job_invoice_lines(jobs, h, lines)

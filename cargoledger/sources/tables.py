@@ -110,6 +110,7 @@ class Tables:
         self.location = location
         self._frames: dict[str, DataFrame] = dict(overrides or {})
         self._overridden = set(overrides or {})
+        self._line_views: dict[tuple[str, ...], DataFrame] = {}
         self._bounded: bool | None = None
 
     def raw(self, name: str) -> DataFrame:
@@ -175,6 +176,19 @@ class Tables:
             return merged.select(*[c for c in merged.columns if c != "version_count"]) if LINE_KEY in merged.columns else merged
         return current_lines(self.line_versions)
 
+    def lines_of(self, *cols: str) -> DataFrame:
+        """Current ledger lines restricted to `cols`. The merge reads only these
+        columns (versions of a line id at one edit time are copies, so any
+        subset of columns picks the same version)."""
+        from cargoledger.operators.versions import EDIT_TIME, LINE_KEY, current_lines
+
+        if "current_lines" in self._frames:
+            return self.lines.select(*cols)
+        if cols not in self._line_views:
+            needed = list(dict.fromkeys([LINE_KEY, EDIT_TIME, *cols]))
+            self._line_views[cols] = current_lines(self.line_versions.select(*needed)).select(*cols)
+        return self._line_views[cols]
+
     @cached_property
     def charges(self) -> DataFrame:
         """Job charges with exact repeat rows removed (one row per JR_PK)."""
