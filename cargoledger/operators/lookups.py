@@ -21,7 +21,13 @@ from cargoledger.operators.top1 import top1_per_key
 REGISTRATION_PROFILES = {"AP": ("LSC", "|400"), "AR": ("LSC", "300")}
 
 
-def with_lines(docs: DataFrame, lines: DataFrame, doc_key: str = "AH_PK", line_doc: str = "AL_AH") -> DataFrame:
+def with_lines(
+    docs: DataFrame,
+    lines: DataFrame,
+    doc_key: str = "AH_PK",
+    line_doc: str = "AL_AH",
+    on_matched=None,
+) -> DataFrame:
     """Each document with its lines; a document without lines keeps one row
     with NULL line columns (a left join of documents to lines).
 
@@ -29,18 +35,22 @@ def with_lines(docs: DataFrame, lines: DataFrame, doc_key: str = "AH_PK", line_d
     split a skewed right side. So documents with lines come from an inner join
     (which adaptive execution can split on either side), and documents without
     lines from an anti-join against the distinct document keys of the lines
-    (one row per key, combined map-side)."""
+    (one row per key, combined map-side). `on_matched`, if given, is applied
+    to the documents with lines before the union, while they are still
+    partitioned by document."""
     matched = docs.join(lines, docs[doc_key] == lines[line_doc], "inner")
+    if on_matched is not None:
+        matched = on_matched(matched)
     keys = lines.select(F.col(line_doc).alias("_doc")).where(F.col("_doc").isNotNull()).distinct()
     unmatched = docs.join(keys, docs[doc_key] == keys["_doc"], "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def job_invoice_lines(jobs: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+def job_invoice_lines(jobs: DataFrame, headers: DataFrame, lines: DataFrame, on_matched=None) -> DataFrame:
     """Documents whose job exists, each expanded into its current lines; a
     document without lines keeps one row with NULL line columns."""
     docs = headers.join(jobs, headers["AH_JH"] == jobs["JH_PK"], "inner")
-    return with_lines(docs, lines)
+    return with_lines(docs, lines, on_matched=on_matched)
 
 
 def shipment_jobs(shipments: DataFrame, jobs: DataFrame) -> DataFrame:

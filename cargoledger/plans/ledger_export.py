@@ -87,11 +87,15 @@ def ledger_lines(
     lines = t.lines_of(
         "AL_PK", "AL_AH", "AL_AT", "AL_AC", "AL_RX_NKTransactionCurrency", "AL_Desc", "AL_GSTVAT", "AL_OSAmount"
     )
-    x = job_invoice_lines(jobs, h, lines)
-    x = rate_validity_lookup(
-        x, t.reference_rates, "AL_RX_NKTransactionCurrency", "AH_PostDate", ["AH_PK", "AL_PK"],
-        broadcast_rates=t.reference_is_small(),
-    )
+    bounded = t.reference_is_small()
+
+    def reference_rate(matched: DataFrame) -> DataFrame:
+        return rate_validity_lookup(
+            matched, t.reference_rates, "AL_RX_NKTransactionCurrency", "AH_PostDate", ["AH_PK", "AL_PK"],
+            broadcast_rates=bounded,
+        )
+
+    x = job_invoice_lines(jobs, h, lines, on_matched=reference_rate)
     x = job_rate_lookup(x, t.job_rates, "AH_JH", "AL_RX_NKTransactionCurrency")
     tax = t.small(t.tax_codes.select("AT_PK", "AT_Code"))
     x = x.join(tax, x["AL_AT"] == tax["AT_PK"], "left")
