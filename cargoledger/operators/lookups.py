@@ -208,22 +208,33 @@ def charge_shipment_consols(charges: DataFrame, jobs: DataFrame, shipments: Data
     return c.join(ln, c["JS_PK"] == ln["JN_JS"], "left").drop("JN_JS")
 
 
-def address_organisation(consols: DataFrame, org_addresses: DataFrame, orgs: DataFrame) -> DataFrame:
-    """Per consol, the OH_Code owning each of three address references:
-    ReceivingAgentCode, SendingAgentCode, CarrierCode."""
-    owner = org_addresses.join(orgs.select("OH_PK", "OH_Code"), "OH_PK", "inner").select("OA_PK", "OH_Code")
-    out = consols.select(
-        "JK_PK", "JK_OA_ReceivingForwarderAddress", "JK_OA_SendingForwarderAddress", "JK_OA_ShippingLineAddress"
-    )
-    roles = [
-        ("JK_OA_ReceivingForwarderAddress", "ReceivingAgentCode"),
-        ("JK_OA_SendingForwarderAddress", "SendingAgentCode"),
-        ("JK_OA_ShippingLineAddress", "CarrierCode"),
-    ]
-    for ref, name in roles:
-        o = owner.select(F.col("OA_PK").alias(f"_{name}_pk"), F.col("OH_Code").alias(name))
-        out = out.join(o, out[ref] == o[f"_{name}_pk"], "left").drop(f"_{name}_pk")
-    return out.select("JK_PK", "ReceivingAgentCode", "SendingAgentCode", "CarrierCode")
+AGENT_ROLES = {
+    "ReceivingAgentCode": "JK_OA_ReceivingForwarderAddress",
+    "SendingAgentCode": "JK_OA_SendingForwarderAddress",
+    "CarrierCode": "JK_OA_ShippingLineAddress",
+}
+
+
+def address_owners(orgs: DataFrame) -> DataFrame:
+    """(OA_PK, OH_Code): each address with its organisation's code, read from
+    the organisation's own address list (no join)."""
+    return orgs.select("OH_Code", F.explode("addresses").alias("a")).select(F.col("a.OA_PK").alias("OA_PK"), "OH_Code")
+
+
+def address_organisation(consols: DataFrame, orgs: DataFrame, roles: dict[str, str] = AGENT_ROLES) -> DataFrame:
+    """Per consol, the OH_Code of the organisation owning each referenced
+    address: ReceivingAgentCode, SendingAgentCode, CarrierCode (NULL when the
+    reference is NULL or unknown; an address belongs to one organisation).
+
+    The references are unpivoted into (consol, role, address) rows, joined to
+    the address owners once, and grouped back per consol."""
+    refs = consols.select(
+        "JK_PK",
+        F.explode(F.array(*[F.struct(F.lit(name).alias("role"), F.col(col).alias("OA_PK")) for name, col in roles.items()])).alias("r"),
+    ).select("JK_PK", "r.role", "r.OA_PK").where(F.col("OA_PK").isNotNull())
+    hits = refs.join(address_owners(orgs), "OA_PK", "inner")
+    codes = hits.groupBy("JK_PK").agg(*[F.min(F.when(F.col("role") == name, F.col("OH_Code"))).alias(name) for name in roles])
+    return consols.select("JK_PK").join(codes, "JK_PK", "left").select("JK_PK", *roles)
 
 
 def port_country(

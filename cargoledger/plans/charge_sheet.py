@@ -27,6 +27,7 @@ from cargoledger.functions.money import format_amount
 from cargoledger.functions.text import charge_description_parts, norm
 from cargoledger.operators.filters import ALL, optional_key_filter, select_shipments
 from cargoledger.operators.lookups import (
+    AGENT_ROLES,
     address_organisation,
     attach_invoice_numbers,
     charge_shipment_consols,
@@ -64,9 +65,8 @@ def consol_details(t: Tables) -> DataFrame:
     c = t.consols.select(
         "JK_PK", "JK_UniqueConsignRef", "JK_MasterBillNum", "JK_AgentType", "JK_ConsolMode", "JK_TransportMode"
     )
-    agents = address_organisation(t.consols, t.org_addresses, t.orgs).select(
-        "JK_PK", "ReceivingAgentCode", "SendingAgentCode"
-    )
+    roles = {k: v for k, v in AGENT_ROLES.items() if k in ("ReceivingAgentCode", "SendingAgentCode")}
+    agents = address_organisation(t.consols, t.orgs, roles)
     first = first_consol_leg(t.consols)
     return c.join(agents, "JK_PK", "left").join(first, "JK_PK", "left")
 

@@ -103,7 +103,7 @@ def run_role_lookup(spark: SparkSession, location: str) -> DataFrame:
 
 def run_address_organisation(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    return lookups.address_organisation(t.consols, t.org_addresses, t.orgs)
+    return lookups.address_organisation(t.consols, t.orgs)
 
 
 def run_port_country(spark: SparkSession, location: str) -> DataFrame:

@@ -234,7 +234,7 @@ def unmapped_charge_usage(t: Tables) -> DataFrame:
 def carrier_teu_by_month(t: Tables) -> DataFrame:
     """Per carrier (of the shipment's consol) and departure month: shipments and full-load TEU."""
     one = lookups.single_consol(t.shipments.select("JS_PK"), t.links, t.consols).where(F.col("JK_PK").isNotNull())
-    carrier = lookups.address_organisation(t.consols, t.org_addresses, t.orgs).select(
+    carrier = lookups.address_organisation(t.consols, t.orgs, {"CarrierCode": lookups.AGENT_ROLES["CarrierCode"]}).select(
         F.col("JK_PK").alias("_jk"), "CarrierCode"
     )
     teu = logistics.container_totals(t.shipments).select(F.col("JS_PK").alias("_ct"), "TEUSum")

@@ -28,7 +28,7 @@ from cargoledger.operators.logistics import (
     main_transport_summary,
     party_pick,
 )
-from cargoledger.operators.lookups import address_organisation, port_country, single_consol
+from cargoledger.operators.lookups import AGENT_ROLES, address_organisation, port_country, single_consol
 from cargoledger.operators.rates import job_rate_slots, rate_labels
 from cargoledger.sources.tables import Tables
 
@@ -84,7 +84,7 @@ def consol_header(t: Tables, country: str) -> DataFrame:
         "JK_PK", "JK_UniqueConsignRef", "JK_PrepaidCollect", "JK_OA_DepartureCTOAddress", "JK_OA_PackDepotAddress",
         "JK_OA_ContainerYardEmptyPickupAddress", "JK_IsForwarding", "JK_IsCFS",
     )
-    carrier = address_organisation(t.consols, t.org_addresses, t.orgs).select("JK_PK", "CarrierCode")
+    carrier = address_organisation(t.consols, t.orgs, {"CarrierCode": AGENT_ROLES["CarrierCode"]})
     routing = main_transport_summary(t.consols, country)
     return c.join(carrier, "JK_PK", "left").join(routing, "JK_PK", "left")
 

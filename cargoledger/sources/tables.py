@@ -194,13 +194,6 @@ class Tables:
         """Job charges with exact repeat rows removed (one row per JR_PK)."""
         return self.raw("job_charge").dropDuplicates(["JR_PK"])
 
-    @cached_property
-    def org_addresses(self) -> DataFrame:
-        """One row per organisation address: OA_PK and its owner."""
-        return self.orgs.select("OH_PK", F.explode("addresses").alias("a")).select(
-            F.col("a.OA_PK").alias("OA_PK"), "OH_PK"
-        )
-
     @cached_property
     def org_registrations(self) -> DataFrame:
         """One row per organisation registration (customs code)."""
