@@ -36,11 +36,16 @@ def unit_factor_table(unit_factors: DataFrame, base_unit: str) -> DataFrame:
     return top1_per_key(f, ["_unit"], [F.col("Factor").asc_nulls_last()])
 
 
-def convert_quantity(df: DataFrame, factors: DataFrame, value: str, unit: str, base_unit: str, out: str) -> DataFrame:
+def convert_quantity(
+    df: DataFrame, factors: DataFrame, value: str, unit: str, base_unit: str, out: str, broadcast: bool = False
+) -> DataFrame:
     """Adds `out`: value x factor of its unit to `base_unit`, rounded half away
-    from zero to three places; NULL for a NULL value or unit, or an unknown unit."""
+    from zero to three places; NULL for a NULL value or unit, or an unknown
+    unit. With `broadcast`, the (size-checked) factor table is broadcast."""
     f = unit_factor_table(factors, base_unit).withColumnRenamed("_unit", f"_unit_{out}").withColumnRenamed("Factor", f"_factor_{out}")
-    joined = df.join(F.broadcast(f), norm(df[unit]) == f[f"_unit_{out}"], "left")
+    if broadcast:
+        f = F.broadcast(f)
+    joined = df.join(f, norm(df[unit]) == f[f"_unit_{out}"], "left")
     return joined.withColumn(out, F.round(F.col(value) * F.col(f"_factor_{out}"), 3).try_cast(QTY_TYPE)).drop(
         f"_unit_{out}", f"_factor_{out}"
     )
@@ -162,16 +167,22 @@ MAIN_TRANSPORT_FIELDS = {
 }
 
 
-def main_transport_summary(consols: DataFrame, country: str = "JP") -> DataFrame:
-    """Per consol with main legs: the minimum of each routing field over them,
-    each taken separately (NULLs skipped), so fields may come from different legs."""
+def main_transport_columns(country: str = "JP") -> dict[str, Column]:
+    """Per consol row: the minimum of each routing field over its main legs,
+    each taken separately (NULLs skipped), so fields may come from different
+    legs; NULL without legs."""
     legs = main_legs(country)
 
     def field(name: str):
         return lambda leg: leg[name]
 
-    cols = [F.array_min(F.transform(legs, field(f))).alias(name) for name, f in MAIN_TRANSPORT_FIELDS.items()]
-    return consols.where(F.size(legs) > 0).select("JK_PK", *cols)
+    return {name: F.array_min(F.transform(legs, field(f))) for name, f in MAIN_TRANSPORT_FIELDS.items()}
+
+
+def main_transport_summary(consols: DataFrame, country: str = "JP") -> DataFrame:
+    """Per consol with main legs: the separate minimum of each routing field."""
+    cols = main_transport_columns(country)
+    return consols.where(F.size(main_legs(country)) > 0).select("JK_PK", *[c.alias(n) for n, c in cols.items()])
 
 
 # -- custom fields ------------------------------------------------------------------

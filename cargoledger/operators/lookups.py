@@ -181,10 +181,17 @@ def charge_map_exact(charge_codes: DataFrame, charge_map: DataFrame) -> DataFram
     return codes.join(m, codes["_code"] == m["_prefix"], "left").drop("_code", "_prefix")
 
 
+def first_links(links: DataFrame) -> DataFrame:
+    """Per shipment, its link with the lowest key (JN_JS, JN_PK, JN_JK)."""
+    return top1_per_key(links.where(F.col("JN_JS").isNotNull()), ["JN_JS"], [F.col("JN_PK").asc()]).select(
+        "JN_JS", "JN_PK", "JN_JK"
+    )
+
+
 def single_consol(shipments: DataFrame, links: DataFrame, consols: DataFrame) -> DataFrame:
     """Each shipment row with JN_PK, its lowest-key link, and JK_PK, that link's
     consol (NULL when the shipment has no link or the consol does not exist)."""
-    first = top1_per_key(links, ["JN_JS"], [F.col("JN_PK").asc()])
+    first = first_links(links)
     known = consols.select(F.col("JK_PK").alias("_jk"))
     first = first.join(known, first["JN_JK"] == known["_jk"], "left").select(
         "JN_JS", "JN_PK", F.col("_jk").alias("JK_PK")
@@ -228,13 +235,19 @@ def address_organisation(consols: DataFrame, orgs: DataFrame, roles: dict[str, s
 
     The references are unpivoted into (consol, role, address) rows, joined to
     the address owners once, and grouped back per consol."""
+    return consols.select("JK_PK").join(agent_codes(consols, orgs, roles), "JK_PK", "left").select("JK_PK", *roles)
+
+
+def agent_codes(consols: DataFrame, orgs: DataFrame, roles: dict[str, str] = AGENT_ROLES) -> DataFrame:
+    """Per consol with at least one known referenced address: the owner's
+    OH_Code per role. One join of the unpivoted references to the owners,
+    then one grouping per consol."""
     refs = consols.select(
         "JK_PK",
         F.explode(F.array(*[F.struct(F.lit(name).alias("role"), F.col(col).alias("OA_PK")) for name, col in roles.items()])).alias("r"),
     ).select("JK_PK", "r.role", "r.OA_PK").where(F.col("OA_PK").isNotNull())
     hits = refs.join(address_owners(orgs), "OA_PK", "inner")
-    codes = hits.groupBy("JK_PK").agg(*[F.min(F.when(F.col("role") == name, F.col("OH_Code"))).alias(name) for name in roles])
-    return consols.select("JK_PK").join(codes, "JK_PK", "left").select("JK_PK", *roles)
+    return hits.groupBy("JK_PK").agg(*[F.min(F.when(F.col("role") == name, F.col("OH_Code"))).alias(name) for name in roles])
 
 
 def port_country(
@@ -243,6 +256,7 @@ def port_country(
     countries: DataFrame,
     origin: str = "JS_RL_NKOrigin",
     destination: str = "JS_RL_NKDestination",
+    broadcast: bool = False,
 ) -> DataFrame:
     """Adds the origin and destination ports resolved to port and country
     rows (code, name and key of each). An unknown or NULL port leaves its six
@@ -253,6 +267,8 @@ def port_country(
         norm("RL_Code").alias("_port"), "RL_Code", "RL_PortName", "RL_PK", "RN_Code", "RN_Desc", "RN_PK"
     )
     pc = top1_per_key(pc, ["_port"], [F.col("RL_PK").asc(), F.col("RN_PK").asc_nulls_last()])
+    if broadcast:
+        pc = F.broadcast(pc)
     out = df
     for side, ref in (("Orig", origin), ("Dest", destination)):
         p = pc.select(
@@ -300,10 +316,10 @@ def consol_routing_join(consols: DataFrame) -> DataFrame:
     )
 
 
-def first_consol_leg(consols: DataFrame) -> DataFrame:
-    """Per consol with legs, Vessel and Voyage of its first leg: lowest
-    LegOrder (NULL last), then lowest LegPK. Read from the nested leg list of
-    each consol row, so it needs no shuffle."""
+def first_leg_columns() -> dict[str, Column]:
+    """Vessel and Voyage of a consol row's first leg: lowest LegOrder (NULL
+    last), then lowest LegPK; NULL without legs. Read from the nested leg list
+    of the row, so it needs no shuffle."""
     keyed = F.transform(
         "legs",
         lambda l: F.struct(
@@ -316,9 +332,13 @@ def first_consol_leg(consols: DataFrame) -> DataFrame:
         ),
     )
     first = F.array_min(keyed)
-    return consols.where(F.size("legs") > 0).select(
-        "JK_PK", first["Vessel"].alias("Vessel"), first["Voyage"].alias("Voyage")
-    )
+    return {"Vessel": first["Vessel"], "Voyage": first["Voyage"]}
+
+
+def first_consol_leg(consols: DataFrame) -> DataFrame:
+    """Per consol with legs: Vessel and Voyage of its first leg."""
+    cols = first_leg_columns()
+    return consols.where(F.size("legs") > 0).select("JK_PK", *[c.alias(n) for n, c in cols.items()])
 
 
 def role_lookup(df: DataFrame, dim: DataFrame, key: str, roles: Sequence[tuple[str, dict[str, str]]]) -> DataFrame:

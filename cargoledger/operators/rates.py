@@ -63,11 +63,16 @@ def _ranked_with_names(named: DataFrame) -> DataFrame:
     return rank_job_currencies(r)
 
 
-def rate_labels(slots_df: DataFrame, home: str = "JPY", slots: int = SLOTS) -> DataFrame:
-    """BaseRate{i}Display = Curr_i + ' : <home> ' + the formatted rate; NULL
-    when the slot's rate or currency is NULL."""
+def with_rate_labels(slots_df: DataFrame, home: str = "JPY", slots: int = SLOTS) -> DataFrame:
+    """Adds BaseRate{i}Display = Curr_i + ' : <home> ' + the formatted rate;
+    NULL when the slot's rate or currency is NULL."""
     cols = [
         F.concat(F.col(f"Curr{i}"), F.lit(f" : {home} "), format_amount(f"Rate{i}")).alias(f"BaseRate{i}Display")
         for i in range(1, slots + 1)
     ]
-    return slots_df.select("JH_PK", *cols)
+    return slots_df.select("*", *cols)
+
+
+def rate_labels(slots_df: DataFrame, home: str = "JPY", slots: int = SLOTS) -> DataFrame:
+    """Per job: the six rate labels."""
+    return with_rate_labels(slots_df, home, slots).select("JH_PK", *[f"BaseRate{i}Display" for i in range(1, slots + 1)])

@@ -28,10 +28,10 @@ from cargoledger.functions.text import charge_description_parts, norm
 from cargoledger.operators.filters import ALL, optional_key_filter, select_shipments
 from cargoledger.operators.lookups import (
     AGENT_ROLES,
-    address_organisation,
+    agent_codes,
     attach_invoice_numbers,
     charge_shipment_consols,
-    first_consol_leg,
+    first_leg_columns,
     role_lookup,
     single_consol,
 )
@@ -63,12 +63,12 @@ FORMATTED_TOTALS = [
 def consol_details(t: Tables) -> DataFrame:
     """Per consol: its report fields, agent codes and first vessel and voyage."""
     c = t.consols.select(
-        "JK_PK", "JK_UniqueConsignRef", "JK_MasterBillNum", "JK_AgentType", "JK_ConsolMode", "JK_TransportMode"
+        "JK_PK", "JK_UniqueConsignRef", "JK_MasterBillNum", "JK_AgentType", "JK_ConsolMode", "JK_TransportMode",
+        *[col.alias(name) for name, col in first_leg_columns().items()],
     )
     roles = {k: v for k, v in AGENT_ROLES.items() if k in ("ReceivingAgentCode", "SendingAgentCode")}
-    agents = address_organisation(t.consols, t.orgs, roles)
-    first = first_consol_leg(t.consols)
-    return c.join(agents, "JK_PK", "left").join(first, "JK_PK", "left")
+    agents = agent_codes(t.consols, t.orgs, roles)
+    return c.join(agents, "JK_PK", "left")
 
 
 def charge_rows(t: Tables, shipments=ALL, company=None, consol: str = "all") -> DataFrame:

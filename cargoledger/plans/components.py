@@ -109,7 +109,7 @@ def run_address_organisation(spark: SparkSession, location: str) -> DataFrame:
 def run_port_country(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     s = t.shipments.select("JS_PK", "JS_RL_NKOrigin", "JS_RL_NKDestination")
-    pc = lookups.port_country(s, t.small(t.ports), t.small(t.countries))
+    pc = lookups.port_country(s, t.ports, t.countries, broadcast=t.reference_is_small())
     cols = ["JS_PK"]
     for side in ("Orig", "Dest"):
         cols += [f"{side}UNLOCOCode", f"{side}UNLOCOName", f"{side}UNLOCOPK", f"{side}CountryCode", f"{side}CountryName", f"{side}CountryPK"]
@@ -192,13 +192,13 @@ def run_first_consol_leg(spark: SparkSession, location: str) -> DataFrame:
 def run_convert_weights(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     s = t.shipments.select("JS_PK", "JS_ActualWeight", "JS_UnitOfWeight")
-    return logistics.convert_quantity(s, t.small(t.unit_factors), "JS_ActualWeight", "JS_UnitOfWeight", "KG", "EquivalentWeight").select("JS_PK", "EquivalentWeight")
+    return logistics.convert_quantity(s, t.unit_factors, "JS_ActualWeight", "JS_UnitOfWeight", "KG", "EquivalentWeight", t.reference_is_small()).select("JS_PK", "EquivalentWeight")
 
 
 def run_convert_volumes(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     s = t.shipments.select("JS_PK", "JS_ActualVolume", "JS_UnitOfVolume")
-    return logistics.convert_quantity(s, t.small(t.unit_factors), "JS_ActualVolume", "JS_UnitOfVolume", "M3", "EquivalentVolume").select("JS_PK", "EquivalentVolume")
+    return logistics.convert_quantity(s, t.unit_factors, "JS_ActualVolume", "JS_UnitOfVolume", "M3", "EquivalentVolume", t.reference_is_small()).select("JS_PK", "EquivalentVolume")
 
 
 def run_container_totals(spark: SparkSession, location: str) -> DataFrame:

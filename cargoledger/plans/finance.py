@@ -252,7 +252,7 @@ def trade_lane_volume(t: Tables) -> DataFrame:
     s = t.shipments.select(
         "JS_PK", "JS_RL_NKOrigin", "JS_RL_NKDestination", "JS_ActualWeight", "JS_UnitOfWeight", "containers"
     )
-    s = logistics.convert_quantity(s, t.small(t.unit_factors), "JS_ActualWeight", "JS_UnitOfWeight", "KG", "_kg")
+    s = logistics.convert_quantity(s, t.unit_factors, "JS_ActualWeight", "JS_UnitOfWeight", "KG", "_kg", t.reference_is_small())
     fcl_teu = logistics.container_totals(s.select("JS_PK", "containers")).select(F.col("JS_PK").alias("_ct"), "TEUSum")
     x = s.join(fcl_teu, F.col("JS_PK") == F.col("_ct"), "left")
     return x.groupBy(

@@ -25,11 +25,11 @@ from cargoledger.operators.logistics import (
     container_columns,
     convert_quantity,
     custom_fields,
-    main_transport_summary,
+    main_transport_columns,
     party_pick,
 )
-from cargoledger.operators.lookups import AGENT_ROLES, address_organisation, port_country, single_consol
-from cargoledger.operators.rates import job_rate_slots, rate_labels
+from cargoledger.operators.lookups import AGENT_ROLES, agent_codes, first_links, port_country
+from cargoledger.operators.rates import job_rate_slots, with_rate_labels
 from cargoledger.sources.tables import Tables
 
 HOME_CURRENCY = "JPY"
@@ -83,10 +83,10 @@ def consol_header(t: Tables, country: str) -> DataFrame:
     c = t.consols.select(
         "JK_PK", "JK_UniqueConsignRef", "JK_PrepaidCollect", "JK_OA_DepartureCTOAddress", "JK_OA_PackDepotAddress",
         "JK_OA_ContainerYardEmptyPickupAddress", "JK_IsForwarding", "JK_IsCFS",
+        *[col.alias(name) for name, col in main_transport_columns(country).items()],
     )
-    carrier = address_organisation(t.consols, t.orgs, {"CarrierCode": AGENT_ROLES["CarrierCode"]})
-    routing = main_transport_summary(t.consols, country)
-    return c.join(carrier, "JK_PK", "left").join(routing, "JK_PK", "left")
+    carrier = agent_codes(t.consols, t.orgs, {"CarrierCode": AGENT_ROLES["CarrierCode"]})
+    return c.join(carrier, "JK_PK", "left")
 
 
 def shipment_header(
@@ -106,8 +106,9 @@ def shipment_header(
         chargeable_unit("JS_TransportMode", "JS_UnitOfWeight", "JS_UnitOfVolume").alias("ActualChargeableUnits"),
     )
     s = s.select("*", *[c.alias(n) for n, c in container_columns().items()])
-    s = convert_quantity(s, t.small(t.unit_factors), "JS_ActualWeight", "JS_UnitOfWeight", "KG", "EquivalentWeight")
-    s = convert_quantity(s, t.small(t.unit_factors), "JS_ActualVolume", "JS_UnitOfVolume", "M3", "EquivalentVolume")
+    small = t.reference_is_small()
+    s = convert_quantity(s, t.unit_factors, "JS_ActualWeight", "JS_UnitOfWeight", "KG", "EquivalentWeight", small)
+    s = convert_quantity(s, t.unit_factors, "JS_ActualVolume", "JS_UnitOfVolume", "M3", "EquivalentVolume", small)
 
     orgs = t.orgs.select("OH_PK", "OH_Code", "OH_FullName")
     for tag, ref in (("Consignor", "_crd_org"), ("Consignee", "_ced_org")):
@@ -116,18 +117,18 @@ def shipment_header(
         )
         s = s.join(o, s[ref] == o[f"{tag}PK"], "left")
 
-    s = port_country(s, t.small(t.ports), t.small(t.countries))
+    s = port_country(s, t.ports, t.countries, broadcast=small)
 
     custom = custom_fields(t.custom_values).drop("_has_invoice")
     s = s.join(custom, s["JS_PK"] == custom["XV_ParentID"], "left").drop("XV_ParentID")
 
-    s = single_consol(s, t.links, t.consols).withColumnRenamed("JK_PK", "_jk").drop("JN_PK")
+    first = first_links(t.links).select(F.col("JN_JS").alias("_js"), F.col("JN_JK").alias("_jk"))
+    s = s.join(first, s["JS_PK"] == first["_js"], "left")
     s = s.join(consol_header(t, country), F.col("_jk") == F.col("JK_PK"), "left")
 
     jobs = t.jobs.select(F.col("JH_PK").alias("_job"), F.col("JH_ParentID").alias("_parent"))
     s = s.join(jobs, s["JS_PK"] == jobs["_parent"], "left")
-    slots = job_rate_slots(t.job_rates, t.orgs)
-    rates = rate_labels(slots, home).join(slots.select("JH_PK", *[f"CurrOrg{i}" for i in range(1, 7)]), "JH_PK")
+    rates = with_rate_labels(job_rate_slots(t.job_rates, t.orgs), home)
     s = s.join(rates, s["_job"] == rates["JH_PK"], "left")
 
     cols = {
