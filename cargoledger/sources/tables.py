@@ -105,9 +105,16 @@ def table_is_bounded(spark: SparkSession, location: str, name: str, max_rows: in
 class Tables:
     """The source tables of one data set, read once per bundle."""
 
-    def __init__(self, spark: SparkSession, location: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        overrides: dict[str, DataFrame] | None = None,
+        broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    ):
         self.spark = spark
         self.location = location
+        self.broadcast_max_rows = broadcast_max_rows
         self._frames: dict[str, DataFrame] = dict(overrides or {})
         self._overridden = set(overrides or {})
         self._line_views: dict[tuple[str, ...], DataFrame] = {}
@@ -220,11 +227,12 @@ class Tables:
     def reference_is_small(self) -> bool:
         """Whether ref_code and ref_exchange_rate fit the broadcast bound (checked once)."""
         if self._bounded is None:
+            n = self.broadcast_max_rows
             if {"ref_code", "ref_exchange_rate"} & self._overridden:
-                self._bounded = is_bounded(self.ref_code) and is_bounded(self.reference_rates)
+                self._bounded = is_bounded(self.ref_code, n) and is_bounded(self.reference_rates, n)
             else:
-                self._bounded = table_is_bounded(self.spark, self.location, "ref_code") and table_is_bounded(
-                    self.spark, self.location, "ref_exchange_rate"
+                self._bounded = table_is_bounded(self.spark, self.location, "ref_code", n) and table_is_bounded(
+                    self.spark, self.location, "ref_exchange_rate", n
                 )
         return self._bounded
 
