@@ -146,27 +146,45 @@ def rate_validity_lookup(
     return best.drop("_line_currency", "_re_currency", "RE_StartDate", "RE_ExpiryDate")
 
 
-def charge_map_by_pattern(charge_codes: DataFrame, charge_map: DataFrame) -> DataFrame:
+class TooManyPatterns(ValueError):
+    """More wildcard charge-map patterns than can be broadcast."""
+
+
+def charge_map_by_pattern(charge_codes: DataFrame, charge_map: DataFrame, max_patterns: int = 200_000) -> DataFrame:
     """Per charge-code row, the map row whose Prefix, read as a case-insensitive
     LIKE pattern ('%', '_', '[a-b]'), matches the whole code. An exact match
     wins, then the longest Prefix, then Prefix, then AP_Code (NULLs last).
 
-    Both inputs are small code tables: the map is broadcast and matched against
-    each code (a nested-loop join over codes, never over ledger lines).
+    Map rows without wildcards can only match their own code, so they join on
+    the normalised code (an equi-join at any size). Only wildcard patterns are
+    matched row by row: they are broadcast, after checking there are at most
+    `max_patterns`, and compared with each code (never with ledger lines).
     Returns the charge columns plus Prefix and AP_Code (NULL when nothing matched).
     """
-    m = charge_map.where(F.col("Prefix").isNotNull()).select(
-        F.col("Prefix"), F.col("AP_Code"), like_pattern_regex(F.rtrim("Prefix")).alias("_regex")
-    )
+    from cargoledger.sources.tables import is_bounded
+
+    m = charge_map.where(F.col("Prefix").isNotNull()).select("Prefix", "AP_Code")
+    wild = F.rtrim("Prefix").rlike(r"[%_\[]")
+    literal = m.where(~wild).withColumn("_key", norm("Prefix"))
+    patterns = m.where(wild).withColumn("_regex", like_pattern_regex(F.rtrim("Prefix")))
+    if not is_bounded(patterns, max_patterns):
+        raise TooManyPatterns(f"more than {max_patterns} wildcard charge-map patterns")
     row = charge_codes.columns
-    joined = charge_codes.join(F.broadcast(m), F.rlike(F.rtrim(F.col("AC_Code")), F.col("_regex")), "left")
+    codes = charge_codes.withColumn("_code", norm("AC_Code"))
+    exact = codes.join(literal, codes["_code"] == literal["_key"], "inner").select(*row, "Prefix", "AP_Code")
+    fuzzy = codes.join(F.broadcast(patterns), F.rlike(F.rtrim(F.col("AC_Code")), F.col("_regex")), "inner").select(
+        *row, "Prefix", "AP_Code"
+    )
+    none = charge_codes.select(*row, F.lit(None).cast("string").alias("Prefix"), F.lit(None).cast("string").alias("AP_Code"))
+    cand = exact.unionByName(fuzzy).unionByName(none)
     order = [
+        F.col("Prefix").isNull().asc(),
         F.coalesce(norm("Prefix") == norm("AC_Code"), F.lit(False)).desc(),
         F.length("Prefix").desc_nulls_last(),
         F.col("Prefix").asc_nulls_last(),
         F.col("AP_Code").asc_nulls_last(),
     ]
-    return top1_per_key(joined, row, order).select(*row, "Prefix", "AP_Code")
+    return top1_per_key(cand, row, order).select(*row, "Prefix", "AP_Code")
 
 
 def charge_map_exact(charge_codes: DataFrame, charge_map: DataFrame) -> DataFrame:
