@@ -64,6 +64,9 @@ def check_schema(name: str, stored: StructType, declared: StructType) -> None:
 # and the row-bound results per stored version, so each is checked once.
 _verified: set[tuple] = set()
 _bounded_versions: dict[tuple, bool] = {}
+# Table reads per (session, stored version, schema), so jobs in one session
+# do not list the same unchanged files again.
+_reads: dict[tuple, DataFrame] = {}
 
 
 def stored_version(spark: SparkSession, path: str) -> tuple:
@@ -86,7 +89,10 @@ def read_table(spark: SparkSession, location: str, name: str, schema: StructType
     if version not in _verified:
         check_schema(name, spark.read.parquet(path).schema, declared)
         _verified.add(version)
-    return spark.read.schema(declared).parquet(path)
+    key = (id(spark), version, declared.json())
+    if key not in _reads:
+        _reads[key] = spark.read.schema(declared).parquet(path)
+    return _reads[key]
 
 
 def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
