@@ -108,6 +108,7 @@ def write_current_lines(t: Tables, path: str) -> DataFrame:
 
 
 def run_current_invoice_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Merge line versions into a new shared folder keyed by line id and read it back."""
     return write_current_lines(Tables(spark, location), storage.work_dir(spark, "current_lines"))
 
 
@@ -139,5 +140,6 @@ def validate_invoice_lines(t: Tables, quarantine: str) -> DataFrame:
 
 
 def run_validate_invoice_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Check current lines and write failing (line, rule) rows to a new quarantine folder."""
     return validate_invoice_lines(Tables(spark, location), storage.work_dir(spark, "line_quarantine"))
 

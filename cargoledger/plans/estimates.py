@@ -253,24 +253,30 @@ def late_posting_risk(t: Tables, open_fraction: float = 0.2) -> DataFrame:
 
 
 def run_approx_debtors_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated distinct receivables organisations per company and invoice month."""
     return approx_debtors_monthly(Tables(spark, location))
 
 
 def run_charge_amount_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Line count and sketch median and 95th percentile of amounts per charge code."""
     return charge_amount_quantiles(Tables(spark, location))
 
 
 def run_line_amount_outliers(spark: SparkSession, location: str) -> DataFrame:
+    """Current lines far above the median amount of their charge code and currency."""
     return line_amount_outliers(Tables(spark, location))
 
 
 def run_consol_shipment_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of shipments connected through shared consols."""
     return consol_shipment_groups(Tables(spark, location))
 
 
 def run_charge_group_classifier(spark: SparkSession, location: str) -> DataFrame:
+    """Predicted charge group of every charge code without one."""
     return charge_group_classifier(Tables(spark, location))
 
 
 def run_late_posting_risk(spark: SparkSession, location: str) -> DataFrame:
+    """Probability that each open document is posted late."""
     return late_posting_risk(Tables(spark, location))

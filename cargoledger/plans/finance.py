@@ -267,52 +267,65 @@ def trade_lane_volume(t: Tables) -> DataFrame:
 
 # -- jobs over a folder of tables ---------------------------------------------------------
 def run_job_profit_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Charges, local sell, local cost and margin per job."""
     return job_profit_summary(Tables(spark, location))
 
 
 def run_monthly_company_margin(spark: SparkSession, location: str) -> DataFrame:
+    """Charges, sell, cost and margin per company and departure month."""
     return monthly_company_margin(Tables(spark, location))
 
 
 def run_top_debtors_by_sell(spark: SparkSession, location: str) -> DataFrame:
+    """The ten debtors with the largest local sell."""
     return top_debtors_by_sell(Tables(spark, location))
 
 
 def run_currency_exposure_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Current lines and OS totals per company, ledger, post month and currency."""
     return currency_exposure_monthly(Tables(spark, location))
 
 
 def run_missing_rate_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Foreign-currency current lines without a valid reference rate, per currency and month."""
     return missing_rate_lines(Tables(spark, location))
 
 
 def run_late_postings(spark: SparkSession, location: str) -> DataFrame:
+    """Documents, late documents and longest delay per company and ledger."""
     return late_postings(Tables(spark, location))
 
 
 def run_duplicate_invoice_numbers(spark: SparkSession, location: str) -> DataFrame:
+    """Document numbers used by more than one document."""
     return duplicate_invoice_numbers(Tables(spark, location))
 
 
 def run_receivables_due_buckets(spark: SparkSession, location: str) -> DataFrame:
+    """Receivables invoices aged into due buckets as of 2024-12-31, in MYR."""
     return receivables_due_buckets(Tables(spark, location))
 
 
 def run_unposted_charges(spark: SparkSession, location: str) -> DataFrame:
+    """Charge sides with an amount and no posted ledger line."""
     return unposted_charges(Tables(spark, location))
 
 
 def run_charge_posting_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Posted charge sides that differ from their current ledger line."""
     return charge_posting_reconciliation(Tables(spark, location))
 
 
 def run_unmapped_charge_usage(spark: SparkSession, location: str) -> DataFrame:
+    """Use of charge codes that have no AP account mapping."""
     return unmapped_charge_usage(Tables(spark, location))
 
 
 def run_carrier_teu_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """Shipments and full-load TEU per carrier and departure month."""
     return carrier_teu_by_month(Tables(spark, location))
 
 
 def run_trade_lane_volume(spark: SparkSession, location: str) -> DataFrame:
+    """Shipments, weight and full-load TEU per country pair."""
     return trade_lane_volume(Tables(spark, location))
