@@ -120,6 +120,26 @@ def missing_rate_lines(t: Tables, home: str = LEDGER_HOME) -> DataFrame:
     )
 
 
+def rate_drift_monthly(t: Tables, home: str = LEDGER_HOME) -> DataFrame:
+    """Per foreign currency and post month: how far the job exchange rates used
+    on current lines drift from the reference BUY rate valid at posting.
+    Lines count when both rates are present and non-zero; drift is
+    |job rate - reference rate| / reference rate."""
+    cur = "AL_RX_NKTransactionCurrency"
+    x = current_lines_of_documents(t).where(F.col(cur).isNotNull() & (norm(cur) != home))
+    x = lookups.job_rate_lookup(x, t.job_rates, "AH_JH", cur)
+    x = lookups.rate_validity_lookup(x, t.reference_rates, cur, "AH_PostDate", ["AL_PK"], broadcast_rates=t.reference_is_small())
+    x = x.where(
+        F.col("JF_BaseRate").isNotNull() & (F.col("JF_BaseRate") != 0) & F.col("RE_SellRate").isNotNull() & (F.col("RE_SellRate") != 0)
+    )
+    drift = F.abs(F.col("JF_BaseRate").cast("double") - F.col("RE_SellRate").cast("double")) / F.col("RE_SellRate").cast("double")
+    return x.groupBy(norm(cur).alias("currency"), _month("AH_PostDate").alias("month")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.avg(drift).alias("avg_drift"),
+        F.max(drift).alias("max_drift"),
+    )
+
+
 def late_postings(t: Tables, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per company and ledger: documents, documents posted more than `after_days`
     days after invoicing, and the longest delay in whole days."""
@@ -291,6 +311,11 @@ def run_missing_rate_lines(spark: SparkSession, location: str) -> DataFrame:
     return missing_rate_lines(Tables(spark, location))
 
 
+def run_rate_drift_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Drift of job exchange rates from reference rates per currency and post month."""
+    return rate_drift_monthly(Tables(spark, location))
+
+
 def run_late_postings(spark: SparkSession, location: str) -> DataFrame:
     """Documents, late documents and longest delay per company and ledger."""
     return late_postings(Tables(spark, location))
