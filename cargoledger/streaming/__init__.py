@@ -1,0 +1 @@
+"""Structured Streaming jobs over ledger line versions."""
