@@ -1,0 +1 @@
+"""Column expressions used by the reports: codes, text, money."""
