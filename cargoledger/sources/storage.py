@@ -1,9 +1,9 @@
 """Shared storage locations and small file-system operations.
 
 Intermediate and output folders live under the folder the cluster names in
-`spark.checkpoint.dir` (shared by all executors). Only when a session has
-none (a local run) is a fresh temporary folder created and registered as the
-session's checkpoint folder.
+`spark.checkpoint.dir` (shared by all executors). Only a local session
+without one gets a fresh temporary folder, registered as its checkpoint
+folder; a cluster session without one is an error.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     base = configured or tempfile.mkdtemp(prefix="cargoledger-")
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir() or base

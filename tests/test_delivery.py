@@ -109,3 +109,26 @@ def test_written_current_lines_replace_the_merge(spark, odd, tmp_path):
     assert merged.count() == merged.select("AL_PK").distinct().count()
     reused = Tables(spark, odd, overrides={"current_lines": merged})
     assert _multiset(ledger_export.ap_invoice_lines(reused)) == _multiset(ledger_export.ap_invoice_lines(t))
+
+
+def test_interrupted_refresh_leaves_previous_state(spark, odd, tmp_path, monkeypatch):
+    from cargoledger.plans import charge_sheet_refresh
+
+    t1 = Tables(spark, odd)
+    store = ChargeSheetStore(spark, str(tmp_path / "store"), buckets=4)
+    store.refresh(t1)
+    before = _multiset(store.current())
+    charges = t1.raw("job_charge")
+    changed = charges.withColumn("JR_LocalCostAmt", F.col("JR_LocalCostAmt") + F.lit(1))
+    t2 = Tables(spark, odd, overrides={"job_charge": changed})
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the manifest")
+
+    monkeypatch.setattr(charge_sheet_refresh.storage, "write_text", stop)
+    with pytest.raises(RuntimeError):
+        store.refresh(t2)
+    monkeypatch.undo()
+    assert _multiset(store.current()) == before
+    store.refresh(t2)
+    assert _multiset(store.current()) == _multiset(shipment_charge_sheet(t2))
