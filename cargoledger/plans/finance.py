@@ -197,16 +197,19 @@ def receivables_due_buckets(t: Tables, as_of: date | str = DEFAULT_AS_OF, home:
 
 # -- charges against the ledger --------------------------------------------------
 def _sides(charges: DataFrame) -> DataFrame:
-    """One row per charge side: side, OS amount, currency and posted line id."""
-    cost = charges.select(
-        "JR_PK", F.lit("COST").alias("side"), F.col("JR_OSCostAmt").alias("os_amount"),
-        F.col("JR_RX_NKCostCurrency").alias("currency"), F.col("JR_AL_APLine").alias("line"),
+    """One row per charge side: side, OS amount, currency and posted line id
+    (one pass over the charges: each row yields its two sides)."""
+    sides = F.array(
+        F.struct(
+            F.lit("COST").alias("side"), F.col("JR_OSCostAmt").alias("os_amount"),
+            F.col("JR_RX_NKCostCurrency").alias("currency"), F.col("JR_AL_APLine").alias("line"),
+        ),
+        F.struct(
+            F.lit("SELL").alias("side"), F.col("JR_OSSellAmt").alias("os_amount"),
+            F.col("JR_RX_NKSellCurrency").alias("currency"), F.col("JR_AL_ARLine").alias("line"),
+        ),
     )
-    sell = charges.select(
-        "JR_PK", F.lit("SELL").alias("side"), F.col("JR_OSSellAmt").alias("os_amount"),
-        F.col("JR_RX_NKSellCurrency").alias("currency"), F.col("JR_AL_ARLine").alias("line"),
-    )
-    return cost.unionByName(sell)
+    return charges.select("JR_PK", F.explode(sides).alias("s")).select("JR_PK", "s.*")
 
 
 def unposted_charges(t: Tables) -> DataFrame:
