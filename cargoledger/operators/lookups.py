@@ -309,21 +309,42 @@ def invoice_numbers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     ).select("AL_PK", "AH_TransactionNum")
 
 
-def attach_invoice_numbers(df: DataFrame, lines: DataFrame, headers: DataFrame, ap_line: str = "JR_AL_APLine", ar_line: str = "JR_AL_ARLine") -> DataFrame:
-    """Adds APTransactionNum and ARTransactionNum: the invoice numbers of the
-    current lines a charge's AP and AR sides were posted to (NULL when
-    unposted, or line or document unknown)."""
+def posted_invoice_numbers(
+    charges: DataFrame, lines: DataFrame, headers: DataFrame, ap_line: str = "JR_AL_APLine", ar_line: str = "JR_AL_ARLine"
+) -> DataFrame:
+    """Per charge with at least one posted side whose line and document exist:
+    JR_PK, APTransactionNum, ARTransactionNum.
+
+    The two posted line ids of each charge are unpivoted (unposted, NULL ids
+    dropped, so they cannot pile up in one partition), joined to the invoice
+    numbers once and grouped back per charge."""
+    sides = charges.select(
+        "JR_PK",
+        F.explode(F.array(
+            F.struct(F.lit("AP").alias("side"), F.col(ap_line).alias("line")),
+            F.struct(F.lit("AR").alias("side"), F.col(ar_line).alias("line")),
+        )).alias("s"),
+    ).select("JR_PK", "s.side", "s.line").where(F.col("line").isNotNull())
     numbers = invoice_numbers(lines, headers)
-    for side, ref in (("AP", ap_line), ("AR", ar_line)):
-        n = numbers.select(F.col("AL_PK").alias(f"_{side}_line"), F.col("AH_TransactionNum").alias(f"{side}TransactionNum"))
-        df = df.join(n, df[ref] == n[f"_{side}_line"], "left").drop(f"_{side}_line")
-    return df
+    hits = sides.join(numbers, sides["line"] == numbers["AL_PK"], "inner")
+    return hits.groupBy("JR_PK").agg(
+        F.max(F.when(F.col("side") == "AP", F.col("AH_TransactionNum"))).alias("APTransactionNum"),
+        F.max(F.when(F.col("side") == "AR", F.col("AH_TransactionNum"))).alias("ARTransactionNum"),
+    )
+
+
+def attach_invoice_numbers(df: DataFrame, charges: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Adds APTransactionNum and ARTransactionNum to rows keyed by JR_PK: the
+    invoice numbers of the current lines a charge's AP and AR sides were
+    posted to (NULL when unposted, or line or document unknown)."""
+    n = posted_invoice_numbers(charges, lines, headers).withColumnRenamed("JR_PK", "_jr_numbers")
+    return df.join(n, df["JR_PK"] == n["_jr_numbers"], "left").drop("_jr_numbers")
 
 
 def charge_invoice_numbers(charges: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per charge, the invoice numbers its AP and AR sides were posted to."""
-    out = attach_invoice_numbers(charges.select("JR_PK", "JR_AL_APLine", "JR_AL_ARLine"), lines, headers)
-    return out.select("JR_PK", "APTransactionNum", "ARTransactionNum")
+    c = charges.select("JR_PK", "JR_AL_APLine", "JR_AL_ARLine")
+    return attach_invoice_numbers(c.select("JR_PK"), c, lines, headers).select("JR_PK", "APTransactionNum", "ARTransactionNum")
 
 
 def consol_routing_join(consols: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def shipment_charge_sheet(
             ("JR_OH_SellAccount", {"OH_Code": "DebtorCode", "OH_FullName": "DebtorName"}),
         ],
     )
-    rows = attach_invoice_numbers(rows, t.lines_of("AL_PK", "AL_AH"), t.headers)
+    rows = attach_invoice_numbers(rows, t.charges, t.lines_of("AL_PK", "AL_AH"), t.headers)
     consols = consol_details(t).withColumnRenamed("JK_PK", "_jk")
     rows = rows.join(consols, rows["JK_PK"] == consols["_jk"], "left").drop("_jk")
 
