@@ -218,3 +218,9 @@ def test_sheet_totals_one_and_two_consols(spark):
             assert r.ShipmentDirection == "EXP"
     first = shipment_charge_sheet(_sheet_tables(spark, True), consol="first").collect()
     assert len(first) == 3 and {r.GrandTotalSell for r in first} == {"3,200.00"}
+
+
+def test_select_shipments_by_a_frame_of_keys(spark):
+    s = table(spark, "job_shipment", [{"JS_PK": k, "containers": [], "parties": []} for k in (1, 2, 3)])
+    keys = spark.createDataFrame([(2,), (3,), (3,), (9,)], "k long")
+    assert sorted(r.JS_PK for r in filters.select_shipments(s, keys).collect()) == [2, 3]
