@@ -108,20 +108,27 @@ def consol_shipment_groups(t: Tables, max_rounds: int = 1000) -> DataFrame:
 
     Minimum-label propagation on the shipment-consol graph: each consol takes
     the least label of its shipments (a grouped min, combined map-side for busy
-    consols), each shipment the least label of its consols, until no label
-    changes. Lineage is cut by reliable checkpoints in the session's
-    checkpoint folder."""
+    consols), each shipment the least label of its consols and then the label
+    of the shipment its label names (pointer jumping, which shortens long
+    chains quickly), until no label changes. Lineage is cut by reliable
+    checkpoints in the session's checkpoint folder."""
     spark = t.spark
     checkpoint_dir(spark)
     edges = t.links.where(F.col("JN_JS").isNotNull() & F.col("JN_JK").isNotNull()).select("JN_JS", "JN_JK").distinct()
     nodes = t.links.where(F.col("JN_JS").isNotNull()).select("JN_JS").distinct()
     labels = nodes.select("JN_JS", F.col("JN_JS").alias("label")).checkpoint()
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         consol = edges.join(labels, "JN_JS").groupBy("JN_JK").agg(F.min("label").alias("label"))
         via = edges.join(consol, "JN_JK").groupBy("JN_JS").agg(F.min("label").alias("_via"))
         new = labels.join(via, "JN_JS", "left").select(
             "JN_JS", F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label")
         )
+        # Pointer jumping: a label is itself a shipment of the same component,
+        # so taking that shipment's label is safe and halves label chains.
+        hop = new.select(F.col("JN_JS").alias("_hop"), F.col("label").alias("_hop_label"))
+        new = new.join(hop, new["label"] == hop["_hop"], "left").select(
+            "JN_JS", F.least(F.col("label"), F.coalesce(F.col("_hop_label"), F.col("label"))).alias("label")
+        )
         new = new.checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "_old"), "JN_JS").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new

@@ -147,3 +147,17 @@ def test_late_posting_risk_scores_open_documents(spark, sf001):
     got = estimates.late_posting_risk(Tables(spark, sf001)).collect()
     assert got and all(0.0 <= r.late_probability <= 1.0 for r in got)
     assert len({r.AH_PK for r in got}) == len(got)
+
+
+def test_consol_groups_on_a_long_chain(spark):
+    # Made-up links for this test: shipments 1..40 chained through consols
+    # (k links shipments k and k+1), plus a separate pair and a lone shipment.
+    rows = [(2 * k, k, 1000 + k) for k in range(1, 40)] + [(2 * k + 1, k + 1, 1000 + k) for k in range(1, 40)]
+    rows += [(500, 70, 2000), (501, 71, 2000), (502, 80, None)]
+    from cargoledger.sources.schemas import SCHEMAS
+
+    links = spark.createDataFrame(rows, SCHEMAS["job_con_ship_link"])
+    t = Tables(spark, "unused", overrides={"job_con_ship_link": links})
+    got = {r.JN_JS: (r.group_id, r.group_size) for r in estimates.consol_shipment_groups(t).collect()}
+    want = {k: (1, 40) for k in range(1, 41)} | {70: (70, 2), 71: (70, 2), 80: (80, 1)}
+    assert got == want
