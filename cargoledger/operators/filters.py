@@ -32,6 +32,12 @@ def as_timestamp(value: datetime | str | None) -> datetime | None:
     return datetime.fromisoformat(value)
 
 
+def zoneless(value: datetime):
+    """A timestamp literal without time zone (as stored), whatever the
+    session or process time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def nothing(df: DataFrame) -> DataFrame:
     """The same columns, no rows."""
     return df.where(F.lit(False))
@@ -47,9 +53,9 @@ def invoice_date_range(
     bound imposes nothing, so a NULL date survives only when both are missing."""
     lo, hi = as_timestamp(from_date), as_timestamp(to_date)
     if lo is not None:
-        df = df.where(F.col(column) >= F.lit(lo))
+        df = df.where(F.col(column) >= zoneless(lo))
     if hi is not None:
-        df = df.where(F.col(column) < F.lit(hi + timedelta(days=1)))
+        df = df.where(F.col(column) < zoneless(hi + timedelta(days=1)))
     return df
 
 
