@@ -36,6 +36,8 @@ CORE = 32
 # (only a witness, it is reported elsewhere), to be ranked at full length, seen earlier as a whole.
 OPEN, WITNESS, RIVAL, SEEN = range(4)
 
+NO_ID = -(1 << 63)
+
 ENTRY = "rank bigint, pair bigint, doc_id bigint, copy int, first bigint, last bigint, state int"
 _ENTRY = pa.schema(
     [("rank", pa.int64()), ("pair", pa.int64()), ("doc_id", pa.int64()), ("copy", pa.int32())]
@@ -157,11 +159,10 @@ def _rerank(entries: DataFrame, pairs_matter: bool) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """doc_id, copy (0, 1, .. among rows that repeat an id) and text."""
-    same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return docs.select(
-        F.col("doc_id").cast("bigint"), F.col("text").cast("string"), (F.row_number().over(same_id) - 1).alias("copy")
-    )
+    """All columns, and copy: 0, 1, .. among rows that repeat an id; rows without one count as repeating NO_ID."""
+    same_id = Window.partitionBy("doc_id").orderBy("text")
+    docs = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)))
+    return docs.withColumn("copy", F.row_number().over(same_id) - 1)
 
 
 def _gathered(marks: DataFrame) -> DataFrame:
@@ -200,9 +201,9 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             yield _block_entries(block, (rank, pair, row, start, start), False)
 
     numbered = _numbered(docs)
-    ranked = _rerank(numbered.mapInArrow(stretches, ENTRY), True).checkpoint()
+    ranked = _rerank(numbered.select("doc_id", "copy", "text").mapInArrow(stretches, ENTRY), True).checkpoint()
     rivals = _gathered(ranked.where(F.col("state") == RIVAL))
-    ranked_strings = _rerank(numbered.join(rivals, ["doc_id", "copy"]).mapInArrow(strings, ENTRY), False)
+    ranked_strings = _rerank(numbered.join(rivals, ["doc_id", "copy"]).select("doc_id", "copy", "text", "marks").mapInArrow(strings, ENTRY), False)
     return ranked.where(F.col("state") == SEEN).union(ranked_strings).select("doc_id", "copy", "first", "last")
 
 
@@ -217,20 +218,23 @@ def _removed(marks: pa.Scalar, size: int, length: int) -> np.ndarray:
     return np.flatnonzero(np.diff(covered)).reshape(-1, 2)
 
 
-def _apply_spans(docs: DataFrame, length: int, schema: str, row: Callable[[bytes, np.ndarray], tuple]) -> DataFrame:
-    """Call `row` with each text's bytes and removed runs; its values follow doc_id."""
+def _apply_spans(docs: DataFrame, length: int, added: str, row: Callable[[bytes, np.ndarray], tuple]) -> DataFrame:
+    """Replace text by what `row` makes of each text's bytes and removed runs; other columns stay."""
     marked = _numbered(docs).join(_gathered(repeated_spans(docs, length)), ["doc_id", "copy"], "left")
+    kept = [c for c in docs.columns if c != "text"]
+    names = [*kept, *(part.split()[0] for part in added.split(", "))]
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             rows = []
-            for i, (doc_id, marks) in enumerate(zip(block.column("doc_id").to_pylist(), block.column("marks"))):
+            for i, marks in enumerate(block.column("marks")):
                 text = block.data[block.bounds[i] : block.bounds[i + 1]]
-                rows.append((doc_id, *row(text, _removed(marks, len(text), length))))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+                rows.append(row(text, _removed(marks, len(text), length)))
+            yield pa.RecordBatch.from_arrays([*map(block.column, kept), *map(pa.array, zip(*rows))], names)
 
-    names = [part.split()[0] for part in ("doc_id bigint, " + schema).split(", ")]
-    return marked.select("doc_id", "text", "marks").mapInArrow(apply, "doc_id bigint, " + schema)
+    schema = ", ".join([*(f"`{c}` {marked.schema[c].dataType.simpleString()}" for c in kept), added])
+    result = marked.select(*kept, "text", "marks").mapInArrow(apply, schema)
+    return result.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def _kept(text: np.ndarray, runs: np.ndarray) -> bytes:
@@ -241,7 +245,7 @@ def _kept(text: np.ndarray, runs: np.ndarray) -> bytes:
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """doc_id, kept_text and n_removed for every document.
+    """Replace text by kept_text and n_removed; other columns stay.
 
     A character that loses some of its bytes goes as a whole. Null and empty texts
     give an empty kept_text.
@@ -255,7 +259,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 def run_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of every document without the 100-byte strings that occurred before."""
     return _apply_spans(
-        spark.read.parquet(f"{sf_dir}/documents.parquet"), 100,
+        spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), 100,
         "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
         lambda text, runs: (
             len(text), int((runs[:, 1] - runs[:, 0]).sum()), len(runs), hashlib.sha256(_kept(text, runs)).hexdigest()
