@@ -13,8 +13,9 @@ ranks, and suffixes that became unique leave. Three things keep this small:
 * Only where a stretch shares its anchor's rank but not its whole text are the
   strings themselves ranked, by the pair of ranks of their halves.
 
-All but the first of equal entries are found within each block before Spark
-sorts the rest, so a very common passage sends a few rows per block.
+All but the first of equal entries are found within each block of texts before
+Spark deals out the rest by rank, so a very common passage sends a few entries
+per block. Entries travel as packed columns, 29 bytes each before compression.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import checkpoint_dir
-from .textblocks import RollingHash, TextBlock, text_blocks
+from .textblocks import RollingHash, TextBlock, mix, text_blocks
 
 CORE = 32
 
@@ -38,11 +39,15 @@ OPEN, WITNESS, RIVAL, SEEN = range(4)
 
 NO_ID = -(1 << 63)
 
-ENTRY = "rank bigint, pair bigint, doc_id bigint, copy int, first bigint, last bigint, state int"
-_ENTRY = pa.schema(
-    [("rank", pa.int64()), ("pair", pa.int64()), ("doc_id", pa.int64()), ("copy", pa.int32())]
-    + [("first", pa.int64()), ("last", pa.int64()), ("state", pa.int32())]
-)
+# An entry: rank and pair are hashes, doc_id and copy name the document, first and span the string starts it
+# stands for. Equal ranks of different strings do no harm, so half the rank's bits are enough.
+FIELDS = {"rank": "<u4", "pair": "<u8", "doc_id": "<i8", "copy": "<u2", "first": "<u4", "span": "<u2", "state": "u1"}
+_BYTES = sum(np.dtype(t).itemsize for t in FIELDS.values())
+
+PACKED = "part bigint, entries binary"
+MARK = "doc_id bigint, copy bigint, first bigint, last bigint, state bigint"
+
+Entries = dict[str, np.ndarray]
 
 
 def _lowest(h: np.ndarray, width: int) -> np.ndarray:
@@ -81,88 +86,96 @@ def _stretches(block: TextBlock, length: int) -> tuple[np.ndarray, ...]:
     return cores[anchor[change]], hashes.ranges(first, last + length), row[change], first, last
 
 
-def _judge(rank: np.ndarray, pair: np.ndarray, state: np.ndarray) -> np.ndarray:
-    """New states of entries sorted by rank, pair and position, complete in rank.
+def _judged(entries: Entries) -> Entries:
+    """Sort entries by rank, pair and position and settle their states.
 
-    Entries after the first of their pair were seen; the first have rivals if
-    their rank holds another pair or a witness.
+    Entries after the first of their pair were seen, unless a repeated row put
+    the same entry twice. The first have rivals if their rank holds another
+    pair or a witness.
     """
-    if not len(rank):
-        return state
-    new_rank = np.concatenate([[True], rank[1:] != rank[:-1]])
-    new_pair = new_rank | np.concatenate([[True], pair[1:] != pair[:-1]])
+    order = np.lexsort([entries[f] for f in ("first", "copy", "doc_id", "pair", "rank")])
+    e = {f: v[order] for f, v in entries.items()}
+    if not len(order):
+        return e
+    new_rank = np.concatenate([[True], e["rank"][1:] != e["rank"][:-1]])
+    new_pair = new_rank | np.concatenate([[True], e["pair"][1:] != e["pair"][:-1]])
+    lead = np.maximum.accumulate(np.where(new_pair, np.arange(len(order)), 0))
+    same = np.logical_and.reduce([e[f] == e[f][lead] for f in ("doc_id", "copy", "first")])
     group = np.cumsum(new_rank) - 1
-    crowded = np.bincount(group, new_pair + 2 * (state == WITNESS)) > 1
-    return np.where(new_pair, np.where(crowded[group], RIVAL, OPEN), SEEN)
+    crowded = np.bincount(group, new_pair + 2 * (e["state"] == WITNESS)) > 1
+    e["was"], e["state"] = e["state"], np.where(same, np.where(crowded[group], RIVAL, OPEN), SEEN)
+    e["new_rank"] = new_rank
+    return e
+
+
+def _pack(entries: Entries, parts: int) -> pa.RecordBatch:
+    """Entries dealt out by rank, in the order of their documents, which compresses well."""
+    part = (entries["rank"] >> np.uint64(33)) % np.uint64(parts)
+    order = np.lexsort((entries["first"], entries["doc_id"], part))
+    edges = np.searchsorted(part[order], np.arange(parts + 1))
+    rows = [(i, order[a:b]) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+    packed = [b"".join([entries[f][own].astype(t).tobytes() for f, t in FIELDS.items()]) for _, own in rows]
+    return pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows], pa.int64()), pa.array(packed, pa.binary())], ["part", "entries"])
+
+
+def _unpack(packed: bytes) -> Entries:
+    n, at, out = len(packed) // _BYTES, 0, {}
+    for name, kind in FIELDS.items():
+        out[name] = np.frombuffer(packed, kind, n, at)
+        at += n * np.dtype(kind).itemsize
+    return out
 
 
-def _entries(rank, pair, doc_id, copy, first, last, state) -> pa.RecordBatch:
-    arrays = [rank.view(np.int64), pair.view(np.int64), doc_id, copy, first, last, state]
-    return pa.RecordBatch.from_arrays([pa.array(a, f.type) for a, f in zip(arrays, _ENTRY)], schema=_ENTRY)
+def _marks(entries: Entries, keep: np.ndarray) -> pa.RecordBatch:
+    first = entries["first"][keep].astype(np.int64)
+    columns = [entries["doc_id"][keep], entries["copy"][keep], first, first + entries["span"][keep], entries["state"][keep]]
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["doc_id", "copy", "first", "last", "state"])
 
 
-def _block_entries(block: TextBlock, found: tuple[np.ndarray, ...], pairs_matter: bool) -> pa.RecordBatch:
-    """A block's entries with what the block alone can tell of them.
+def _block_entries(block: TextBlock, found: tuple[np.ndarray, ...], pairs_matter: bool, parts: int) -> pa.RecordBatch:
+    """A block's entries after what the block alone can tell of them.
 
     Without `pairs_matter` (full-length strings) equal ranks and pairs are equal
     strings, so there are no rivals to look for.
     """
     rank, pair, row, first, last = found
-    doc_id, copy = np.asarray(block.column("doc_id"))[row], np.asarray(block.column("copy"))[row]
-    order = np.lexsort((first, copy, doc_id, pair, rank))
-    rank, pair, row, first, last = rank[order], pair[order], row[order], first[order], last[order]
-    doc_id, copy = doc_id[order], copy[order]
-    state = _judge(rank, pair, np.full(len(rank), OPEN))
+    names = {f: np.asarray(block.column(f))[row] for f in ("doc_id", "copy")}
+    places = {"first": first - block.bounds[row], "span": last - first}
+    e = _judged({"rank": rank, "pair": pair, **names, **places, "state": np.full(len(rank), OPEN)})
     if not pairs_matter:
-        state = np.where(state == SEEN, SEEN, OPEN)
-    first, last = first - block.bounds[row], last - block.bounds[row]
-    rivals = state == RIVAL
-    witness = np.flatnonzero(rivals & np.concatenate([[True], rank[1:] != rank[:-1]])[: len(rank)])
-    both = np.concatenate([np.arange(len(rank)), witness])
-    state = np.concatenate([state, np.full(len(witness), WITNESS)])
-    return _entries(rank[both], pair[both], doc_id[both], copy[both], first[both], last[both], state)
+        e["state"] = np.where(e["state"] == SEEN, SEEN, OPEN)
+    elif len(rank):
+        witness = np.flatnonzero((e["state"] == RIVAL) & e["new_rank"])
+        e = {f: np.concatenate([v, v[witness]]) for f, v in e.items()}
+        e["state"][len(rank) :] = WITNESS
+    return _pack(e, parts)
 
 
 def _rerank(entries: DataFrame, pairs_matter: bool) -> DataFrame:
-    """Sort entries by their pair of ranks and keep those seen earlier or with rivals."""
+    """Bring entries of equal rank together and keep those seen earlier or with rivals."""
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = _ENTRY.empty_table()
-        for batch in batches:
-            table = pa.Table.from_batches([batch]).cast(_ENTRY)
-            known = table["state"].to_numpy() >= RIVAL
-            if known.any():
-                yield from table.filter(pa.array(known)).to_batches()
-            table = pa.concat_tables([held, table.filter(pa.array(~known))])
-            rank = table["rank"].to_numpy()
-            complete = int(np.searchsorted(rank, rank[-1])) if len(rank) else 0
-            yield from settle(table.slice(0, complete))
-            held = table.slice(complete).combine_chunks()
-        yield from settle(held)
-
-    def settle(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        state = table["state"].to_numpy()
-        found = _judge(table["rank"].to_numpy(), table["pair"].to_numpy(), state)
-        kept = (state == OPEN) & (found >= (RIVAL if pairs_matter else SEEN))
-        result = table.set_column(6, _ENTRY.field("state"), pa.array(found, pa.int32()))
-        yield from result.filter(pa.array(kept)).combine_chunks().to_batches()
-
-    # Settled entries only pass through, so they are dealt out by position.
-    place = F.when(F.col("state") < RIVAL, F.col("rank")).otherwise(F.xxhash64("doc_id", "first"))
-    return (
-        entries.withColumn("place", place)
-        .repartition("place")
-        .sortWithinPartitions("rank", "pair", "doc_id", "copy", "first")
-        .drop("place")
-        .mapInArrow(judge, ENTRY)
-    )
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """All columns, and copy: 0, 1, .. among rows that repeat an id; rows without one count as repeating NO_ID."""
-    same_id = Window.partitionBy("doc_id").orderBy("text")
+        parts: dict[int, list[Entries]] = {}
+        for b in batches:
+            for part, packed in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                e = _unpack(packed)
+                known = e["state"] >= RIVAL
+                if known.any():
+                    yield _marks(e, known)
+                parts.setdefault(part, []).append({f: v[~known] for f, v in e.items()})
+        while parts:
+            _, own = parts.popitem()
+            e = _judged({f: np.concatenate([x[f] for x in own]) for f in FIELDS})
+            if len(e["rank"]):
+                yield _marks(e, (e["was"] == OPEN) & (e["state"] >= (RIVAL if pairs_matter else SEEN)))
+
+    return entries.repartition("part").mapInArrow(judge, MARK)
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """All columns, and copy, which tells texts with the same id apart; rows without an id share NO_ID."""
     docs = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)))
-    return docs.withColumn("copy", F.row_number().over(same_id) - 1)
+    return docs.withColumn("copy", F.pmod(F.xxhash64("text"), F.lit(1 << 16)))
 
 
 def _gathered(marks: DataFrame) -> DataFrame:
@@ -173,19 +186,21 @@ def _gathered(marks: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Byte spans whose every string of `length` bytes starts earlier somewhere.
 
-    Earlier means a smaller doc_id, or the same document and an earlier start;
-    of rows with one doc_id the later copies count as later documents. Returns
+    Earlier means a smaller doc_id, or the same document and an earlier start.
+    Rows that repeat an id with another text count as further documents, rows
+    that repeat id and text as the same one. Returns
     doc_id, copy, first and last start of such strings, spans may touch or
     overlap. Null, empty and short texts have none.
     """
-    if length < 2 * CORE:
-        raise ValueError(f"length must be at least {2 * CORE}")
+    if not 2 * CORE <= length < 1 << 16:
+        raise ValueError(f"length must be at least {2 * CORE} and below {1 << 16}")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_dir(docs.sparkSession)
     half = (length + 1) // 2
 
     def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            yield _block_entries(block, _stretches(block, length), True)
+            yield _block_entries(block, _stretches(block, length), True, parts)
 
     def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_bytes=1 << 19):
@@ -197,13 +212,13 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             start = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()) + block.bounds[row]
             halves = RollingHash(block.data)
             rank = halves.ranges(start, start + half)
-            pair = halves.ranges(start + length - half, start + length)
-            yield _block_entries(block, (rank, pair, row, start, start), False)
+            pair = mix(rank * np.uint64(3) + halves.ranges(start + length - half, start + length))
+            yield _block_entries(block, (rank, pair, row, start, start), False, parts)
 
-    numbered = _numbered(docs)
-    ranked = _rerank(numbered.select("doc_id", "copy", "text").mapInArrow(stretches, ENTRY), True).checkpoint()
+    named = _named(docs)
+    ranked = _rerank(named.select("doc_id", "copy", "text").mapInArrow(stretches, PACKED), True).checkpoint()
     rivals = _gathered(ranked.where(F.col("state") == RIVAL))
-    ranked_strings = _rerank(numbered.join(rivals, ["doc_id", "copy"]).select("doc_id", "copy", "text", "marks").mapInArrow(strings, ENTRY), False)
+    ranked_strings = _rerank(named.join(rivals, ["doc_id", "copy"]).select("doc_id", "copy", "text", "marks").mapInArrow(strings, PACKED), False)
     return ranked.where(F.col("state") == SEEN).union(ranked_strings).select("doc_id", "copy", "first", "last")
 
 
@@ -212,15 +227,16 @@ def _removed(marks: pa.Scalar, size: int, length: int) -> np.ndarray:
     if not marks.is_valid:
         return np.zeros((0, 2), np.int64)
     change = np.zeros(size + 1, np.int64)
-    np.add.at(change, np.asarray(marks.values.field(0)), 1)
-    np.add.at(change, np.asarray(marks.values.field(1)) + length, -1)
+    first, last = (np.asarray(marks.values.field(i)) for i in (0, 1))
+    np.add.at(change, np.minimum(first, size), 1)
+    np.add.at(change, np.minimum(last + length, size), -1)
     covered = np.concatenate([[0], (np.cumsum(change) > 0)[:size].astype(np.int8), [0]])
     return np.flatnonzero(np.diff(covered)).reshape(-1, 2)
 
 
 def _apply_spans(docs: DataFrame, length: int, added: str, row: Callable[[bytes, np.ndarray], tuple]) -> DataFrame:
     """Replace text by what `row` makes of each text's bytes and removed runs; other columns stay."""
-    marked = _numbered(docs).join(_gathered(repeated_spans(docs, length)), ["doc_id", "copy"], "left")
+    marked = _named(docs).join(_gathered(repeated_spans(docs, length)), ["doc_id", "copy"], "left")
     kept = [c for c in docs.columns if c != "text"]
     names = [*kept, *(part.split()[0] for part in added.split(", "))]
 
