@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -155,21 +156,20 @@ def _rerank(entries: DataFrame, pairs_matter: bool) -> DataFrame:
     """Bring entries of equal rank together and keep those seen earlier or with rivals."""
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[Entries]] = {}
-        for b in batches:
-            for part, packed in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+        rows = (r for b in batches for r in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
+        for _, own in groupby(rows, lambda r: r[0]):  # one part at a time
+            waiting = []
+            for _, packed in own:
                 e = _unpack(packed)
                 known = e["state"] >= RIVAL
                 if known.any():
                     yield _marks(e, known)
-                parts.setdefault(part, []).append({f: v[~known] for f, v in e.items()})
-        while parts:
-            _, own = parts.popitem()
-            e = _judged({f: np.concatenate([x[f] for x in own]) for f in FIELDS})
+                waiting.append({f: v[~known] for f, v in e.items()})
+            e = _judged({f: np.concatenate([x[f] for x in waiting]) for f in FIELDS})
             if len(e["rank"]):
                 yield _marks(e, (e["was"] == OPEN) & (e["state"] >= (RIVAL if pairs_matter else SEEN)))
 
-    return entries.repartition("part").mapInArrow(judge, MARK)
+    return entries.repartition("part").sortWithinPartitions("part").mapInArrow(judge, MARK)
 
 
 def _named(docs: DataFrame) -> DataFrame:
