@@ -1,18 +1,18 @@
 """Near-duplicate documents: an exact Jaccard join over a token-group matrix.
 
-A document is its set of word shingles. Two sets can only be similar if they
-share one of their rarest shingles (prefix filter), so only those enter the
-matrix. Documents that share rare shingles with the same earlier document form
-a group of bounded size that stores the union of its members' shingles; a
-matrix entry says that a shingle occurs in a group. The overlap of a document
-with a group's union bounds its overlap with every member, and only members of
-qualifying groups are compared.
-
-Groups are first compared with the earliest group per shingle, which joins most
-near copies into components. Then only groups that are not wholly in their
-shingle's main component are compared with the others, so a large family of
-near copies does not meet itself pair by pair, and still no link between
-components is missed.
+A document is its set of word shingles. Two similar sets share a tenth of their
+shingles among their rarest three tenths (prefix filter), so only those enter
+the matrix. Documents that share most rare shingles with the same earlier
+document form a group of bounded size; a matrix entry says that a shingle
+occurs in a group. How many of a document's rare shingles occur in a group, and
+then its overlap with the union of the members' sets, bound its overlap with
+every member, and only members of qualifying groups are compared.
+
+Groups are first compared within themselves and with the group of their leading
+document, which joins most near copies into components. Then only documents
+outside their shingles' main component are compared with other groups, so a
+large family of near copies does not meet itself pair by pair, and still no
+link between components is missed.
 """
 
 from __future__ import annotations
@@ -78,7 +78,7 @@ def _rare_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
         for block in text_blocks(batches):
             n, ids, prefixes = [], [], []
             for own in _sets(block, size):
-                keep = len(own) - -(-percent * len(own) // 100) + 1
+                keep = len(own) - -(-percent * len(own) // 100) + max(1, len(own) // 10)
                 by_count = np.argsort(counts.value[(own >> _CELL).astype(np.int64)], kind="stable")
                 n.append(len(own))
                 ids.append(int(mix(mix(own).sum(keepdims=True)).view(np.int64)[0]) if len(own) else None)
@@ -93,46 +93,56 @@ def _rare_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(rare, "doc_id bigint, n_shingles bigint, set_id bigint, rare array<bigint>")
 
 
-def _shared_shingles(nodes: DataFrame) -> DataFrame:
-    """Rows (shingle, node, leader) for rare shingles in two or more sets; leader is the first such node."""
+def _least_shared(n: str, percent: int) -> F.Column:
+    """How many rare shingles a set of size `n` shares at least with any similar set.
+
+    A similar set has at least `percent` hundredths of its size, and two sets
+    share at least a tenth of the smaller size.
+    """
+    return F.greatest(F.lit(1), F.floor(F.ceil(F.col(n) * percent / 100) / 10))
+
+
+def _shared_shingles(nodes: DataFrame, percent: int) -> DataFrame:
+    """shingle, node, n_shingles of rare shingles in two or more sets, for nodes with enough of them."""
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token, leader, waiting = None, None, None
+        held = None  # the last row, whose partner may come in the next batch
         for b in batches:
-            t, node = np.asarray(b.column(0)), np.asarray(b.column(1))
-            if not len(t):
+            if not b.num_rows:
                 continue
-            new = np.concatenate([[t[0] != token], t[1:] != t[:-1]])
-            at = np.maximum.accumulate(np.where(new, np.arange(len(t)), -1))
-            lead = np.where(at >= 0, node[at], leader if leader is not None else 0)
-            shared = ~new
-            shared[:-1] |= ~new[1:]
-            if waiting is not None and not new[0]:  # the last row of the batch before has a partner
-                yield _shared([waiting[0]], [waiting[1]], [waiting[1]])
-            waiting = (t[-1], node[-1]) if not shared[-1] else None
-            token, leader = t[-1], lead[-1]
-            yield _shared(t[shared], node[shared], lead[shared])
-
-    rows = nodes.select(F.explode("rare").alias("shingle"), "node")
-    return rows.repartition("shingle").sortWithinPartitions("shingle", "node").mapInArrow(keep, "shingle bigint, node bigint, leader bigint")
-
-
-def _shared(token, node, leader) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (token, node, leader)], ["shingle", "node", "leader"])
-
-
-def _assign_groups(shared: DataFrame, sizes: DataFrame) -> DataFrame:
-    """node and member_of: nodes with the same most frequent leader, split at GROUP_SHINGLES by a hash."""
-    leaders = shared.groupBy("node", "leader").count()
-    best = leaders.groupBy("node").agg(F.max(F.struct("count", -F.col("leader"))).alias("best"))
-    best = best.select("node", (-F.col("best.col2")).alias("leader")).join(sizes, "node")
+            rows = b if held is None else pa.Table.from_batches([held, b]).combine_chunks().to_batches()[0]
+            token = np.asarray(rows.column(0))
+            same = token[1:] == token[:-1]
+            shared = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+            if held is not None:
+                shared[0] &= not held_shared
+            held, held_shared = rows.slice(rows.num_rows - 1), bool(shared[-1])
+            yield rows.filter(pa.array(shared))
+
+    rows = nodes.select(F.explode("rare").alias("shingle"), "node", "n_shingles")
+    shared = rows.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(keep, "shingle bigint, node bigint, n_shingles bigint")
+    shared = shared.checkpoint()
+    likely = shared.groupBy("node").agg(F.count("*").alias("shared"), F.first("n_shingles").alias("n"))
+    return shared.join(likely.where(F.col("shared") >= _least_shared("n", percent)).select("node"), "node")
+
+
+def _assign_groups(shared: DataFrame) -> DataFrame:
+    """node, n_shingles, leader and member_of.
+
+    A node's leader is the first node of most of its rare shingles; nodes with
+    one leader form groups, split at GROUP_SHINGLES by a hash.
+    """
+    first = shared.groupBy("shingle").agg(F.min("node").alias("leader"))
+    votes = shared.join(first, "shingle").groupBy("node", "n_shingles", "leader").count()
+    best = votes.groupBy("node", "n_shingles").agg(F.max(F.struct("count", (-F.col("leader")).alias("minus"))).alias("best"))
+    best = best.select("node", "n_shingles", (-F.col("best.minus")).alias("leader"))
     parts = best.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    return best.join(parts, "leader").select("node", F.xxhash64("leader", part).alias("member_of"))
+    return best.join(parts, "leader").select("node", "n_shingles", "leader", F.xxhash64("leader", part).alias("member_of"))
 
 
-def _member_sets(docs: DataFrame, groups: DataFrame, size: int) -> DataFrame:
-    """Per group its members with their whole sets."""
+def _whole_sets(docs: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+    """node, member_of and member, the node with its whole set."""
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -141,9 +151,9 @@ def _member_sets(docs: DataFrame, groups: DataFrame, size: int) -> DataFrame:
                 ["member_of", "node", "shingles"],
             )
 
-    texts = docs.withColumnRenamed("doc_id", "node").join(groups, "node").select("member_of", "node", "text")
-    members = texts.mapInArrow(sets, "member_of bigint, node bigint, shingles binary").dropDuplicates(["node"])
-    return members.groupBy("member_of").agg(F.collect_list(F.struct("node", "shingles")).alias("members"))
+    texts = docs.withColumnRenamed("doc_id", "node").join(groups.select("node", "member_of"), "node").select("member_of", "node", "text")
+    found = texts.mapInArrow(sets, "member_of bigint, node bigint, shingles binary").dropDuplicates(["node"])
+    return found.select("node", "member_of", F.struct("node", "shingles").alias("member"))
 
 
 def _incidence(members: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -189,17 +199,15 @@ def linked_nodes(left: pa.Array, right: pa.Array, percent: int) -> Iterator[tupl
             yield node, label
 
 
-def _compare(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Open pairs of groups (one, other) and return connected nodes as (node, linked)."""
+def _compare(pairs: DataFrame, percent: int) -> DataFrame:
+    """Compare the members of left with those of right; connected nodes as (node, linked)."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found = [x for i in range(b.num_rows) for x in linked_nodes(b.column(0)[i].values, b.column(1)[i].values, percent)]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["node", "linked"])
 
-    one = groups.select(F.col("member_of").alias("one"), F.col("members").alias("left"))
-    other = groups.select(F.col("member_of").alias("other"), F.col("members").alias("right"))
-    return pairs.join(one, "one").join(other, "other").select("left", "right").mapInArrow(compare, "node bigint, linked bigint")
+    return pairs.select("left", "right").mapInArrow(compare, "node bigint, linked bigint")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -221,16 +229,17 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _open_questions(shared: DataFrame, groups: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of groups that share a rare shingle and are not both wholly in its main component."""
+def _open_questions(shared: DataFrame, groups: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Nodes outside a shingle's main component, each with the groups that may hold a similar set (node, member_of)."""
     known = groups.join(labels, "node", "left").select("node", "member_of", F.coalesce("label", "node").alias("label"))
     range_of = known.groupBy("member_of").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    matrix = shared.join(groups, "node").select("shingle", "member_of").distinct().join(range_of, "member_of")
-    main = matrix.groupBy("shingle").agg(F.min("low").alias("main"), F.max("high").alias("top")).where("main < top")
-    matrix = matrix.join(main, "shingle")
-    odd = matrix.where("low <> main OR high <> main").select("shingle", F.col("member_of").alias("odd"))
-    pairs = odd.join(matrix.select("shingle", "member_of"), "shingle")
-    return pairs.select(F.least("odd", "member_of").alias("one"), F.greatest("odd", "member_of").alias("other")).distinct()
+    rows = shared.join(known, "node")
+    main = rows.groupBy("shingle").agg(F.min("label").alias("main"), F.max("label").alias("top")).where("main < top")
+    rows = rows.join(main, "shingle")
+    matrix = rows.select("shingle", "member_of").distinct().join(range_of, "member_of")
+    odd = rows.where("label <> main").select("shingle", "node", "n_shingles", "label")
+    met = odd.join(matrix, "shingle").where("low <> label OR high <> label").groupBy("node", "n_shingles", "member_of").count()
+    return met.where(F.col("count") >= _least_shared("n_shingles", percent)).select("node", "member_of")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -248,17 +257,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     nodes = described.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("rare").alias("rare")
     )
-    shared = _shared_shingles(nodes).checkpoint()
-    assigned = _assign_groups(shared, nodes.select("node", "n_shingles")).checkpoint()
-    groups = _member_sets(docs, assigned, shingle_words).checkpoint()
-
-    of_leader = assigned.select(F.col("node").alias("leader"), F.col("member_of").alias("led_by"))
-    first_pairs = shared.select("node", "leader").distinct().join(assigned, "node").join(of_leader, "leader")
-    first_pairs = first_pairs.select(F.least("member_of", "led_by").alias("one"), F.greatest("member_of", "led_by").alias("other"))
-    own_pairs = groups.select(F.col("member_of").alias("one"), F.col("member_of").alias("other"))
-    links = _compare(first_pairs.union(own_pairs).distinct(), groups, percent).checkpoint()
-    rest = _compare(_open_questions(shared, assigned, connected(links)), groups, percent)
-    labels = connected(links.union(rest))
+    shared = _shared_shingles(nodes, percent).checkpoint()
+    assigned = _assign_groups(shared).checkpoint()
+    sets = _whole_sets(docs, assigned, shingle_words).checkpoint()
+    groups = sets.groupBy("member_of").agg(F.collect_list("member").alias("right"))
+
+    led = assigned.select(F.col("node").alias("leader"), F.col("member_of").alias("led_by"))
+    elsewhere = assigned.join(led, "leader").where("led_by <> member_of").select("member_of", "led_by").distinct()
+    left = groups.withColumnRenamed("right", "left")
+    with_leader = elsewhere.join(left, "member_of").drop("member_of").join(groups.withColumnRenamed("member_of", "led_by"), "led_by")
+    within = groups.where(F.size("right") > 1).select(F.col("right").alias("left"), "right")
+    links = _compare(with_leader.select("left", "right").union(within), percent).checkpoint()
+    questions = _open_questions(shared, assigned, connected(links), percent)
+    asked = questions.join(sets.select("node", F.array("member").alias("left")), "node").drop("node").join(groups, "member_of")
+    labels = connected(links.union(_compare(asked, percent)))
 
     components = nodes.select("set_id", "node").join(labels, "node", "left").select("set_id", F.coalesce("label", "node").alias("component_id"))
     return described.join(components, "set_id", "left").select(
