@@ -175,7 +175,8 @@ def _rerank(entries: DataFrame, pairs_matter: bool) -> DataFrame:
 def _named(docs: DataFrame) -> DataFrame:
     """All columns, and copy, which tells texts with the same id apart; rows without an id share NO_ID."""
     docs = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)))
-    return docs.withColumn("copy", F.pmod(F.xxhash64("text"), F.lit(1 << 16)))
+    # Never null, so that inner and outer joins can share one exchange of the texts.
+    return docs.withColumn("copy", F.coalesce(F.pmod(F.xxhash64("text"), F.lit(1 << 16)), F.lit(0)))
 
 
 def _gathered(marks: DataFrame) -> DataFrame:
