@@ -70,27 +70,42 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     return cells
 
 
+def _set_id(own: np.ndarray) -> int | None:
+    """Equal for equal sets, None for the empty one."""
+    return int(mix(mix(own).sum(keepdims=True)).view(np.int64)[0]) if len(own) else None
+
+
+def _set_sizes(docs: DataFrame, size: int) -> DataFrame:
+    """doc_id, n_shingles and node, which names the document's set (null if empty)."""
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            found = [(len(own), _set_id(own)) for own in _sets(block, size)]
+            columns = [pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), *columns], ["doc_id", "n_shingles", "node"])
+
+    return docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, node bigint")
+
+
 def _rare_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: size of its set, set_id (equal for equal sets, null for empty ones), its rarest shingles."""
+    """node, n_shingles and the rarest shingles of every set, once per block of texts."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
 
     def rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            n, ids, prefixes = [], [], []
+            found = {}
             for own in _sets(block, size):
-                keep = len(own) - -(-percent * len(own) // 100) + max(1, len(own) // 10)
-                by_count = np.argsort(counts.value[(own >> _CELL).astype(np.int64)], kind="stable")
-                n.append(len(own))
-                ids.append(int(mix(mix(own).sum(keepdims=True)).view(np.int64)[0]) if len(own) else None)
-                prefixes.append(own[by_count[:keep]].view(np.int64))
-            offsets = np.cumsum([0, *map(len, prefixes)])
-            values = np.concatenate([np.zeros(0, np.int64), *prefixes])
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))],
-                ["doc_id", "n_shingles", "set_id", "rare"],
-            )
+                node = _set_id(own)
+                if node is not None and node not in found:
+                    keep = len(own) - -(-percent * len(own) // 100) + max(1, len(own) // 10)
+                    by_count = np.argsort(counts.value[(own >> _CELL).astype(np.int64)], kind="stable")
+                    found[node] = len(own), own[by_count[:keep]].view(np.int64)
+            lengths = [len(r) for _, r in found.values()]
+            columns = [np.repeat(np.array(list(found), np.int64), lengths), np.repeat(np.array([n for n, _ in found.values()], np.int64), lengths)]
+            shingle = np.concatenate([np.zeros(0, np.int64), *(r for _, r in found.values())])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (shingle, *columns)], ["shingle", "node", "n_shingles"])
 
-    return docs.mapInArrow(rare, "doc_id bigint, n_shingles bigint, set_id bigint, rare array<bigint>")
+    return docs.select("text").mapInArrow(rare, "shingle bigint, node bigint, n_shingles bigint")
 
 
 def _least_shared(n: str, percent: int) -> F.Column:
@@ -102,7 +117,7 @@ def _least_shared(n: str, percent: int) -> F.Column:
     return F.greatest(F.lit(1), F.floor(F.ceil(F.col(n) * percent / 100) / 10))
 
 
-def _shared_shingles(nodes: DataFrame, percent: int) -> DataFrame:
+def _shared_shingles(rare: DataFrame, percent: int) -> DataFrame:
     """shingle, node, n_shingles of rare shingles in two or more sets, for nodes with enough of them."""
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,17 +126,16 @@ def _shared_shingles(nodes: DataFrame, percent: int) -> DataFrame:
             if not b.num_rows:
                 continue
             rows = b if held is None else pa.Table.from_batches([held, b]).combine_chunks().to_batches()[0]
-            token = np.asarray(rows.column(0))
-            same = token[1:] == token[:-1]
+            token, node = np.asarray(rows.column(0)), np.asarray(rows.column(1))
+            same = (token[1:] == token[:-1]) & (node[1:] != node[:-1])
             shared = np.concatenate([[False], same]) | np.concatenate([same, [False]])
             if held is not None:
                 shared[0] &= not held_shared
             held, held_shared = rows.slice(rows.num_rows - 1), bool(shared[-1])
             yield rows.filter(pa.array(shared))
 
-    rows = nodes.select(F.explode("rare").alias("shingle"), "node", "n_shingles")
-    shared = rows.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(keep, "shingle bigint, node bigint, n_shingles bigint")
-    shared = shared.checkpoint()
+    sorted_rows = rare.repartition("shingle").sortWithinPartitions("shingle", "node")
+    shared = sorted_rows.mapInArrow(keep, "shingle bigint, node bigint, n_shingles bigint").distinct().checkpoint()
     likely = shared.groupBy("node").agg(F.count("*").alias("shared"), F.first("n_shingles").alias("n"))
     return shared.join(likely.where(F.col("shared") >= _least_shared("n", percent)).select("node"), "node")
 
@@ -141,7 +155,7 @@ def _assign_groups(shared: DataFrame) -> DataFrame:
     return best.join(parts, "leader").select("node", "n_shingles", "leader", F.xxhash64("leader", part).alias("member_of"))
 
 
-def _whole_sets(docs: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, described: DataFrame, groups: DataFrame, size: int) -> DataFrame:
     """node, member_of and member, the node with its whole set."""
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +165,9 @@ def _whole_sets(docs: DataFrame, groups: DataFrame, size: int) -> DataFrame:
                 ["member_of", "node", "shingles"],
             )
 
-    texts = docs.withColumnRenamed("doc_id", "node").join(groups.select("node", "member_of"), "node").select("member_of", "node", "text")
-    found = texts.mapInArrow(sets, "member_of bigint, node bigint, shingles binary").dropDuplicates(["node"])
+    first = described.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups.select("node", "member_of"), "node")
+    texts = docs.join(first, "doc_id").select("member_of", "node", "text")
+    found = texts.mapInArrow(sets, "member_of bigint, node bigint, shingles binary")
     return found.select("node", "member_of", F.struct("node", "shingles").alias("member"))
 
 
@@ -253,13 +268,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    described = _rare_shingles(docs, shingle_words, percent).checkpoint()
-    nodes = described.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("rare").alias("rare")
-    )
-    shared = _shared_shingles(nodes, percent).checkpoint()
+    described = _set_sizes(docs, shingle_words).checkpoint()
+    shared = _shared_shingles(_rare_shingles(docs, shingle_words, percent), percent).checkpoint()
     assigned = _assign_groups(shared).checkpoint()
-    sets = _whole_sets(docs, assigned, shingle_words).checkpoint()
+    sets = _whole_sets(docs, described, assigned, shingle_words).checkpoint()
     groups = sets.groupBy("member_of").agg(F.collect_list("member").alias("right"))
 
     led = assigned.select(F.col("node").alias("leader"), F.col("member_of").alias("led_by"))
@@ -272,8 +284,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     asked = questions.join(sets.select("node", F.array("member").alias("left")), "node").drop("node").join(groups, "member_of")
     labels = connected(links.union(_compare(asked, percent)))
 
-    components = nodes.select("set_id", "node").join(labels, "node", "left").select("set_id", F.coalesce("label", "node").alias("component_id"))
-    return described.join(components, "set_id", "left").select(
+    first_ids = described.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    sets_of = first_ids.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    smallest = sets_of.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    components = sets_of.join(smallest, "label").select("node", "component_id")
+    return described.join(components, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
