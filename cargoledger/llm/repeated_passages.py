@@ -144,7 +144,10 @@ def _block_entries(block: TextBlock, found: tuple[np.ndarray, ...], pairs_matter
     places = {"first": first - block.bounds[row], "span": last - first}
     e = _judged({"rank": rank, "pair": pair, **names, **places, "state": np.full(len(rank), OPEN)})
     if not pairs_matter:
-        e["state"] = np.where(e["state"] == SEEN, SEEN, OPEN)
+        seen = e["state"] == SEEN
+        e["state"] = np.where(seen, SEEN, OPEN)
+        runs = _runs({f: v[seen] for f, v in e.items()})
+        e = {f: np.concatenate([v[~seen], runs[f]]) for f, v in e.items()}
     elif len(rank):
         witness = np.flatnonzero((e["state"] == RIVAL) & e["new_rank"])
         e = {f: np.concatenate([v, v[witness]]) for f, v in e.items()}
@@ -152,6 +155,20 @@ def _block_entries(block: TextBlock, found: tuple[np.ndarray, ...], pairs_matter
     return _pack(e, parts)
 
 
+def _runs(e: Entries) -> Entries:
+    """Join entries for neighbouring starts of a document into one entry each."""
+    order = np.lexsort((e["first"], e["copy"], e["doc_id"]))
+    e = {f: v[order] for f, v in e.items()}
+    if not len(order):
+        return e
+    step = np.diff(e["first"]) != 1
+    new = np.concatenate([[True], step | (np.diff(e["doc_id"]) != 0) | (np.diff(e["copy"]) != 0) | (e["first"][1:] % (1 << 15) == 0)])
+    start = np.flatnonzero(new)
+    e = {f: v[start] for f, v in e.items()}
+    e["span"] = np.diff(np.append(start, len(order))) - 1
+    return e
+
+
 def _rerank(entries: DataFrame, pairs_matter: bool) -> DataFrame:
     """Bring entries of equal rank together and keep those seen earlier or with rivals."""
 
