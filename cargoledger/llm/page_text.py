@@ -62,7 +62,7 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[str, s
 
     def close() -> None:
         e = stack.pop()
-        if len(parts) > e.start or e.hidden:
+        if e.name not in INLINE and (len(parts) > e.start or e.hidden):
             hashes.add(e.digest)
             if e.digest in template:
                 del parts[e.start :]
