@@ -40,13 +40,21 @@ def like_pattern_regex(pattern: str | Column) -> Column:
     """Anchored, case-insensitive regular expression equivalent to a stored LIKE
     pattern: '%' any run, '_' one character, '[a-b]' a character class.
 
-    Regex metacharacters other than the class brackets are escaped first.
+    Inside a class '%' and '_' stand for themselves; a bracket that is never
+    closed is a plain character.
     """
-    p = col(pattern)
-    escaped = F.regexp_replace(p, r"([\\.^$|?*+(){}])", r"\\$1")
-    with_any = F.regexp_replace(escaped, "%", ".*")
-    with_one = F.regexp_replace(with_any, "_", ".")
-    return F.concat(F.lit("(?is)^"), with_one, F.lit("$"))
+    parts = F.regexp_extract_all(col(pattern), F.lit(r"(?s)\[[^\]]+\]|."), F.lit(0))
+
+    def part(x: Column) -> Column:
+        inside = F.regexp_replace(x.substr(F.lit(2), F.length(x) - 2), r"([\\\[&])", r"\\$1")
+        return (
+            F.when(F.length(x) > 1, F.concat(F.lit("["), inside, F.lit("]")))
+            .when(x == "%", ".*")
+            .when(x == "_", ".")
+            .otherwise(F.regexp_replace(x, r"([\\.^$|?*+(){}\[\]])", r"\\$1"))
+        )
+
+    return F.concat(F.lit("(?is)^"), F.array_join(F.transform(parts, part), ""), F.lit("$"))
 
 
 def charge_description_parts(desc: str | Column) -> dict[str, Column]:

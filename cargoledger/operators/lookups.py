@@ -100,7 +100,7 @@ def rate_validity_lookup(
     """Attach RE_PK and RE_SellRate of the reference rate of `rate_type` for
     the row's currency whose closed period [start, expiry] contains `at_col`.
 
-    A NULL bound or time never matches. Overlapping periods resolve to the
+    A NULL bound or time never matches, nor does a period that ends before it starts. Overlapping periods resolve to the
     latest start, then the earliest expiry, then the lowest rate (NULLs last),
     then the lowest key. `keys` must identify the rows of `df`.
 
@@ -113,7 +113,7 @@ def rate_validity_lookup(
     r = rates.where(
         (norm("RE_ExRateType") == rate_type)
         & F.col("RE_StartDate").isNotNull()
-        & F.col("RE_ExpiryDate").isNotNull()
+        & (F.col("RE_StartDate") <= F.col("RE_ExpiryDate"))
     ).select(
         norm("RE_RX_NKExCurrency").alias("_re_currency"),
         "RE_StartDate",
@@ -146,10 +146,6 @@ def rate_validity_lookup(
     return best.drop("_line_currency", "_re_currency", "RE_StartDate", "RE_ExpiryDate")
 
 
-class TooManyPatterns(ValueError):
-    """More wildcard charge-map patterns than can be broadcast."""
-
-
 def charge_map_by_pattern(charge_codes: DataFrame, charge_map: DataFrame, max_patterns: int = 200_000) -> DataFrame:
     """Per charge-code row, the map row whose Prefix, read as a case-insensitive
     LIKE pattern ('%', '_', '[a-b]'), matches the whole code. An exact match
@@ -157,8 +153,8 @@ def charge_map_by_pattern(charge_codes: DataFrame, charge_map: DataFrame, max_pa
 
     Map rows without wildcards can only match their own code, so they join on
     the normalised code (an equi-join at any size). Only wildcard patterns are
-    matched row by row: they are broadcast, after checking there are at most
-    `max_patterns`, and compared with each code (never with ledger lines).
+    matched row by row, with each code and never with ledger lines: they are
+    broadcast if there are at most `max_patterns`, else Spark deals them out.
     Returns the charge columns plus Prefix and AP_Code (NULL when nothing matched).
     """
     from cargoledger.sources.tables import is_bounded
@@ -167,12 +163,12 @@ def charge_map_by_pattern(charge_codes: DataFrame, charge_map: DataFrame, max_pa
     wild = F.rtrim("Prefix").rlike(r"[%_\[]")
     literal = m.where(~wild).withColumn("_key", norm("Prefix"))
     patterns = m.where(wild).withColumn("_regex", like_pattern_regex(F.rtrim("Prefix")))
-    if not is_bounded(patterns, max_patterns):
-        raise TooManyPatterns(f"more than {max_patterns} wildcard charge-map patterns")
+    if is_bounded(patterns, max_patterns):
+        patterns = F.broadcast(patterns)
     row = charge_codes.columns
     codes = charge_codes.withColumn("_code", norm("AC_Code"))
     exact = codes.join(literal, codes["_code"] == literal["_key"], "inner").select(*row, "Prefix", "AP_Code")
-    fuzzy = codes.join(F.broadcast(patterns), F.rlike(F.rtrim(F.col("AC_Code")), F.col("_regex")), "inner").select(
+    fuzzy = codes.join(patterns, F.rlike(F.rtrim(F.col("AC_Code")), F.col("_regex")), "inner").select(
         *row, "Prefix", "AP_Code"
     )
     none = charge_codes.select(*row, F.lit(None).cast("string").alias("Prefix"), F.lit(None).cast("string").alias("AP_Code"))

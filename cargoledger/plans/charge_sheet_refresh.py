@@ -19,6 +19,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cargoledger.operators.lookups import charge_invoice_numbers
 from cargoledger.plans.charge_sheet import SHEET_COLUMNS, shipment_charge_sheet
@@ -30,7 +31,8 @@ KEY = "JobShipmentPK"
 
 
 def _row_hash(df: DataFrame, exclude: tuple[str, ...] = ()) -> F.Column:
-    return F.xxhash64(*[F.col(c) for c in df.columns if c not in exclude])
+    """Hash of a row's values with their column names, so a value that moves to another column counts."""
+    return F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in df.columns if c not in exclude])))
 
 
 def _sum_hash(h: F.Column) -> F.Column:
@@ -88,10 +90,11 @@ class ChargeSheetStore:
 
     def current(self) -> DataFrame:
         """The stored charge sheet rows."""
-        df = self._read(self.manifest()["buckets"], range(self.buckets))
-        if df is None:
-            raise LookupError(f"{self.root} holds no charge sheet rows")
-        return df
+        m = self.manifest()
+        df = self._read(m["buckets"], range(self.buckets))
+        if df is None and "schema" not in m:
+            raise LookupError(f"{self.root} was never refreshed")
+        return self.spark.createDataFrame([], StructType.fromJson(m["schema"])) if df is None else df
 
     def refresh(self, t: Tables) -> dict:
         """Rebuild changed shipments and commit a new manifest; returns it."""
@@ -130,6 +133,7 @@ class ChargeSheetStore:
                     versions.pop(str(b), None)
         fps.select("JS_PK", "fp", "n").write.mode("overwrite").parquet(f"{self.root}/fingerprints/{version}")
         manifest = {"run": run, "buckets": versions, "fingerprints": version, "shared": shared}
+        manifest["schema"] = shipment_charge_sheet(t).select(*SHEET_COLUMNS).schema.jsonValue()
         storage.write_text(self.spark, f"{self.root}/_manifest/{run:020d}.json", json.dumps(manifest))
         return manifest
 

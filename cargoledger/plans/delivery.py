@@ -46,7 +46,7 @@ def write_ledger_exports(t: Tables, path: str, **scope) -> DataFrame:
     check the row count read back, and return the folder's content."""
     rows = ledger_exports(t, **scope)
     rows.write.mode("overwrite").partitionBy("ledger", "invoice_year").parquet(path)
-    back = t.spark.read.parquet(path).select(*EXPORT_COLUMNS)
+    back = t.spark.read.schema(rows.schema).parquet(path).select(*EXPORT_COLUMNS)
     written, read = rows.count(), back.count()
     if written != read:
         raise IncompleteWrite(f"{path}: wrote {written} rows, read back {read}")
@@ -135,8 +135,9 @@ def line_checks(t: Tables) -> DataFrame:
 
 def validate_invoice_lines(t: Tables, quarantine: str) -> DataFrame:
     """Write failing (line, rule) rows to the quarantine folder and return them."""
-    line_checks(t).write.mode("overwrite").partitionBy("rule").parquet(quarantine)
-    return t.spark.read.parquet(quarantine).select("AL_PK", "rule")
+    found = line_checks(t)
+    found.write.mode("overwrite").partitionBy("rule").parquet(quarantine)
+    return t.spark.read.schema(found.schema).parquet(quarantine).select("AL_PK", "rule")
 
 
 def run_validate_invoice_lines(spark: SparkSession, location: str) -> DataFrame:

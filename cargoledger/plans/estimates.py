@@ -103,7 +103,7 @@ def line_amount_outliers(t: Tables) -> DataFrame:
     )
 
 
-def consol_shipment_groups(t: Tables, max_rounds: int = 1000) -> DataFrame:
+def consol_shipment_groups(t: Tables) -> DataFrame:
     """Connected components of shipments linked through a shared consol key.
 
     Minimum-label propagation on the shipment-consol graph: each consol takes
@@ -117,7 +117,7 @@ def consol_shipment_groups(t: Tables, max_rounds: int = 1000) -> DataFrame:
     edges = t.links.where(F.col("JN_JS").isNotNull() & F.col("JN_JK").isNotNull()).select("JN_JS", "JN_JK").distinct()
     nodes = t.links.where(F.col("JN_JS").isNotNull()).select("JN_JS").distinct()
     labels = nodes.select("JN_JS", F.col("JN_JS").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         consol = edges.join(labels, "JN_JS").groupBy("JN_JK").agg(F.min("label").alias("label"))
         via = edges.join(consol, "JN_JK").groupBy("JN_JS").agg(F.min("label").alias("_via"))
         new = labels.join(via, "JN_JS", "left").select(

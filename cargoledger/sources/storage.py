@@ -69,13 +69,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (markers and manifests), replacing any earlier one."""
+    """Write a small text file (markers and manifests), replacing any earlier one.
+
+    It is written under another name and then renamed, so a stop leaves no broken file."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    _, part = _fs(spark, f"{path}.{uuid.uuid4().hex}.part")
+    out = fs.create(part, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p):
+        fs.delete(p, False)
+    fs.rename(part, p)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

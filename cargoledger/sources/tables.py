@@ -60,39 +60,14 @@ def check_schema(name: str, stored: StructType, declared: StructType) -> None:
             )
 
 
-# Stored versions (path, modification time, size) whose schema was verified,
-# and the row-bound results per stored version, so each is checked once.
-_verified: set[tuple] = set()
-_bounded_versions: dict[tuple, bool] = {}
-# Table reads per (session, stored version, schema), so jobs in one session
-# do not list the same unchanged files again.
-_reads: dict[tuple, DataFrame] = {}
-
-
-def stored_version(spark: SparkSession, path: str) -> tuple:
-    """(path, modification time, length) of a stored file or folder."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getFileStatus(p)
-    return (path, int(st.getModificationTime()), int(st.getLen()))
-
-
 def read_table(spark: SparkSession, location: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read one table with its declared schema; fail on a schema mismatch.
+    """Read one table with its declared schema as it is stored now; fail on a schema mismatch.
 
-    The stored schema comes from the Parquet footer (no data is scanned) and is
-    checked once per stored version of the table."""
+    The stored schema comes from the Parquet footer, no data is scanned."""
     declared = schema or SCHEMAS[name]
     path = table_path(location, name)
-    version = stored_version(spark, path) + (name,)
-    if version not in _verified:
-        check_schema(name, spark.read.parquet(path).schema, declared)
-        _verified.add(version)
-    key = (id(spark), version, declared.json())
-    if key not in _reads:
-        _reads[key] = spark.read.schema(declared).parquet(path)
-    return _reads[key]
+    check_schema(name, spark.read.parquet(path).schema, declared)
+    return spark.read.schema(declared).parquet(path)
 
 
 def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -101,11 +76,8 @@ def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 
 
 def table_is_bounded(spark: SparkSession, location: str, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether a stored table has at most max_rows rows (checked once per stored version)."""
-    version = stored_version(spark, table_path(location, name)) + (max_rows,)
-    if version not in _bounded_versions:
-        _bounded_versions[version] = is_bounded(read_table(spark, location, name), max_rows)
-    return _bounded_versions[version]
+    """Whether a stored table has at most max_rows rows."""
+    return is_bounded(read_table(spark, location, name), max_rows)
 
 
 class Tables:
