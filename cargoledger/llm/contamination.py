@@ -9,6 +9,7 @@ threshold is then checked for the overlap of its question and of its answer.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -34,12 +35,16 @@ MATCH = "item_id bigint, score double, question_overlap double, answer_overlap d
 
 @dataclass
 class ItemIndex:
-    """Postings of one shard of items; `terms` is sorted."""
+    """Postings of one shard of items; `terms` is sorted.
+
+    Each term has its items, its scores there, the highest score of every
+    block and of all. They are lists, in which `bisect` is faster than NumPy.
+    """
 
     items: list[int]
     words: list[np.ndarray]
     terms: np.ndarray
-    postings: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    postings: dict[int, tuple[list[int], list[float], list[float], float]]
     longest: int
     telling: tuple[np.ndarray, np.ndarray, np.ndarray]
     """Per term (bounds into the other two) the items it tells apart and its score there; see `_hopeful`."""
@@ -63,12 +68,13 @@ def build_index(rows: list[tuple[int, str]], k: float = 1.2, b: float = 0.75) ->
             postings.setdefault(t, []).append((i, w / total))
     packed = {}
     for t, found in postings.items():
-        ids, scores = np.array([i for i, _ in found]), np.array([s for _, s in found])
-        packed[t] = ids, scores, np.maximum.reduceat(scores, np.arange(0, len(scores), BLOCK))
+        ids, scores = [i for i, _ in found], [float(s) for _, s in found]
+        highest = [max(scores[a : a + BLOCK]) for a in range(0, len(scores), BLOCK)]
+        packed[t] = ids, scores, highest, max(highest)
     terms = np.array(sorted(packed), np.uint64)
     telling = [[] for _ in terms]
     for i, own in enumerate(items):
-        scores = sorted((float(packed[t][1][np.searchsorted(packed[t][0], i)]), t) for t in set(own.tolist()))
+        scores = sorted((packed[t][1][bisect_left(packed[t][0], i)], t) for t in set(own.tolist()))
         left_out = 0.0
         for score, t in scores:
             left_out += score
@@ -84,33 +90,33 @@ def build_index(rows: list[tuple[int, str]], k: float = 1.2, b: float = 0.75) ->
 
 def search(index: ItemIndex, query: Iterable[int], threshold: float) -> Iterator[tuple[int, float]]:
     """All items that share at least `threshold` of their score with the query's distinct terms, by block-max WAND."""
-    lists = [[0, *index.postings[t], float(index.postings[t][2].max())] for t in set(query)]
+    lists = [[0, *index.postings[t]] for t in set(query)]
     while lists:
         lists.sort(key=lambda p: p[1][p[0]])
         bound, pivot = 0.0, None
         for n, p in enumerate(lists):
             bound += p[4]
             if bound >= threshold - 1e-9:
-                pivot = int(p[1][p[0]])
+                pivot = p[1][p[0]]
                 break
         if pivot is None:
             return
         while n + 1 < len(lists) and lists[n + 1][1][lists[n + 1][0]] == pivot:
             n += 1
         ahead = lists[: n + 1]
-        at = [int(np.searchsorted(p[1], pivot)) for p in ahead]
+        at = [bisect_left(p[1], pivot, p[0]) for p in ahead]
         if sum(p[3][i // BLOCK] for p, i in zip(ahead, at) if i < len(p[1])) < threshold - 1e-9:
             # No item up to the end of the nearest block can reach the threshold.
-            ends = [int(p[1][min(len(p[1]), (i // BLOCK + 1) * BLOCK) - 1]) + 1 for p, i in zip(ahead, at) if i < len(p[1])]
-            following = [int(lists[n + 1][1][lists[n + 1][0]])] if n + 1 < len(lists) else []
+            ends = [p[1][min(len(p[1]), (i // BLOCK + 1) * BLOCK) - 1] + 1 for p, i in zip(ahead, at) if i < len(p[1])]
+            following = [lists[n + 1][1][lists[n + 1][0]]] if n + 1 < len(lists) else []
             target = max(pivot + 1, min(ends + following))
         else:
-            score = sum(float(p[2][i]) for p, i in zip(ahead, at) if i < len(p[1]) and p[1][i] == pivot)
+            score = sum(p[2][i] for p, i in zip(ahead, at) if i < len(p[1]) and p[1][i] == pivot)
             if score >= threshold - 1e-9:
                 yield pivot, score
             target = pivot + 1
         for p in ahead:
-            p[0] = max(p[0], int(np.searchsorted(p[1], target)))
+            p[0] = bisect_left(p[1], target, p[0])
         lists = [p for p in lists if p[0] < len(p[1])]
 
 
@@ -130,18 +136,23 @@ def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
     return float(np.isin(_pairs(part), _pairs(passage)).mean())
 
 
-def _hopeful(index: ItemIndex, words: Words, first_passage: np.ndarray, threshold: float) -> np.ndarray:
-    """Passages that can reach the threshold for some item.
+def _indexed(index: ItemIndex, words: Words) -> np.ndarray:
+    """Each word's place among the index's terms, -1 for a word that no item has."""
+    at = np.minimum(np.searchsorted(index.terms, words.hash), len(index.terms) - 1)
+    return np.where(index.terms[at] == words.hash, at, -1)
+
+
+def _hopeful(index: ItemIndex, words: Words, term: np.ndarray, first_passage: np.ndarray, threshold: float) -> np.ndarray:
+    """Passages that can reach the threshold for some item; `term` is what `_indexed` gives.
 
     A passage without an item's common words lacks at most LEFT_OUT of its
     score, so its other words must give the rest. Words count each time they
     occur, which keeps this an upper bound.
     """
-    at = np.minimum(np.searchsorted(index.terms, words.hash), len(index.terms) - 1)
-    place = np.flatnonzero(index.terms[at] == words.hash)
+    place = np.flatnonzero(term >= 0)
     bounds, items, scores = index.telling
-    n = bounds[at[place] + 1] - bounds[at[place]]
-    posting = np.repeat(bounds[at[place]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    n = bounds[term[place] + 1] - bounds[term[place]]
+    posting = np.repeat(bounds[term[place]] - np.cumsum(n) + n, n) + np.arange(n.sum())
     place = np.repeat(place, n)
     doc = np.searchsorted(words.first, place, "right") - 1
     chunk = (place - words.first[doc]) // index.longest
@@ -162,13 +173,14 @@ def _matches(block: TextBlock, index: ItemIndex, threshold: float, overlap: floa
     words = Words(block, _GAPS)
     # Passages of twice the longest item start every such length, so each possible copy lies whole in one of them.
     first_passage = np.concatenate([[0], np.cumsum(-(-words.counts // index.longest))])
+    term = _indexed(index, words)
     best: dict[tuple[int, int], tuple] = {}
-    for i in _hopeful(index, words, first_passage, threshold).tolist():
+    for i in _hopeful(index, words, term, first_passage, threshold).tolist():
         row = int(np.searchsorted(first_passage, i, "right")) - 1
         a = int(words.first[row] + (i - first_passage[row]) * index.longest)
         z = min(a + 2 * index.longest, int(words.first[row + 1]))
         passage = words.hash[a:z]
-        for item, score in search(index, np.intersect1d(passage, index.terms).tolist(), threshold):
+        for item, score in search(index, passage[term[a:z] >= 0].tolist(), threshold):
             own = index.words[item]
             q, r = (_overlap(part, passage) for part in _parts(own))
             if q >= overlap and r >= overlap and score > best.get((row, item), (0, 0, 0.0))[2]:
