@@ -239,23 +239,25 @@ def late_posting_model(train: DataFrame):
     return Pipeline(stages=[idx, enc, vec, lr]).fit(train)
 
 
-def late_posting_risk(t: Tables, open_fraction: float = 0.2) -> DataFrame:
-    """Probability that each open document (the latest `open_fraction` of
-    invoice dates, or any without a post date) is posted more than 30 days
-    after invoicing, from a model trained on the earlier, posted documents."""
+def late_posting_risk(t: Tables, measured_fraction: float = 0.2) -> DataFrame:
+    """Probability that each open document, one without a post date, is posted
+    more than 30 days after invoicing.
+
+    The model learns from posted documents but the latest `measured_fraction`
+    by invoice date; `measured_accuracy` is the share of those it gets right."""
     from pyspark.ml.functions import vector_to_array
 
-    f = document_features(t).where(F.col("AH_InvoiceDate").isNotNull())
-    cut = f.select(F.percentile_approx(F.unix_micros(F.col("AH_InvoiceDate").cast("timestamp")), 1 - open_fraction, 10_000)).first()[0]
-    is_open = (F.unix_micros(F.col("AH_InvoiceDate").cast("timestamp")) > F.lit(cut)) | F.col("label").isNull()
-    train = f.where(~is_open)
-    model = late_posting_model(train)
-    scored = model.transform(f.where(is_open))
-    return scored.select(
+    f = document_features(t)
+    posted = f.where("label IS NOT NULL").withColumn("invoiced", F.unix_micros(F.col("AH_InvoiceDate").cast("timestamp")))
+    cut = posted.select(F.percentile_approx("invoiced", 1 - measured_fraction, 10_000)).first()[0]
+    model = late_posting_model(posted.where(F.col("invoiced") <= F.lit(cut)))
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    accuracy = model.transform(posted.where(F.col("invoiced") > F.lit(cut))).agg(F.avg(right)).first()[0]
+    return model.transform(f.where("AH_PostDate IS NULL")).select(
         "AH_PK",
         vector_to_array("probability")[1].alias("late_probability"),
         (F.col("prediction") == 1).alias("predicted_late"),
-        F.col("label").cast("boolean").alias("posted_late"),
+        F.lit(accuracy).cast("double").alias("measured_accuracy"),
     )
 
 

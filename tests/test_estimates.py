@@ -144,9 +144,10 @@ def test_charge_group_classifier_covers_ungrouped_codes(spark, sf001):
 
 
 def test_late_posting_risk_scores_open_documents(spark, sf001):
-    got = estimates.late_posting_risk(Tables(spark, sf001)).collect()
-    assert got and all(0.0 <= r.late_probability <= 1.0 for r in got)
-    assert len({r.AH_PK for r in got}) == len(got)
+    t = Tables(spark, sf001)
+    got = estimates.late_posting_risk(t).collect()
+    assert got and all(0.0 <= r.late_probability <= 1.0 and 0.0 <= r.measured_accuracy <= 1.0 for r in got)
+    assert sorted(r.AH_PK for r in got) == sorted(r.AH_PK for r in t.headers.where("AH_PostDate IS NULL").select("AH_PK").collect())
 
 
 def test_consol_groups_on_a_long_chain(spark):

@@ -139,6 +139,22 @@ def test_like_pattern(spark, pattern, code, hit):
     assert df.select(F.rlike("c", like_pattern_regex("p"))).first()[0] is hit
 
 
+def test_like_pattern_brackets(spark):
+    cases = [
+        ("FRT[_]", "FRT_", True),
+        ("FRT[_]", "FRTX", False),
+        ("FRT[%]", "FRT%", True),
+        ("FRT[%]", "FRTAB", False),
+        ("FRT[A", "FRT[A", True),
+        ("FRT[A", "FRTA", False),
+        ("[A-C]_", "BX", True),
+        ("[A-C]_", "DX", False),
+    ]
+    df = rows(spark, cases, "p string, c string, hit boolean")
+    wrong = df.where(F.rlike("c", like_pattern_regex("p")) != F.col("hit"))
+    assert wrong.collect() == []
+
+
 def test_norm(spark):
     df = rows(spark, [(" ab ",), ("Ab",), (None,)], "s string")
     assert [r[0] for r in df.select(norm("s")).collect()] == [" AB", "AB", None]

@@ -73,6 +73,9 @@ def test_rate_validity_bounds_and_overlaps(spark):
          "RE_ExpiryDate": datetime(2023, 3, 1), "RE_SellRate": D("9")},
         {"RE_PK": 4, "RE_RX_NKExCurrency": "USD", "RE_ExRateType": "BUY", "RE_StartDate": datetime(2023, 3, 1),
          "RE_ExpiryDate": None, "RE_SellRate": D("7")},
+        # Ends before it starts, so it never applies.
+        {"RE_PK": 5, "RE_RX_NKExCurrency": "USD", "RE_ExRateType": "BUY", "RE_StartDate": datetime(2023, 3, 10),
+         "RE_ExpiryDate": datetime(2023, 3, 1), "RE_SellRate": D("8")},
     ]
     r = table(spark, "ref_exchange_rate", rates_rows)
     lines = spark.createDataFrame(
