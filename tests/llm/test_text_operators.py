@@ -143,6 +143,55 @@ def test_context_tree_gives_a_distribution(docs):
     assert language_model.score_texts(docs, model).where("score < 0 AND n_tokens > 0").count() == docs.count()
 
 
+def test_context_tree_matches_brute_force(spark):
+    text = words(6, 300) + "\n"
+    before = {}
+    for i, byte in enumerate(text.encode()):
+        for d in range(7):
+            context = ("\n" * 6 + text)[i + 6 - d : i + 6]
+            for k in range(8):
+                before.setdefault((context, k, byte >> (8 - k)), [0, 0])[byte >> (7 - k) & 1] += 1
+    longer = {}
+    for context, k, bits in before:
+        if context:
+            longer.setdefault((context[1:], k, bits), []).append((context, k, bits))
+
+    def parts(node):
+        """Probability of what followed a node by its own counts, and by its subtree."""
+        own = float(language_model.log_kt(*np.array(before[node], float)))
+        return own, sum(np.logaddexp(*parts(n)) - np.log(2) if len(n[0]) < 6 else parts(n)[0] for n in longer.get(node, []))
+
+    expected = 0.0
+    asked = "abc"  # its first bytes follow the start of a text, which was seen once
+    for i, byte in enumerate((asked + "\n").encode()):
+        for k in range(8):
+            mixed, weight, chance = 0.0, 1.0, 0.5
+            for d in range(7):
+                node = (("\n" * 6 + asked)[i + 6 - d : i + 6], k, byte >> (8 - k))
+                if node not in before:
+                    break
+                zeros, ones = before[node]
+                estimate = (ones + 0.5) / (zeros + ones + 1)
+                own, split = parts(node)
+                stop = 1.0 if d == 6 else 1 / (1 + np.exp(split - own))
+                chance = mixed + weight * estimate
+                mixed, weight = mixed + weight * stop * estimate, weight * (1 - stop)
+            expected += np.log10(chance if byte >> (7 - k) & 1 else 1 - chance)
+    model = language_model.fit_text_model(spark.createDataFrame([(0, text)], "doc_id bigint, text string"))
+    got = language_model.score_texts(spark.createDataFrame([(1, asked)], "doc_id bigint, text string"), model)
+    assert got.first().score == pytest.approx(expected, rel=1e-4)
+
+
+def test_rare_contexts_stay_in_a_large_model(spark):
+    r = random.Random(7)
+    passages = ["".join(r.choices("stuvwxyz", k=400)) for _ in range(2)]
+    trained = [(i, words(200 + i, 20_000)) for i in range(12)] + [(20 + i, passages[0]) for i in range(4)]
+    model = language_model.fit_text_model(spark.createDataFrame(trained, "doc_id bigint, text string").repartition(3))
+    asked = spark.createDataFrame(list(enumerate(passages)), "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(asked, model).collect()}
+    assert score[0] > 0.6 * score[1]
+
+
 def test_page_text_drops_site_and_side_parts(spark):
     page = "<html><body><nav>Menu</nav><div class='box'>Our site</div><article><h1>T {0}</h1><p>One &amp; <b>two</b>\n {0}<p>Three {0}</article><div class=comments>No</div><script>var a='<p>';</script></body>"
     plain = "<div class='box'><p>Our site</p></div><p>Body {0}</p>"
