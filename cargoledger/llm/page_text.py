@@ -8,6 +8,7 @@ that differ from page to page are known by their element names and class words.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
@@ -130,15 +131,21 @@ def host_of(url: str) -> Column:
 def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float = 0.5) -> DataFrame:
     """Per host the hashes of subtrees on at least `least_share` of its pages and `least_pages` of them.
 
-    A page holds few subtrees, so a host has at most 1 / least_share times as many.
+    Pages of a host with the same main text count as one, so copies of an article
+    do not make it a template. A page holds few subtrees, so a host has at most
+    1 / least_share times as many.
     """
 
     def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = [(host, h) for host, page in zip(b.column(0), b.column(1)) for h in (*read_page(page.as_py() or "")[1], -1)]
-            yield pa.RecordBatch.from_arrays([pa.array([str(h) for h, _ in rows], pa.string()), pa.array([h for _, h in rows], pa.int64())], ["host", "subtree"])
-
-    counts = pages.select(host_of("url").alias("host"), "html").mapInArrow(hashes, "host string, subtree bigint").groupBy("host", "subtree").count()
+            read = [read_page(page.as_py() or "") for page in b.column(1)]
+            texts = [int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True) for text, _ in read]
+            subtrees = pa.array([[-1, *sorted(found)] for _, found in read], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(texts, pa.int64()), subtrees], ["host", "text", "subtrees"])
+
+    read = pages.select(host_of("url").alias("host"), "html").mapInArrow(hashes, "host string, text bigint, subtrees array<bigint>")
+    different = read.groupBy("host", "text").agg(F.min("subtrees").alias("subtrees"))
+    counts = different.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
     sizes = counts.where("subtree = -1").select("host", F.col("count").alias("pages"))
     often = counts.where((F.col("subtree") >= 0) & (F.col("count") >= least_pages)).join(sizes, "host")
     return often.where(F.col("count") >= least_share * F.col("pages")).groupBy("host").agg(F.collect_list("subtree").alias("template"))
@@ -149,7 +156,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by line breaks, white space inside a block is one blank.
     Null, empty and textless pages give an empty text; a page without a host is
-    compared with the others without one; repeated rows count as pages each.
+    compared with the others without one.
     """
     spark = pages.sparkSession
     path = work_dir(spark, "site-templates")

@@ -201,6 +201,13 @@ def test_page_text_drops_site_and_side_parts(spark):
     assert got[2] == "T 2\nOne & two 2\nThree 2" and got[12] == "Body 2" and got[98] == got[99] == ""
 
 
+def test_copies_of_an_article_are_no_site_template(spark):
+    page = "<nav>Menu</nav><div>Our site</div><h1>{0}</h1><p>Body of {0}</p>"
+    names = ["Copied"] * 12 + [f"Page {i}" for i in range(6)]
+    pages = spark.createDataFrame([(i, f"https://a.example/{i}", page.format(n)) for i, n in enumerate(names)], "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == {i: f"{n}\nBody of {n}" for i, n in enumerate(names)}
+
+
 def test_quotes_link_messages_into_threads(spark):
     # Made-up mails.
     rows = [
