@@ -36,18 +36,31 @@ INLINE = frozenset(
 LEFT_OUT = frozenset("aside button dialog fieldset footer form head header menu nav object".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-SIDE_PART = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|"
-    r"newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe)(?![a-z])",
-    re.I,
+_SIDE_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|"
+    r"newsletter|notices?|popup|promo|promotion|related|replies|share|sharing|sidebar|social|sponsor|sponsored|subscribe)"
 )
+# A whole class name made of such words only: "cookie-banner", but not "has-sidebar".
+SIDE_PART = re.compile(rf"(?<!\S){_SIDE_WORD}(?:[-_]+(?:{_SIDE_WORD}|\d+))*(?!\S)", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Never main text on their own, however long.
+ALWAYS_SIDE = frozenset("aside button dialog footer head menu nav".split())
+
+
+class Side:
+    """An element that its name or classes mark as no main text, and the one around it."""
+
+    __slots__ = ("name", "outer", "chars", "main", "article", "hidden")
+
+    def __init__(self, name: str, outer: Side | None):
+        self.name, self.outer, self.chars, self.main, self.article, self.hidden = name, outer, 0, False, False, True
 
 
 class Element:
-    __slots__ = ("name", "start", "hidden", "article", "digest")
+    __slots__ = ("name", "start", "side", "article", "link", "digest")
 
-    def __init__(self, name: str, start: int, hidden: bool, article: bool):
-        self.name, self.start, self.hidden, self.article = name, start, hidden, article
+    def __init__(self, name: str, start: int, side: Side | None, article: bool, link: bool):
+        self.name, self.start, self.side, self.article, self.link = name, start, side, article, link
         self.digest = zlib.crc32(name.encode())
 
 
@@ -55,28 +68,40 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[str, s
     """Main text of a page and the hashes of its subtrees with text.
 
     Subtrees whose hash is in `template` give no text. If the page has article or
-    main elements with text, only they count.
+    main elements with text, only they count. Side parts give no text, unless they
+    hold the main element or, on a page with no article outside them, more than
+    half of the text that is no link. Headings in an article's header stay.
     """
-    parts: list[tuple[str, bool]] = []  # text or a block's end (""), and whether it lies in an article
+    parts: list[tuple[str, bool, Side | None]] = []  # text or a block's end (""), whether it lies in an article, and in which side part
+    sides: list[Side] = []
+    total, free_article = 0, False
     hashes: set[int] = set()
-    stack = [Element("", 0, False, False)]
+    stack = [Element("", 0, None, False, False)]
 
     def close() -> None:
         e = stack.pop()
-        if e.name not in INLINE and (len(parts) > e.start or e.hidden):
+        if e.name not in INLINE and len(parts) > e.start:
             hashes.add(e.digest)
             if e.digest in template:
                 del parts[e.start :]
         stack[-1].digest = zlib.crc32(e.digest.to_bytes(8, "big"), stack[-1].digest) | len(parts) - e.start << 32
         if e.name not in INLINE:
-            parts.append(("", e.article))
+            parts.append(("", e.article, None))
 
     def add(text: str) -> None:
+        nonlocal total, free_article
         top = stack[-1]
         if text and not text.isspace():
             top.digest = zlib.crc32(" ".join(text.split()).encode(), top.digest)
-        if text and not top.hidden:
-            parts.append((html.unescape(text), top.article))
+            free_article |= top.article and top.side is None
+            size = 0 if top.link else len(text)
+            total += size
+            side = top.side
+            while side:
+                side.chars += size
+                side = side.outer
+        if text:
+            parts.append((html.unescape(text), top.article, top.side))
 
     at = 0
     for m in TOKEN.finditer(page):
@@ -86,7 +111,7 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[str, s
         if not name:
             continue
         if name not in INLINE and not m["close"]:
-            parts.append(("", stack[-1].article))
+            parts.append(("", stack[-1].article, None))
         if m["close"]:
             if any(e.name == name for e in stack):
                 while stack[-1].name != name:
@@ -104,15 +129,28 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[str, s
                     if stack[depth].name not in INLINE and stack[depth].name not in CLOSED_BY_NEXT:
                         break
             named = " ".join("".join(x) for x in NAMED.findall(m["attributes"])) if m["attributes"] else ""
-            whole = name in ("html", "body", "article", "main")
-            hidden = stack[-1].hidden or name in LEFT_OUT or (bool(named) and bool(SIDE_PART.search(named)) and name not in ("html", "body", "main"))
-            stack.append(Element(name, len(parts), hidden, stack[-1].article or (whole and name in ("article", "main") and not hidden)))
+            above = stack[-1]
+            side, article = above.side, above.article or name in ("article", "main")
+            if name in HEADINGS and side and side.name == "header" and side.article:
+                side = side.outer
+            if name in LEFT_OUT or (named and name not in ("html", "body", "main") and SIDE_PART.search(named)):
+                side = Side(name, side)
+                side.article = above.article
+                sides.append(side)
+            holder = side if name == "main" else None
+            while holder:
+                holder.main, holder = True, holder.outer
+            stack.append(Element(name, len(parts), side, article, above.link or name == "a"))
     add(page[at:])
     while len(stack) > 1:
         close()
-    main = any(a and t and not t.isspace() for t, a in parts)
+    for side in sides:  # outer ones come first
+        most = not free_article and side.name not in ALWAYS_SIDE and 2 * side.chars > total
+        side.hidden = bool(side.outer and side.outer.hidden) or not (side.main or most)
+    shown = [(text, article) for text, article, side in parts if not (side and side.hidden)]
+    main = any(a and t and not t.isspace() for t, a in shown)
     blocks, block = [], []
-    for text, article in [*parts, ("", True)]:
+    for text, article in [*shown, ("", True)]:
         if text:
             if article or not main:
                 block.append(text)

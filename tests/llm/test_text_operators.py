@@ -208,6 +208,19 @@ def test_copies_of_an_article_are_no_site_template(spark):
     assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == {i: f"{n}\nBody of {n}" for i, n in enumerate(names)}
 
 
+def test_side_parts_never_hide_the_article():
+    body = "<p>" + "Long text. " * 20 + "</p>"
+    text = " ".join(["Long text."] * 20)
+    for page in (
+        f"<body><form><nav>Menu</nav>{body}</form>", f"<div class='has-sidebar'>{body}<div class='sidebar'>No</div></div>",
+        f"<article class='comments-open'>{body}</article><aside>No</aside>", f"<form><main>{body}</main></form><footer>{'No ' * 200}</footer>",
+        f"<form><article>{body}</article></form><div class='cookie-banner'>No</div>",
+    ):
+        assert page_text.read_page(page)[0] == text
+    assert page_text.read_page(f"<header><h1>Site</h1></header><article><header><h1>Title</h1>3 May</header>{body}</article>")[0] == "Title\n" + text
+    assert page_text.read_page(f"<article><p>Short</p></article><div class='comments'><article>{body}</article></div>")[0] == "Short"
+
+
 def test_quotes_link_messages_into_threads(spark):
     # Made-up mails.
     rows = [
