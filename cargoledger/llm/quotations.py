@@ -1,15 +1,15 @@
 """Conversations from messages that quote each other.
 
 Lines that begin with > are quoted, with >> quoted within a quote, and so on.
-Each quoted line of the first level is hashed in a normal form and looked up
-among the lines that the messages of the same mailbox wrote themselves. The
-message that wrote most of the quoted text is the one replied to; replies form
-trees, and every message loses its quotes.
+The quoted passage of the first level is hashed in a normal form and looked up
+among what the messages of the same mailbox wrote themselves. The latest earlier
+message that wrote it is the one replied to; if only parts were quoted, their
+single lines decide. Replies form trees, and every message loses its quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.storage import checkpoint_dir
@@ -43,18 +43,41 @@ def _hashed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", normal).where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("hash", F.xxhash64("line"))
 
 
+def passage(lines: Column, level: int) -> Column:
+    """Hash of all text at one quote level in normal form, wherever its lines break; null if it says nothing."""
+    own = F.filter(lines, lambda x: (x["level"] == level) & ~x["line"].rlike(_ATTRIBUTION))
+    text = F.array_join(F.transform(own, lambda x: x["line"]), " ")
+    normal = F.trim(F.lower(F.regexp_replace(text, r"\s+", " ")))
+    return F.when(normal.rlike(r"[\p{L}\p{N}]"), F.xxhash64(normal))
+
+
+def latest_sources(written: DataFrame, quoted: DataFrame) -> DataFrame:
+    """Rows of `quoted` with `source`, the latest earlier message of their mailbox that wrote the same hash."""
+    rows = written.withColumn("wrote", F.lit(1)).unionByName(quoted.withColumn("wrote", F.lit(0)), allowMissingColumns=True)
+    rows = rows.where("mailbox IS NOT NULL AND position IS NOT NULL AND hash IS NOT NULL")
+    # Quotes stand before what was written at the same position, so they never meet it.
+    earlier = Window.partitionBy("mailbox", "hash").orderBy("position", "wrote", "message_id").rowsBetween(Window.unboundedPreceding, 0)
+    source = F.last(F.when(F.col("wrote") == 1, F.struct("position", "message_id")), ignorenulls=True).over(earlier)
+    return rows.withColumn("source", source).where("wrote = 0 AND source IS NOT NULL")
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """message_id and parent_id of messages whose quotes were found in an earlier message.
 
-    A line belongs to the first message of its mailbox that wrote it, so a common
-    line gives one link per message. More quoted characters win, then the later message.
+    The latest earlier message that wrote the whole quoted passage is the parent.
+    If none did, single lines decide: each belongs to the latest earlier message
+    that wrote it; more quoted characters win, then the later message.
     """
-    lines = messages.select("mailbox", "message_id", "position", F.explode("lines").alias("x")).select("mailbox", "message_id", "position", "x.*")
-    written = _hashed(lines.where("level = 0")).groupBy("mailbox", "hash").agg(F.min(F.struct("position", "message_id")).alias("source"))
-    quoted = _hashed(lines.where("level = 1")).select("mailbox", "hash", "message_id", "position", F.length("line").alias("size"))
-    found = quoted.join(written, ["mailbox", "hash"]).where("source.position < position")
-    votes = found.groupBy("message_id", "source").agg(F.sum("size").alias("size"))
-    return votes.groupBy("message_id").agg(F.max(F.struct("size", "source")).alias("best")).select("message_id", F.col("best.source.message_id").alias("parent_id"))
+    keys = ("mailbox", "message_id", "position")
+    whole = latest_sources(messages.select(*keys, passage(F.col("lines"), 0).alias("hash")), messages.select(*keys, passage(F.col("lines"), 1).alias("hash")))
+    found = whole.groupBy("message_id").agg(F.max("source").alias("source")).select("message_id", F.col("source.message_id").alias("parent_id")).checkpoint()
+    lines = messages.select(*keys, F.explode("lines").alias("x")).select(*keys, "x.*")
+    open_quotes = lines.where("level = 1").join(found, "message_id", "left_anti")
+    written = _hashed(lines.where("level = 0")).select(*keys, "hash")
+    votes = latest_sources(written, _hashed(open_quotes).select(*keys, "hash", F.length("line").alias("size")))
+    votes = votes.groupBy("message_id", "source").agg(F.sum("size").alias("size"))
+    best = votes.groupBy("message_id").agg(F.max(F.struct("size", "source")).alias("best"))
+    return found.union(best.select("message_id", F.col("best.source.message_id").alias("parent_id")))
 
 
 def reply_threads(messages: DataFrame) -> DataFrame:

@@ -221,6 +221,17 @@ def test_side_parts_never_hide_the_article():
     assert page_text.read_page(f"<article><p>Short</p></article><div class='comments'><article>{body}</article></div>")[0] == "Short"
 
 
+def test_replies_link_to_the_latest_message_with_the_quoted_text(spark):
+    # Made-up mails.
+    rows = [
+        (1, 10, 0, "a", "Thanks"), (1, 11, 1, "b", "> Thanks\nSee you"), (1, 12, 2, "a", "> See you\nThanks"), (1, 13, 3, "b", "> Thanks\nBye"),
+        (1, 14, 4, "a", "Thanks\nand a longer line"), (1, 15, 5, "b", "> and a longer line\nYes"), (1, 16, 6, "a", "> Thanks\nThanks"),
+    ]
+    messages = spark.createDataFrame(rows, "mailbox bigint, message_id bigint, position int, role string, text string")
+    got = {r.message_id: (r.parent_id, r.depth) for r in quotations.reply_threads(messages).collect()}
+    assert got == {10: (None, 0), 11: (10, 1), 12: (11, 2), 13: (12, 3), 14: (None, 0), 15: (14, 1), 16: (12, 3)}
+
+
 def test_quotes_link_messages_into_threads(spark):
     # Made-up mails.
     rows = [
