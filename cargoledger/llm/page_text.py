@@ -57,11 +57,12 @@ class Side:
 
 
 class Element:
-    __slots__ = ("name", "start", "side", "article", "link", "digest")
+    __slots__ = ("name", "start", "side", "article", "link", "digest", "size")
 
     def __init__(self, name: str, start: int, side: Side | None, article: bool, link: bool):
         self.name, self.start, self.side, self.article, self.link = name, start, side, article, link
         self.digest = zlib.crc32(name.encode())
+        self.size = 0  # parts inside, those of deleted subtrees included
 
 
 def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[str, set[int]]:
@@ -80,13 +81,15 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[str, s
 
     def close() -> None:
         e = stack.pop()
-        if e.name not in INLINE and len(parts) > e.start:
+        if e.name not in INLINE and e.size:
             hashes.add(e.digest)
             if e.digest in template:
                 del parts[e.start :]
-        stack[-1].digest = zlib.crc32(e.digest.to_bytes(8, "big"), stack[-1].digest) | len(parts) - e.start << 32
+        stack[-1].digest = zlib.crc32(e.digest.to_bytes(8, "big"), stack[-1].digest) | e.size << 32
+        stack[-1].size += e.size
         if e.name not in INLINE:
             parts.append(("", e.article, None))
+            stack[-1].size += 1
 
     def add(text: str) -> None:
         nonlocal total, free_article
@@ -101,6 +104,7 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[str, s
                 side.chars += size
                 side = side.outer
         if text:
+            top.size += 1
             parts.append((html.unescape(text), top.article, top.side))
 
     at = 0
@@ -112,6 +116,7 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[str, s
             continue
         if name not in INLINE and not m["close"]:
             parts.append(("", stack[-1].article, None))
+            stack[-1].size += 1
         if m["close"]:
             if any(e.name == name for e in stack):
                 while stack[-1].name != name:

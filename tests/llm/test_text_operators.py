@@ -232,6 +232,12 @@ def test_replies_link_to_the_latest_message_with_the_quoted_text(spark):
     assert got == {10: (None, 0), 11: (10, 1), 12: (11, 2), 13: (12, 3), 14: (None, 0), 15: (14, 1), 16: (12, 3)}
 
 
+def test_a_template_with_a_template_inside_goes_whole(spark):
+    page = "<div>Our site<p>Tel. 123</p></div><p>Body {0}</p>"
+    pages = spark.createDataFrame([(i, "https://a.example/", page.format(i)) for i in range(6)], "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == {i: f"Body {i}" for i in range(6)}
+
+
 def test_quotes_link_messages_into_threads(spark):
     # Made-up mails.
     rows = [
