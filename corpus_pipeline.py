@@ -22,16 +22,23 @@ TOXIC_FROM = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose chance of being toxic is below TOXIC_FROM."""
+    """Documents whose chance of being toxic is below TOXIC_FROM, with a row_key that tells all rows apart."""
     model = fit_toxicity(labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
     scored = segment_evidence(docs.withColumn("_whole", F.col("text")), model).where(F.col("score") < TOXIC_FROM)
-    return scored.withColumnRenamed("_whole", "text").select(*docs.columns)
+    return scored.withColumnRenamed("_whole", "text").select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies, and all others."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One row of every group of near copies, that with the smallest id, and all others.
+
+    Rows are told apart by row_key, which goes: ids may be missing or repeated.
+    """
+    groups = near_duplicate_groups(docs.select(F.col("row_key").alias("doc_id"), "text"))
+    rows = docs.select("row_key", "doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))["row_key"]
+    kept = rows.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("size")).where("size > 1")
+    copies = rows.join(kept, "component_id").where("row_key <> kept").select("row_key")
+    return docs.join(copies, "row_key", "left_anti").select(*(c for c in docs.columns if c != "row_key"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cargoledger.llm import (
     contamination, fingerprints, language, language_model, near_duplicates, packing, page_text, quotations,
     repeated_passages, toxicity,
@@ -238,6 +239,15 @@ def test_a_template_with_a_template_inside_goes_whole(spark):
     assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == {i: f"Body {i}" for i in range(6)}
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    copied, other = words(31, 80), words(32, 80)
+    rows = [(1, copied), (1, copied), (2, other), (None, copied), (2, copied + " end"), (None, words(33, 80)), (3, None)]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id bigint, text string, row_key bigint")
+    got = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert got.columns == ["doc_id", "text"]
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [rows[0], rows[2], rows[5], rows[6]]))
+
+
 def test_quotes_link_messages_into_threads(spark):
     # Made-up mails.
     rows = [
