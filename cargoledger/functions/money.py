@@ -25,7 +25,7 @@ def convert_to_home(amount: str | Column, currency: str | Column, rate: str | Co
     a, r = col(amount), col(rate)
     keep = (F.coalesce(norm(currency) == home, F.lit(False))) | r.isNull() | (r == 0)
     converted = F.round(a / r, 4)
-    return F.when(keep, a).otherwise(converted).try_cast(MONEY_TYPE)
+    return F.when(keep, a).otherwise(converted).cast(MONEY_TYPE)
 
 
 def base_rate(currency: str | Column, rate: str | Column, home: str) -> Column:

@@ -46,7 +46,7 @@ def convert_quantity(
     if broadcast:
         f = F.broadcast(f)
     joined = df.join(f, norm(df[unit]) == f[f"_unit_{out}"], "left")
-    return joined.withColumn(out, F.round(F.col(value) * F.col(f"_factor_{out}"), 3).try_cast(QTY_TYPE)).drop(
+    return joined.withColumn(out, F.round(F.col(value) * F.col(f"_factor_{out}"), 3).cast(QTY_TYPE)).drop(
         f"_unit_{out}", f"_factor_{out}"
     )
 

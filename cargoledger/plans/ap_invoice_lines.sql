@@ -46,9 +46,9 @@ SELECT
     coalesce(cm.AP_Code, 'ERROR') AS ChargeMappedCode,
     CAST(abs(CASE
         WHEN upper(rtrim(l.AL_RX_NKTransactionCurrency)) = 'MYR' OR jf.JF_BaseRate IS NULL OR jf.JF_BaseRate = 0
-            THEN l.AL_OSAmount
-        ELSE CAST(sign(l.AL_OSAmount) * sign(jf.JF_BaseRate)
-                  * ((2 * abs(CAST(CAST(l.AL_OSAmount AS DECIMAL(38, 4)) * 10000 AS HUGEINT)) * 1000000000
+            THEN l.AL_LineAmount
+        ELSE CAST(sign(l.AL_LineAmount) * sign(jf.JF_BaseRate)
+                  * ((2 * abs(CAST(CAST(l.AL_LineAmount AS DECIMAL(38, 4)) * 10000 AS HUGEINT)) * 1000000000
                       + abs(CAST(CAST(jf.JF_BaseRate AS DECIMAL(38, 9)) * 1000000000 AS HUGEINT)))
                      // (2 * abs(CAST(CAST(jf.JF_BaseRate AS DECIMAL(38, 9)) * 1000000000 AS HUGEINT)))) AS DECIMAL(38, 0)) * 0.0001
     END) AS DECIMAL(19, 4)) AS LocalAmount,

@@ -344,12 +344,12 @@ def line_amounts(t: Tables) -> DataFrame:
 
 
 def run_convert_line_amounts(spark: SparkSession, location: str) -> DataFrame:
-    """Each current line's OS amount in MYR at its job rate."""
+    """Each current line's line amount in MYR at its job rate."""
     t = Tables(spark, location)
     x = lookups.job_rate_lookup(lines_with_documents(t), t.job_rates, "AH_JH", "AL_RX_NKTransactionCurrency")
     return x.select(
         "AL_PK",
-        convert_to_home("AL_OSAmount", "AL_RX_NKTransactionCurrency", "JF_BaseRate", HOME_LEDGER_CURRENCY).alias("LocalAmount"),
+        convert_to_home("AL_LineAmount", "AL_RX_NKTransactionCurrency", "JF_BaseRate", HOME_LEDGER_CURRENCY).alias("LocalAmount"),
     )
 
 
@@ -369,7 +369,7 @@ def run_unsigned_amounts(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     x = lookups.job_rate_lookup(lines_with_documents(t), t.job_rates, "AH_JH", "AL_RX_NKTransactionCurrency")
     x = x.where(norm("AH_Ledger") == "AP")
-    local = convert_to_home("AL_OSAmount", "AL_RX_NKTransactionCurrency", "JF_BaseRate", HOME_LEDGER_CURRENCY)
+    local = convert_to_home("AL_LineAmount", "AL_RX_NKTransactionCurrency", "JF_BaseRate", HOME_LEDGER_CURRENCY)
     return x.select(
         "AL_PK", F.abs("AL_OSAmount").alias("LineTotal"), F.abs(local).alias("LocalAmount"), F.col("AL_GSTVAT").alias("LocalTaxAmount")
     )

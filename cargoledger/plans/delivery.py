@@ -68,18 +68,19 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
 
 def run_reports(t: Tables, output: str, params: dict[str, dict] | None = None) -> DataFrame:
     """Write each report to `output/<report>`; a report already complete there
-    (marked by its _SUCCESS file) is left untouched. Returns (report, row_count)
-    read from the folders."""
+    (marked by its _SUCCESS file) is left untouched. A folder of that name that
+    is no complete report is somebody else's and stops the run. Returns
+    (report, row_count) read from the folders."""
     spark = t.spark
     params = params or {}
     for name, build in REPORTS.items():
         final = f"{output.rstrip('/')}/{name}"
         if storage.exists(spark, f"{final}/_SUCCESS"):
             continue
+        if storage.exists(spark, final):
+            raise FileExistsError(f"{final} exists and holds no complete report")
         staging = f"{output.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex}"
         build(t, **params.get(name, {})).write.mode("overwrite").parquet(staging)
-        if storage.exists(spark, final):
-            storage.delete_own(spark, final)
         if not storage.rename(spark, staging, final):
             raise IncompleteWrite(f"could not move {staging} to {final}")
     counts = [

@@ -185,10 +185,10 @@ def receivables_due_buckets(t: Tables, as_of: date | str = DEFAULT_AS_OF, home:
         .when(overdue <= 90, "61-90").otherwise("90+")
     )
     docs = h.select("AH_PK", "AH_JH", "AH_GC", bucket.alias("bucket"))
-    lines = t.lines_of("AL_PK", "AL_AH", "AL_RX_NKTransactionCurrency", "AL_OSAmount")
+    lines = t.lines_of("AL_PK", "AL_AH", "AL_RX_NKTransactionCurrency", "AL_LineAmount")
     x = lookups.with_lines(docs, lines)
     x = lookups.job_rate_lookup(x, t.job_rates, "AH_JH", "AL_RX_NKTransactionCurrency")
-    x = x.withColumn("_local", convert_to_home("AL_OSAmount", "AL_RX_NKTransactionCurrency", "JF_BaseRate", home))
+    x = x.withColumn("_local", convert_to_home("AL_LineAmount", "AL_RX_NKTransactionCurrency", "JF_BaseRate", home))
     per_doc = x.groupBy("AH_PK", "AH_GC", "bucket").agg(F.sum("_local").alias("_amount"))
     return per_doc.groupBy("AH_GC", "bucket").agg(
         F.count("AH_PK").alias("document_count"), _sum0("_amount").alias("amount")

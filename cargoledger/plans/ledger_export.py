@@ -85,7 +85,7 @@ def ledger_lines(
     )
     jobs = t.jobs.select("JH_PK", "JH_JobNum", "JH_GS_NKRepSales")
     lines = t.lines_of(
-        "AL_PK", "AL_AH", "AL_AT", "AL_AC", "AL_RX_NKTransactionCurrency", "AL_Desc", "AL_GSTVAT", "AL_OSAmount"
+        "AL_PK", "AL_AH", "AL_AT", "AL_AC", "AL_RX_NKTransactionCurrency", "AL_Desc", "AL_GSTVAT", "AL_OSAmount", "AL_LineAmount"
     )
     bounded = t.reference_is_small()
 
@@ -140,7 +140,7 @@ def ap_invoice_lines(
 ) -> DataFrame:
     """Payables line export (17 columns), sorted by job number."""
     x = ledger_lines(t, "AP", company, from_date, to_date, organisation, home)
-    local = convert_to_home("AL_OSAmount", "AL_RX_NKTransactionCurrency", "JF_BaseRate", home)
+    local = convert_to_home("AL_LineAmount", "AL_RX_NKTransactionCurrency", "JF_BaseRate", home)
     cols = _common(home) | {
         "LineTotal": F.abs("AL_OSAmount"),
         "CleanCustomsRegNo": after_first_pipe("OK_CustomsRegNo"),
@@ -167,7 +167,7 @@ def ar_invoice_lines(
         "LineTotal": F.col("AL_OSAmount"),
         "ChargeMappedCodeError": F.when(F.col("_account").isNull(), F.lit("ERROR")),
         "ChargeMappedCode": F.col("_account"),
-        "LocalAmount": convert_to_home("AL_OSAmount", "AL_RX_NKTransactionCurrency", "JF_BaseRate", home),
+        "LocalAmount": convert_to_home("AL_LineAmount", "AL_RX_NKTransactionCurrency", "JF_BaseRate", home),
         "CleanCustomsRegNo": before_first_pipe("OK_CustomsRegNo"),
         "MappedTaxCode": map_tax_code("AT_Code", TAX_CODE_MAPS["AR"]),
     }

@@ -63,12 +63,8 @@ def test_write_report_replaces_on_rerun(spark, sf001, tmp_path):
 def test_run_reports_resumes_without_rewriting(spark, odd, tmp_path):
     t = Tables(spark, odd)
     out = str(tmp_path / "reports")
-    # An interrupted earlier run: one report half written, without its success marker.
-    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    try:
-        t.shipments.limit(3).write.parquet(f"{out}/shipment_header")
-    finally:
-        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    # An interrupted earlier run: one report half written in the staging folder.
+    t.shipments.limit(3).write.parquet(f"{out}/_staging/shipment_header-earlier")
     counts = {r.report: r.row_count for r in delivery.run_reports(t, out).collect()}
     assert counts["shipment_header"] == delivery.REPORTS["shipment_header"](t).count()
     assert counts["ap_invoice_lines"] == delivery.REPORTS["ap_invoice_lines"](t).count()
@@ -78,6 +74,15 @@ def test_run_reports_resumes_without_rewriting(spark, odd, tmp_path):
     assert again == counts and os.path.getmtime(marker) == stamp
 
 
+def test_run_reports_leaves_other_folders_alone(spark, odd, tmp_path):
+    theirs = tmp_path / "reports" / "ap_invoice_lines"
+    theirs.mkdir(parents=True)
+    (theirs / "notes.txt").write_text("made up for the test")
+    with pytest.raises(FileExistsError):
+        delivery.run_reports(Tables(spark, odd), str(tmp_path / "reports"))
+    assert (theirs / "notes.txt").exists()
+
+
 def test_refresh_rebuilds_only_changed_shipments(spark, odd, tmp_path):
     t1 = Tables(spark, odd)
     store = ChargeSheetStore(spark, str(tmp_path / "store"), buckets=8)

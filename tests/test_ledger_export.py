@@ -24,10 +24,11 @@ def _tables(spark):
     ]
     lines = [
         {"AL_PK": 100, "AL_AH": 1, "AL_AT": 7, "AL_AC": 8, "AL_RX_NKTransactionCurrency": "USD", "AL_GSTVAT": D("-3"),
-         "AL_OSAmount": D("-100"), "AL_SystemLastEditTimeUtc": T},
+         "AL_OSAmount": D("-100"), "AL_LineAmount": D("-90"), "AL_SystemLastEditTimeUtc": T},
         {"AL_PK": 101, "AL_AH": 1, "AL_AT": None, "AL_AC": None, "AL_RX_NKTransactionCurrency": "EUR",
-         "AL_OSAmount": D("50"), "AL_SystemLastEditTimeUtc": T},
-        {"AL_PK": 102, "AL_AH": 4, "AL_RX_NKTransactionCurrency": "USD", "AL_OSAmount": D("-100"), "AL_SystemLastEditTimeUtc": T},
+         "AL_OSAmount": D("50"), "AL_LineAmount": D("70"), "AL_SystemLastEditTimeUtc": T},
+        {"AL_PK": 102, "AL_AH": 4, "AL_RX_NKTransactionCurrency": "USD", "AL_OSAmount": D("-100"), "AL_LineAmount": D("-60"),
+         "AL_SystemLastEditTimeUtc": T},
     ]
     rates = [
         {"JF_PK": 2, "JF_JH": 10, "JF_RX_NKRateCurrency": "USD", "JF_BaseRate": D("8")},
@@ -53,10 +54,10 @@ def test_payables_edge_cases(spark):
     rows = {(r.InvoiceNum, r.CostCurr): r for r in ledger_export.ap_invoice_lines(t, company=2, from_date=None, to_date=None).collect()}
     assert set(rows) == {("AP1", "USD"), ("AP1", "EUR"), ("AP2", None)}
     usd = rows[("AP1", "USD")]
-    assert (usd.LineTotal, usd.LocalAmount, usd.LocalTaxAmount, usd.BaseRate) == (D("100.0000"), D("25.0000"), D("-3.0000"), D("4.000000000"))
+    assert (usd.LineTotal, usd.LocalAmount, usd.LocalTaxAmount, usd.BaseRate) == (D("100.0000"), D("22.5000"), D("-3.0000"), D("4.000000000"))
     assert (usd.MappedTaxCode, usd.ChargeMappedCode, usd.CleanCustomsRegNo, usd.InvoiceTerms) == ("PS-8", "A1", "400-B", " DAYS")
     eur = rows[("AP1", "EUR")]
-    assert (eur.LocalAmount, eur.BaseRate, eur.ChargeMappedCode, eur.TodaysRate) == (D("50.0000"), D("0E-9"), "ERROR", None)
+    assert (eur.LocalAmount, eur.BaseRate, eur.ChargeMappedCode, eur.TodaysRate) == (D("70.0000"), D("0E-9"), "ERROR", None)
     lineless = rows[("AP2", None)]
     assert (lineless.LineTotal, lineless.BaseRate, lineless.ChargeMappedCode, lineless.InvoiceTerms) == (None, D("1.000000000"), "ERROR", "CASH")
     assert lineless.CleanCustomsRegNo is None
@@ -68,4 +69,4 @@ def test_scope_parameters(spark):
     assert ledger_export.ap_invoice_lines(t, company=2, from_date=None, to_date=None, organisation=99).count() == 0
     assert ledger_export.ap_invoice_lines(t, company=2, from_date=None, to_date=None, organisation=5).count() == 2
     ar = ledger_export.ar_invoice_lines(t, company=2, from_date=None, to_date=None).collect()
-    assert [(r.LineTotal, r.LocalAmount, r.ChargeMappedCodeError) for r in ar] == [(D("-100.0000"), D("-25.0000"), "ERROR")]
+    assert [(r.LineTotal, r.LocalAmount, r.ChargeMappedCodeError) for r in ar] == [(D("-100.0000"), D("-15.0000"), "ERROR")]
