@@ -16,6 +16,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,9 @@ def printable_bytes() -> dict[str, int]:
 class BytePairs:
     """A byte-level vocabulary: ids of bytes, ranked merges of ids, special tokens, and each id's bytes."""
 
+    # More than any token id: a pair of ids as one number is first * SPAN + second.
+    SPAN = 1 << 31
+
     def __init__(self, description: str):
         parts = json.loads(description)
         vocabulary, byte_of = parts["model"]["vocab"], printable_bytes()
@@ -47,26 +51,40 @@ class BytePairs:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in parts["model"]["merges"]]
         self.merged = [vocabulary[a + b] for a, b in pairs]
         self.rank = {(vocabulary[a], vocabulary[b]): r for r, (a, b) in enumerate(pairs)}
+        codes = np.array([a * self.SPAN + b for a, b in self.rank], np.int64)
+        self.ranked = np.argsort(codes)
+        self.codes = codes[self.ranked]
         made = {token: r for r, token in enumerate(self.merged)}
         if any(made.get(part, -1) >= r for pair, r in self.rank.items() for part in pair):
             raise ValueError("a merge uses a token that only a later merge makes")
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
+    def _places(self, token: np.ndarray, ends: np.ndarray) -> dict[int, list[int]]:
+        """The index: where each mergeable pair of neighbours within a unit stands, by rank."""
+        pairs = token[:-1] * self.SPAN + token[1:]
+        at = np.minimum(np.searchsorted(self.codes, pairs), len(self.codes) - 1)
+        found = self.codes[at] == pairs
+        found[ends[:-1] - 1] = False
+        where = np.flatnonzero(found)
+        ranks = self.ranked[at[where]]
+        order = np.argsort(ranks, kind="stable")
+        active, first = np.unique(ranks[order], return_index=True)
+        places, bounds = where[order].tolist(), [*first.tolist(), len(where)]
+        return {r: places[a:b] for r, a, b in zip(active.tolist(), bounds, bounds[1:])}
+
     def merge(self, units: list[bytes]) -> list[list[int]]:
         """Token ids of each unit (not empty)."""
+        if not units:
+            return []
         rank, merged = self.rank, self.merged
-        token = [self.byte_ids[b] for unit in units for b in unit]
-        n = len(token)
-        ends = np.cumsum([len(u) for u in units]).tolist()
+        start = np.array(self.byte_ids, np.int64)[np.frombuffer(b"".join(units), np.uint8)]
+        bounds = np.cumsum([len(u) for u in units])
+        places, token, ends, n = self._places(start, bounds), start.tolist(), bounds.tolist(), len(start)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         for end in ends:
             after[end - 1] = -1
             if end < n:
                 before[end] = -1
-        places: dict[int, list[int]] = {}
-        for i, pair in enumerate(zip(token, token[1:])):
-            if (r := rank.get(pair)) is not None and after[i] >= 0:
-                places.setdefault(r, []).append(i)
         active = list(places)
         heapify(active)
         while active:
@@ -197,8 +215,9 @@ def decode(encoded: DataFrame, description: str) -> DataFrame:
         bytes_of = _load(shared.value).bytes_of
 
         def work(ids: pa.Array) -> pa.Array:
-            texts = [b"".join(map(bytes_of.__getitem__, i or ())) for i in ids.to_pylist()]
-            return pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())
+            parts = [bytes_of[i] for i in pc.list_flatten(ids).to_numpy().tolist()]
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()).tolist()
+            return pa.array([b"".join(parts[a:b]).decode("utf-8", "replace") for a, b in zip([0, *ends], ends)], pa.string())
 
         return work
 
