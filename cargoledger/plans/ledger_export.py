@@ -76,7 +76,7 @@ def ledger_lines(
 ) -> DataFrame:
     """Scoped document lines of one ledger with every lookup attached (unprojected)."""
     doc_type = "INV" if ledger == "AR" else None
-    h = ledger_scope(t.headers, company, ledger, doc_type)
+    h = ledger_scope(t.documents_of(company, ledger), company, ledger, doc_type)
     h = invoice_date_range(h, "AH_InvoiceDate", from_date, to_date)
     h = optional_key_filter(h, "AH_OH", organisation, t.orgs.select("OH_PK"), "OH_PK")
     h = h.select(

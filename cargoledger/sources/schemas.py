@@ -195,6 +195,15 @@ SCHEMAS: dict[str, StructType] = {
         ("country", _struct(("RN_PK", KEY), ("RN_Code", TEXT), ("RN_Desc", TEXT))),
         ("unit", _struct(("Unit", TEXT), ("BaseUnit", TEXT), ("Factor", FACTOR))),
     ),
+    "acc_document_intake": _struct(
+        ("AI_PK", KEY),
+        ("AI_AH", KEY),
+        ("AI_ReceivedDate", TS),
+        ("AI_Channel", TEXT),
+        ("AI_HasOrderRef", FLAG),
+        ("AI_QueryCount", INT),
+    ),
+    "charge_quote_line": _struct(("CQ_PK", KEY), ("CQ_AC", KEY), ("CQ_Text", TEXT)),
 }
 
 # Code columns: compared upper-cased and right-trimmed, and normalised that way
@@ -235,4 +244,5 @@ CODE_COLUMNS: dict[str, list[str]] = {
     ],
 }
 
-SOURCE_TABLES = list(SCHEMAS)
+# Tables that the reports read.
+SOURCE_TABLES = list(CODE_COLUMNS)

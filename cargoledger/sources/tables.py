@@ -14,6 +14,7 @@ the bound the joins are left to the planner (sort-merge).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,20 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
+@dataclass(frozen=True)
+class Database:
+    """A database of the session's catalog, accepted wherever a folder of tables is."""
+
+    name: str
+
+    def table(self, name: str) -> str:
+        return f"`{self.name}`.`{name}`"
+
+
+# Columns that a published document table is partitioned by, beside its own.
+COMPANY_PART, LEDGER_PART = "part_company", "part_ledger"
+
+
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
@@ -60,11 +75,15 @@ def check_schema(name: str, stored: StructType, declared: StructType) -> None:
             )
 
 
-def read_table(spark: SparkSession, location: str, name: str, schema: StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, location: str | Database, name: str, schema: StructType | None = None) -> DataFrame:
     """Read one table with its declared schema as it is stored now; fail on a schema mismatch.
 
-    The stored schema comes from the Parquet footer, no data is scanned."""
+    The stored schema comes from the Parquet footer or the catalog, no data is scanned."""
     declared = schema or SCHEMAS[name]
+    if isinstance(location, Database):
+        stored = spark.table(location.table(name))
+        check_schema(name, stored.schema, declared)
+        return stored.select(*declared.names)
     path = table_path(location, name)
     check_schema(name, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
@@ -86,7 +105,7 @@ class Tables:
     def __init__(
         self,
         spark: SparkSession,
-        location: str,
+        location: str | Database,
         overrides: dict[str, DataFrame] | None = None,
         broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     ):
@@ -116,6 +135,14 @@ class Tables:
     def headers(self) -> DataFrame:
         return self.raw("acc_transaction_header")
 
+    def documents_of(self, company, ledger: str) -> DataFrame:
+        """Ledger documents; of a published table only the partition of this company and ledger."""
+        if not isinstance(self.location, Database) or "acc_transaction_header" in self._overridden:
+            return self.headers
+        stored = self.spark.table(self.location.table("acc_transaction_header"))
+        mine = (F.col(COMPANY_PART) == F.lit(company)) & (F.col(LEDGER_PART) == ledger.upper())
+        return stored.where(mine).select(*self.headers.columns)
+
     @property
     def line_versions(self) -> DataFrame:
         return self.raw("acc_transaction_lines")
