@@ -245,7 +245,8 @@ class Tables:
         """Mark a reference-derived frame for broadcast when its source is bounded."""
         return F.broadcast(df) if self.reference_is_small() else df
 
-    def _kind(self, kind: str, field: str) -> DataFrame:
+    def code_rows(self, kind: str, field: str) -> DataFrame:
+        """Reference rows of one kind as stored, repeated keys included."""
         return self.ref_code.where(norm("kind") == kind).select(f"{field}.*")
 
     def _one_per_key(self, kind: str, field: str, key: str, order: list[str]) -> DataFrame:
@@ -253,7 +254,7 @@ class Tables:
         the row first in `order`, NULLs last), so lookups never add rows."""
         from cargoledger.operators.top1 import top1_per_key
 
-        rows = self._kind(kind, field).where(F.col(key).isNotNull())
+        rows = self.code_rows(kind, field).where(F.col(key).isNotNull())
         return top1_per_key(rows, [key], [F.col(c).asc_nulls_last() for c in order])
 
     @cached_property
@@ -266,7 +267,7 @@ class Tables:
 
     @cached_property
     def charge_map(self) -> DataFrame:
-        return self._kind("CHARGEMAP", "charge_map")
+        return self.code_rows("CHARGEMAP", "charge_map")
 
     @cached_property
     def companies(self) -> DataFrame:
@@ -276,12 +277,12 @@ class Tables:
 
     @cached_property
     def ports(self) -> DataFrame:
-        return self._kind("PORT", "port")
+        return self.code_rows("PORT", "port")
 
     @cached_property
     def countries(self) -> DataFrame:
-        return self._kind("COUNTRY", "country")
+        return self.code_rows("COUNTRY", "country")
 
     @cached_property
     def unit_factors(self) -> DataFrame:
-        return self._kind("UNIT", "unit")
+        return self.code_rows("UNIT", "unit")
