@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from cargoledger.functions.text import norm
 from cargoledger.sources.tables import Tables
 
-MOMENT = F.expr("INTERVAL 0.000001 SECOND")
-
 
 def rate_coverage_gaps(t: Tables, home: str = "MYR") -> DataFrame:
     """Per foreign currency, its longest periods without a valid BUY rate (GAP) or with several (OVERLAP), and the ledger lines posted in them.
@@ -18,6 +16,7 @@ def rate_coverage_gaps(t: Tables, home: str = "MYR") -> DataFrame:
     away just after it ends; a period lasts as long as the coverage stays none,
     one or more than one.
     """
+    moment = F.expr("INTERVAL 0.000001 SECOND")
     stored = t.reference_rates.withColumn("currency", norm("RE_RX_NKExCurrency"))
     rates = stored.where((norm("RE_ExRateType") == "BUY") & F.col("RE_SellRate").isNotNull() & (F.col("RE_StartDate") <= F.col("RE_ExpiryDate")))
     documents = t.headers.select("AH_PK", "AH_PostDate")
@@ -25,7 +24,7 @@ def rate_coverage_gaps(t: Tables, home: str = "MYR") -> DataFrame:
     known = stored.select("currency").union(lines.select("currency")).where(F.col("currency") != home).distinct()
     events = (
         rates.select("currency", F.col("RE_StartDate").alias("at"), F.lit(1).alias("n"))
-        .union(rates.select("currency", F.col("RE_ExpiryDate") + MOMENT, F.lit(-1)))
+        .union(rates.select("currency", F.col("RE_ExpiryDate") + moment, F.lit(-1)))
         .join(known, "currency", "left_semi")
         .union(known.select("currency", F.lit(None).cast("timestamp_ntz"), F.lit(0)))
     )
@@ -41,8 +40,8 @@ def rate_coverage_gaps(t: Tables, home: str = "MYR") -> DataFrame:
     return periods.alias("p").join(counts.alias("c"), same, "left").select(
         "p.currency", F.when(gap, "GAP").otherwise("OVERLAP").alias("kind"),
         # A gap is named by the valid moments around it, an overlap by its own first and last.
-        F.when(gap, F.col("p.at") - MOMENT).otherwise(F.col("p.at")).alias("start_time"),
-        F.when(gap, F.col("until")).otherwise(F.col("until") - MOMENT).alias("end_time"),
+        F.when(gap, F.col("p.at") - moment).otherwise(F.col("p.at")).alias("start_time"),
+        F.when(gap, F.col("until")).otherwise(F.col("until") - moment).alias("end_time"),
         F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
     )
 
