@@ -9,10 +9,13 @@ the sections: equal roots mean equal texts. A fingerprint is
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.storage import checkpoint_dir
+LAST_ID = (1 << 63) - 1
 
 LEAF = r"(?s)[^.!?\n]{1,32}[.!?\n]*\s?|[.!?\n]+\s?"
 # Leaf hashes of 32 digits up to one that ends in 0 or 1: about eight leaves a section.
@@ -45,20 +48,37 @@ def edited_leaves(a: Column, b: Column) -> Column:
     return F.filter(place, lambda i: i.isNotNull())
 
 
-def following_ids(docs: DataFrame) -> DataFrame:
-    """doc_id and next_id, the next larger one; the largest is followed by the smallest.
+def _ranges(docs: DataFrame) -> DataFrame:
+    """doc_id, text (never null) and part: documents of neighbouring ids share a part, those without an id are dealt out."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), F.col("doc_id").cast("double").alias("_id"))
+    cuts = sorted(set(docs.approxQuantile("_id", [i / parts for i in range(1, parts)], 0.2 / parts)))
+    ranged = Bucketizer(splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol="_id", outputCol="_part", handleInvalid="keep").transform(docs)
+    unnamed = -1 - F.pmod(F.xxhash64("text"), F.lit(parts))
+    return ranged.select("doc_id", "text", F.when(F.col("doc_id").isNull(), unnamed).otherwise(F.col("_part").cast("bigint")).alias("part"))
+
 
-    Ids are dealt out by range, so only the first of each range has to be
-    compared across ranges.
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """doc_id, text and next_text, that of the next larger id; the largest id is followed by the smallest.
+
+    Texts move once, to their range of ids. Each range also gets a copy of the
+    next one's first document. Of repeated ids the first text in order stands
+    for the next document; without an id there is none.
     """
-    checkpoint_dir(docs.sparkSession)
-    ids = docs.where("doc_id IS NOT NULL").select("doc_id").distinct().repartitionByRange("doc_id")
-    ids = ids.withColumn("part", F.spark_partition_id()).checkpoint()
-    heads = ids.groupBy("part").agg(F.min("doc_id").alias("head"))
+    ranged = _ranges(docs)
+    first = F.min_by("text", F.struct("doc_id", "text")).alias("text")
+    heads = ranged.where("doc_id IS NOT NULL").groupBy("part").agg(first, F.min("doc_id").alias("head"), F.max("doc_id").alias("last"))
+    # One row per range: few enough to be put in order by a single task.
     order = Window.orderBy("part")
-    heads = heads.select("part", F.coalesce(F.lead("head").over(order), F.first("head").over(order)).alias("after"))
-    inside = F.lead("doc_id").over(Window.partitionBy("part").orderBy("doc_id"))
-    return ids.withColumn("inside", inside).join(heads, "part").select("doc_id", F.coalesce("inside", "after").alias("next_id"))
+    guests = heads.select(
+        F.coalesce(F.lag("part").over(order), F.max("part").over(Window.partitionBy())).alias("part"), "text", F.lag("part").over(order).isNull().alias("round"), "head"
+    )
+    guests = guests.select(F.when(~F.col("round"), F.col("head")).alias("doc_id"), "text", "part", F.lit(True).alias("guest"))
+    rows = ranged.withColumn("guest", F.lit(False)).unionByName(guests).withColumn("place", F.coalesce("doc_id", F.lit(LAST_ID)).cast("decimal(20,0)") + F.col("doc_id").isNull().cast("int"))
+    later = Window.partitionBy("part").orderBy(F.col("place").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("next_text", F.min_by("text", F.struct("place", "text")).over(later)).where("NOT guest").select(
+        "doc_id", "text", F.when(F.col("doc_id").isNotNull(), F.col("next_text")).alias("next_text")
+    )
 
 
 def compare_with_next(docs: DataFrame) -> DataFrame:
@@ -67,26 +87,20 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     The last floor(n / 2) characters give way to the first as many of the next
     document. near_edited and near_next are the likeness of a text's fingerprint
     to the edited text's and to the next document's. Null texts are empty; rows
-    without an id have an empty next text; of repeated ids one row stands for
-    the next document. An empty table gives an empty result.
+    without an id have an empty next text. An empty table gives an empty result.
     """
-    text = F.coalesce("text", F.lit(""))
-    own = docs.select("doc_id", text.alias("text")).withColumn("fingerprint", fingerprint(F.col("text")))
-    one = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    following = own.withColumn("copy", one).where("copy = 1").select(
-        F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"), F.col("fingerprint").alias("next_fingerprint")
-    )
-    both = own.join(following_ids(docs), "doc_id", "left").join(following, "next_id", "left")
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.left("text", n - half), F.left(F.coalesce("next_text", F.lit("")), half))
-    both = both.select("doc_id", "fingerprint", "next_fingerprint", n.cast("bigint").alias("n_chars"), edited.alias("edited"))
+    following = F.coalesce("next_text", F.lit(""))
+    both = with_next_text(docs).select(
+        "doc_id", n.cast("bigint").alias("n_chars"), F.concat(F.left("text", n - half), F.left(following, half)).alias("edited"),
+        fingerprint(F.col("text")).alias("fingerprint"), fingerprint(following).alias("next_fingerprint"),
+    )
     both = both.withColumn("edited_fingerprint", fingerprint(F.col("edited")))
-    none = fingerprint(F.lit(""))
     return both.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.coalesce("next_fingerprint", none)).alias("near_next"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
 
 
