@@ -74,21 +74,25 @@ def word_scores(words: Words, model: ToxicityModel) -> np.ndarray:
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal scoring segments as (start, end, sum), in one pass over the positive scores."""
-    sums = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    """All maximal scoring segments as (start, end, sum), in linear time.
+
+    Every segment found so far remembers the last one before it that starts at a
+    lower sum, so a search never passes the same segments twice.
+    """
+    sums = np.concatenate([[0.0], np.cumsum(scores)]).tolist()
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, sum before, sum after, last lower one
     for i in np.flatnonzero(scores > 0).tolist():
-        start, left, right = i, sums[i], sums[i + 1]
+        start, left, right, lower = i, sums[i], sums[i + 1], len(found) - 1
         while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= left:
-                j -= 1
-            if j < 0 or found[j][3] >= right:
+            while lower >= 0 and found[lower][2] >= left:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= right:
                 break
-            start, left = found[j][0], found[j][2]
-            del found[j:]
-        found.append((start, i + 1, left, right))
-    return [(start, end, float(right - left)) for start, end, left, right in found]
+            start, _, left, _, before = found[lower]
+            del found[lower:]
+            lower = before
+        found.append((start, i + 1, left, right, lower))
+    return [(start, end, right - left) for start, end, left, right, _ in found]
 
 
 def _surprises(block: TextBlock, model: ToxicityModel) -> Iterator[list[tuple[int, int, float]]]:
@@ -108,23 +112,29 @@ def _chances(evidence: np.ndarray, model: ToxicityModel) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(model.curve[0] + model.curve[1] * np.log1p(evidence), -30, 30)))
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 60_000, least_texts: int = 2) -> ToxicityModel:
-    """Learn from about `sample` labelled texts (doc_id, text, toxic 0 or 1), each distinct text once.
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """text, toxic and calibrate of about `sample` labelled documents, each distinct text once.
+
+    Ids and checksums choose them, so no other text leaves its place. The
+    choice has at most a little over `sample` rows and is sent to all tasks.
+    """
+    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    ids = docs.where("text IS NOT NULL").select("doc_id", F.md5("text").alias("same")).join(known, "doc_id")
+    share = min(1.0, sample / max(1, ids.count()))
+    chosen = ids.where(spread() < share).groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).checkpoint()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.md5("text") == F.col("same"))
+    return texts.select("text", "toxic", (F.pmod(F.xxhash64("same"), F.lit(5)) == 0).alias("calibrate"))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 60_000, least_texts: int = 2) -> ToxicityModel:
+    """Learn from about `sample` texts of `docs` (doc_id, text) that `labels` (doc_id, toxic 0 or 1) covers.
 
     A fifth of them only calibrates. Words and beginnings in fewer than
     `least_texts` texts are left to their shorter beginnings, so the sample
-    bounds the model's size. Rows with a null text or label are not used; with
-    no toxic or no clean text left, the model scores every text alike.
+    bounds the model's size. Rows with a null id, text or label are not used;
+    with no toxic or no clean text left, the model scores every text alike.
     """
-    labelled = labelled.where("text IS NOT NULL AND toxic IS NOT NULL")
-    share = min(1.0, sample / max(1, labelled.count()))
-    chosen = (
-        labelled.where(spread() < share)
-        .groupBy("text")
-        .agg(F.max("toxic").cast("int").alias("toxic"))
-        .withColumn("calibrate", F.pmod(F.xxhash64("text"), F.lit(5)) == 0)
-        .checkpoint()
-    )
+    chosen = labelled_sample(docs, labels, sample)
     sizes = {r["toxic"]: r["count"] for r in chosen.where("NOT calibrate").groupBy("toxic").count().collect()}
     model = ToxicityModel(units=np.zeros(1, np.uint64), texts=np.zeros(1), toxic=np.zeros(1))
     if len(sizes) < 2:
@@ -206,14 +216,16 @@ def _fit_curve(held: DataFrame, model: ToxicityModel, penalty: float = 0.01) ->
     model.curve = (float(w[0]), float(w[1]))
 
 
-def segment_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Replace text by score (chance of being toxic), evidence (summed surprise) and passages.
+def segment_evidence(docs: DataFrame, model: ToxicityModel, keep_text: bool = False) -> DataFrame:
+    """Add score (chance of being toxic), evidence (summed surprise) and passages; text goes unless `keep_text`.
 
     Passages lists the significant segments as byte ranges with their surprise.
-    A null or empty text has none, evidence 0 and the lowest score. All other
-    columns stay; repeated rows give repeated results.
+    A null or empty text has none, evidence 0 and the lowest score. Other columns
+    stay, but for those with the names of the added ones; repeated rows give
+    repeated results.
     """
-    kept = [c for c in docs.columns if c != "text"]
+    gone = {"score", "evidence", "passages", *([] if keep_text else ["text"])}
+    kept = [c for c in docs.columns if c not in gone]
     added = "score double, evidence double, passages array<struct<start:bigint,end:bigint,surprise:double>>"
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("surprise", pa.float64())]))
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -228,20 +240,14 @@ def segment_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 [*kept, "score", "evidence", "passages"],
             )
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"), added])
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept), added])
     return docs.mapInArrow(search, schema)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of the documents that may be learned from, with their toxicity label."""
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.where(~held_out(4)).select("doc_id", "text").join(known, "doc_id")
-
-
 def run_toxic_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from the labels of three quarters of them."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    model = fit_toxicity(labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    model = fit_toxicity(docs.where(~held_out(4)), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     scored = segment_evidence(docs.withColumn("held_out", held_out(4)), model)
     return scored.select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence", "passages"

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -91,6 +92,27 @@ def test_fingerprints_tell_equal_from_edited(spark, docs, rows):
     assert got[0].near_next > 0.8 > 0.2 > got[3].near_next
 
 
+def test_next_texts_across_ranges_and_repeated_ids(spark):
+    rows = [(i * 10, words(40 + i, 12)) for i in range(40)] + [(50, "another"), (None, "no id"), (2**63 - 1, None)]
+    named = sorted((i, t or "") for i, t in rows if i is not None)
+    got = fingerprints.compare_with_next(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)).collect()
+    found = sorted((r.doc_id if r.doc_id is not None else -1, r.edited_sha256) for r in got)
+    expected = [(-1, hashlib.sha256(b"no ").hexdigest())]
+    for i, text in named:
+        later = min((n for n in named if n[0] > i), default=named[0])[1]
+        half = len(text) // 2
+        expected.append((i, hashlib.sha256((text[: len(text) - half] + later[:half]).encode()).hexdigest()))
+    assert found == sorted(expected)
+
+
+def test_edits_are_located(spark):
+    text = "".join(f"This is sentence number {i}. " for i in range(60))
+    row = spark.createDataFrame([(text, text.replace("number 7.", "no. 7."))], "a string, b string").select(
+        fingerprints.edited_leaves(*(fingerprints.fingerprint(F.col(c)) for c in "ab")).alias("at")
+    )
+    assert row.first().at == [7]
+
+
 def test_benchmark_items_are_found_whole(spark):
     items = [(i, words(100 + i, 30)) for i in range(8)]
     texts = [words(9, 200) + " " + items[3][1].upper() + " " + words(10, 50), words(11, 300), None, ""]
@@ -125,7 +147,7 @@ def test_language_and_toxicity_learn_from_labels(spark):
     got = language.predict_languages(docs.where("doc_id >= 160").select("doc_id", "lang", "text"), model)
     assert got.where("lang <> lang_pred").count() == 0
     assert {r.lang_pred for r in language.predict_languages(odd, model).collect()} == {"und"}
-    toxic = toxicity.fit_toxicity(docs.where("doc_id < 160"))
+    toxic = toxicity.fit_toxicity(docs.where("doc_id < 160").select("doc_id", "text"), docs.select("doc_id", "toxic"))
     scored = toxicity.segment_evidence(docs.where("doc_id >= 160").select("doc_id", "toxic", "text"), toxic)
     low = scored.where("toxic = 0").agg(F.max("score")).first()[0]
     assert low < scored.where("toxic = 1").agg(F.min("score")).first()[0]
@@ -136,6 +158,31 @@ def test_maximal_segments():
     assert toxicity.maximal_segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0])) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
 
+def test_segments_match_a_search_over_all_sums():
+    r = random.Random(6)
+    for _ in range(200):
+        scores = [r.uniform(-3, 3) for _ in range(r.randint(1, 14))]
+
+        def split(a, b):
+            """The best segment within a range (the shortest of equals), then those on either side of it."""
+            sums = [(-sum(scores[i:j]), j - i, i, j) for i in range(a, b) for j in range(i + 1, b + 1)]
+            if not sums or min(sums)[0] >= 0:
+                return []
+            _, _, i, j = min(sums)
+            return [*split(a, i), (i, j), *split(j, b)]
+
+        assert [(i, j) for i, j, _ in toxicity.maximal_segments(np.array(scores))] == split(0, len(scores))
+
+
+def test_many_segments_take_linear_time():
+    def seconds(n):
+        began = time.process_time()
+        toxicity.maximal_segments(np.tile([1.0, -1.5], n // 2))
+        return time.process_time() - began
+
+    assert seconds(400_000) < 40 * max(seconds(40_000), 0.005)
+
+
 def test_context_tree_gives_a_distribution(docs):
     model = language_model.fit_text_model(docs)
     context = int.from_bytes(b"ab cde", "big") << 8
