@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoledger.llm.contamination import benchmark_matches
+from cargoledger.llm.holdout import held_out
 from cargoledger.llm.near_duplicates import near_duplicate_groups
 from cargoledger.llm.packing import pack, piece_digests, read_ranks
 from cargoledger.llm.repeated_passages import remove_repeats
-from cargoledger.llm.toxicity import fit_toxicity, labelled_texts, segment_evidence
+from cargoledger.llm.toxicity import fit_toxicity, segment_evidence
 from cargoledger.sources.storage import work_dir
 
 TOXIC_FROM = 0.3
@@ -23,9 +24,9 @@ TOXIC_FROM = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose chance of being toxic is below TOXIC_FROM, with a row_key that tells all rows apart."""
-    model = fit_toxicity(labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    scored = segment_evidence(docs.withColumn("_whole", F.col("text")), model).where(F.col("score") < TOXIC_FROM)
-    return scored.withColumnRenamed("_whole", "text").select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
+    model = fit_toxicity(docs.where(~held_out(4)), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    scored = segment_evidence(docs, model, keep_text=True).where(F.col("score") < TOXIC_FROM)
+    return scored.select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +53,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = benchmark_matches(docs.select("doc_id", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item. Those with one are known by id and
+    checksum, so missing or shared ids neither save them nor take others along."""
+    key = F.xxhash64("doc_id", "text")
+    found = benchmark_matches(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    keyed = docs.withColumn("_key", key).join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti")
+    return keyed.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
