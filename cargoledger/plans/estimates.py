@@ -182,15 +182,22 @@ def predict_charge_groups(lines: DataFrame, codes: DataFrame, probs: DataFrame,
     return scored.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
+def charge_descriptions(t: Tables) -> DataFrame:
+    """AL_AC and AL_Desc: what quotes say of each charge code."""
+    quotes = t.raw("charge_quote_line").where("CQ_AC IS NOT NULL AND CQ_Text IS NOT NULL")
+    return quotes.select(F.col("CQ_AC").alias("AL_AC"), F.col("CQ_Text").alias("AL_Desc"))
+
+
 def charge_group_classifier(t: Tables) -> DataFrame:
-    """Predicted charge group of every charge code without one, from the
-    descriptions of its current lines."""
-    lines = t.lines_of("AL_AC", "AL_Desc").where(F.col("AL_AC").isNotNull() & F.col("AL_Desc").isNotNull()).select("AL_AC", "AL_Desc")
+    """Predicted charge group of every charge code without one, from the wording
+    of its quotes; a code without quotes is judged by its current lines."""
+    quotes, lines = charge_descriptions(t), t.lines_of("AL_AC", "AL_Desc").where("AL_AC IS NOT NULL AND AL_Desc IS NOT NULL")
+    used = lines.groupBy("AL_AC").agg(F.count(F.lit(1)).alias("line_count"))
+    lines = quotes.unionByName(lines.join(quotes.select("AL_AC").distinct(), "AL_AC", "left_anti"))
     codes = t.charge_codes.select("AC_PK", "AC_Code", "AC_ChargeGroup")
     probs, groups = train_charge_groups(lines, codes)
     unlabelled = codes.where(F.col("AC_ChargeGroup").isNull())
     pred = predict_charge_groups(lines, unlabelled, probs, groups)
-    used = lines.groupBy("AL_AC").agg(F.count(F.lit(1)).alias("line_count"))
     out = unlabelled.join(pred, "AC_PK", "left").join(used, F.col("AC_PK") == F.col("AL_AC"), "left")
     return out.select(
         "AC_PK", "AC_Code", F.col("group").alias("predicted_group"), "score",
@@ -198,14 +205,22 @@ def charge_group_classifier(t: Tables) -> DataFrame:
     )
 
 
+# A document is late if it is posted more than so many days after invoicing.
+LATE_AFTER_DAYS = 30
+
+
 def document_features(t: Tables) -> DataFrame:
-    """Per ledger document: categorical codes, line count, log total amount,
-    invoice month and weekday, and the late label (posted > 30 days after invoicing)."""
+    """Per ledger document: categorical codes, how it was received and queried,
+    line count, log total amount, invoice month and weekday, and the late label (posted > 30 days after invoicing)."""
     h = t.headers
     lines = t.lines_of("AL_AH", "AL_OSAmount").groupBy("AL_AH").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum(F.abs("AL_OSAmount")).cast("double").alias("total")
     )
-    x = h.join(lines, h["AH_PK"] == lines["AL_AH"], "left")
+    receipts = t.raw("acc_document_intake").where("AI_AH IS NOT NULL").groupBy("AI_AH").agg(
+        F.min(F.struct("AI_ReceivedDate", "AI_PK", "AI_Channel", "AI_HasOrderRef", "AI_QueryCount")).alias("receipt")
+    )
+    x = h.join(lines, h["AH_PK"] == lines["AL_AH"], "left").join(receipts, h["AH_PK"] == receipts["AI_AH"], "left")
+    waited = F.datediff("receipt.AI_ReceivedDate", "AH_InvoiceDate")
     delay = F.expr("timestampdiff(SECOND, AH_InvoiceDate, AH_PostDate) div 86400")
     return x.select(
         "AH_PK", "AH_InvoiceDate", "AH_PostDate",
@@ -213,12 +228,16 @@ def document_features(t: Tables) -> DataFrame:
         F.coalesce(norm("AH_TransactionType"), F.lit("?")).alias("doc_type"),
         F.coalesce(norm("AH_InvoiceTerm"), F.lit("?")).alias("term"),
         F.coalesce(F.col("AH_GC").cast("string"), F.lit("?")).alias("company"),
+        F.coalesce(norm("receipt.AI_Channel"), F.lit("?")).alias("channel"),
+        F.coalesce(F.col("receipt.AI_HasOrderRef").cast("string"), F.lit("?")).alias("order_ref"),
+        F.coalesce(F.col("receipt.AI_QueryCount"), F.lit(0)).cast("double").alias("queries"),
+        F.coalesce(F.greatest(F.lit(0), F.least(waited, F.lit(LATE_AFTER_DAYS))), F.lit(0)).cast("double").alias("days_to_receipt"),
         F.coalesce(F.col("line_count"), F.lit(0)).cast("double").alias("line_count"),
         F.log1p(F.coalesce(F.col("total"), F.lit(0.0))).alias("log_total"),
         F.coalesce(F.col("AH_InvoiceTermDays"), F.lit(0)).cast("double").alias("term_days"),
         F.coalesce(F.month("AH_InvoiceDate"), F.lit(0)).cast("double").alias("month"),
         F.coalesce(F.dayofweek("AH_InvoiceDate"), F.lit(0)).cast("double").alias("weekday"),
-        F.when(F.col("AH_PostDate").isNull(), None).otherwise((delay > 30).cast("double")).alias("label"),
+        F.when(F.col("AH_PostDate").isNull(), None).otherwise((delay > LATE_AFTER_DAYS).cast("double")).alias("label"),
     )
 
 
@@ -228,11 +247,11 @@ def late_posting_model(train: DataFrame):
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
-    cats = ["ledger", "doc_type", "term", "company"]
+    cats = ["ledger", "doc_type", "term", "company", "channel", "order_ref"]
     idx = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
     vec = VectorAssembler(
-        inputCols=[f"{c}_v" for c in cats] + ["line_count", "log_total", "term_days", "month", "weekday"],
+        inputCols=[f"{c}_v" for c in cats] + ["line_count", "log_total", "term_days", "month", "weekday", "queries", "days_to_receipt"],
         outputCol="features",
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)

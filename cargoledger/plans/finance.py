@@ -215,9 +215,10 @@ def _sides(charges: DataFrame) -> DataFrame:
 def unposted_charges(t: Tables) -> DataFrame:
     """Charge sides with a non-zero amount and no posted ledger line."""
     s = _sides(t.charges).where(F.col("os_amount").isNotNull() & (F.col("os_amount") != 0))
-    known = t.line_versions.select(F.col("AL_PK").alias("_line")).distinct()
-    missing = s.join(known, s["line"] == known["_line"], "left_anti")
-    return missing.select("JR_PK", "side", "os_amount")
+    known = t.line_versions.select(F.col("AL_PK").alias("line")).distinct()
+    # Sides that name no line are unposted without a look, and would all meet in one partition.
+    named = s.where("line IS NOT NULL").join(known, "line", "left_anti")
+    return named.select("JR_PK", "side", "os_amount").union(s.where("line IS NULL").select("JR_PK", "side", "os_amount"))
 
 
 def charge_posting_reconciliation(t: Tables) -> DataFrame:

@@ -4,12 +4,15 @@ and held-out accuracy."""
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import defaultdict
 from decimal import Decimal
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cargoledger.functions.text import norm
 from cargoledger.plans import estimates
 from cargoledger.sources.tables import Tables
 
@@ -162,3 +165,24 @@ def test_consol_groups_on_a_long_chain(spark):
     got = {r.JN_JS: (r.group_id, r.group_size) for r in estimates.consol_shipment_groups(t).collect()}
     want = {k: (1, 40) for k in range(1, 41)} | {70: (70, 2), 71: (70, 2), 80: (80, 1)}
     assert got == want
+
+
+def test_quotes_tell_charge_groups_of_held_out_codes(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.1"))
+    codes = t.charge_codes.select("AC_PK", "AC_Code", "AC_ChargeGroup").where("AC_ChargeGroup IS NOT NULL").cache()
+    texts, right, total = estimates.charge_descriptions(t), 0, codes.count()
+    for fold in range(2):
+        probs, groups = estimates.train_charge_groups(texts, codes.where(F.col("AC_PK") % 2 != fold))
+        found = estimates.predict_charge_groups(texts, codes.where(F.col("AC_PK") % 2 == fold), probs, groups)
+        right += found.join(codes, "AC_PK").where(norm("AC_ChargeGroup") == F.col("group")).count()
+    largest = codes.groupBy(norm("AC_ChargeGroup")).count().agg(F.max("count")).first()[0]
+    assert right / total > 1.2 * largest / total, (right, largest, total)
+
+
+def test_late_posting_model_beats_the_majority(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.1"))
+    measured = estimates.late_posting_risk(t).select("measured_accuracy").first()[0]
+    posted = estimates.document_features(t).where("label IS NOT NULL").withColumn("part", F.ntile(5).over(Window.orderBy("AH_InvoiceDate")))
+    late = posted.where("part = 5").agg(F.avg("label")).first()[0]
+    # A fifth fewer errors than by always giving the commoner answer.
+    assert 1 - measured < 0.8 * min(late, 1 - late), (measured, late)
