@@ -18,8 +18,17 @@ from cargoledger.llm.packing import pack, piece_digests, read_ranks
 from cargoledger.llm.repeated_passages import remove_repeats
 from cargoledger.llm.toxicity import fit_toxicity, segment_evidence
 from cargoledger.sources.storage import work_dir
+from cargoledger.sources.tables import is_bounded
 
 TOXIC_FROM = 0.3
+# Keys of dropped rows that are sent to all tasks at most; they take about 50 MB.
+FEW_KEYS = 2_000_000
+
+
+def _without(docs: DataFrame, gone: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is not in `gone`. A few keys go to the texts; only for more do texts move to meet them."""
+    gone = gone.checkpoint()
+    return docs.join(F.broadcast(gone) if is_bounded(gone, FEW_KEYS) else gone, key, "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))["row_key"]
     kept = rows.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("size")).where("size > 1")
     copies = rows.join(kept, "component_id").where("row_key <> kept").select("row_key")
-    return docs.join(copies, "row_key", "left_anti").select(*(c for c in docs.columns if c != "row_key"))
+    return _without(docs, copies, "row_key").select(*(c for c in docs.columns if c != "row_key"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +66,7 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     checksum, so missing or shared ids neither save them nor take others along."""
     key = F.xxhash64("doc_id", "text")
     found = benchmark_matches(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    keyed = docs.withColumn("_key", key).join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti")
-    return keyed.select(*docs.columns)
+    return _without(docs.withColumn("_key", key), found.select(F.col("doc_id").alias("_key")).distinct(), "_key").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
