@@ -15,7 +15,7 @@ ranks, and suffixes that became unique leave. Three things keep this small:
 
 All but the first of equal entries are found within each block of texts before
 Spark deals out the rest by rank, so a very common passage sends a few entries
-per block. Entries travel as packed columns, 29 bytes each before compression.
+per block. Entries travel as packed columns, ten bytes of hashes and little more each.
 """
 
 from __future__ import annotations
@@ -41,9 +41,11 @@ OPEN, WITNESS, RIVAL, SEEN = range(4)
 NO_ID = -(1 << 63)
 
 # An entry: rank and pair are hashes, doc_id and copy name the document, first and span the string starts it
-# stands for. Equal ranks of different strings do no harm, so half the rank's bits are enough.
-FIELDS = {"rank": "<u4", "pair": "<u8", "doc_id": "<i8", "copy": "<u2", "first": "<u4", "span": "<u2", "state": "u1"}
-_BYTES = sum(np.dtype(t).itemsize for t in FIELDS.values())
+# stands for.
+FIELDS = {"rank": "<u8", "pair": "<u8", "doc_id": "<i8", "copy": "<u2", "first": "<u4", "span": "<u2", "state": "u1"}
+# Bytes of each hash that an exchange keeps. With the part they make about 90 bits, enough for 10**12 entries.
+HASHES = {"rank": 4, "pair": 6}
+PLACES, ORDERED = ("doc_id", "copy", "first", "span", "state"), ("doc_id", "first")
 
 PACKED = "part bigint, entries binary"
 MARK = "doc_id bigint, copy bigint, first bigint, last bigint, state bigint"
@@ -115,15 +117,32 @@ def _pack(entries: Entries, parts: int) -> pa.RecordBatch:
     order = np.lexsort((entries["first"], entries["doc_id"], part))
     edges = np.searchsorted(part[order], np.arange(parts + 1))
     rows = [(i, order[a:b]) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-    packed = [b"".join([entries[f][own].astype(t).tobytes() for f, t in FIELDS.items()]) for _, own in rows]
+    packed = [_squeeze({f: entries[f][own] for f in FIELDS}) for _, own in rows]
     return pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows], pa.int64()), pa.array(packed, pa.binary())], ["part", "entries"])
 
 
+def _squeeze(entries: Entries) -> bytes:
+    """Hashes as they are, then everything else compressed: ids and places as differences, which are small."""
+    plain = b"".join([entries[f].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes() for f, size in HASHES.items()])
+    steps = [np.diff(entries[f].astype(FIELDS[f]), prepend=np.zeros(1, FIELDS[f])) if f in ORDERED else entries[f].astype(FIELDS[f]) for f in PLACES]
+    planes = b"".join([np.ascontiguousarray(v.view(np.uint8).reshape(len(v), -1).T).tobytes() for v in steps])
+    return len(entries["rank"]).to_bytes(8, "little") + plain + pa.compress(planes, "zstd", asbytes=True)
+
+
 def _unpack(packed: bytes) -> Entries:
-    n, at, out = len(packed) // _BYTES, 0, {}
-    for name, kind in FIELDS.items():
-        out[name] = np.frombuffer(packed, kind, n, at)
-        at += n * np.dtype(kind).itemsize
+    n, at, out = int.from_bytes(packed[:8], "little"), 8, {}
+    for name, size in HASHES.items():
+        whole = np.zeros((n, 8), np.uint8)
+        whole[:, :size] = np.frombuffer(packed, np.uint8, n * size, at).reshape(n, size)
+        out[name] = whole.view("<u8").reshape(n)
+        at += n * size
+    sizes = [n * np.dtype(FIELDS[f]).itemsize for f in PLACES]
+    planes, at = np.frombuffer(pa.decompress(packed[at:], sum(sizes), "zstd", asbytes=True), np.uint8), 0
+    for name, size in zip(PLACES, sizes):
+        kind = np.dtype(FIELDS[name])
+        values = np.ascontiguousarray(planes[at : at + size].reshape(kind.itemsize, n).T).view(kind).reshape(n)
+        out[name] = np.cumsum(values, dtype=kind) if name in ORDERED else values
+        at += size
     return out
 
 
