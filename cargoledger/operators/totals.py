@@ -1,13 +1,14 @@
 """Charge totals per shipment and charge group, and per shipment.
 
-Totals are grouped aggregations (partial aggregation before the shuffle, so a
-shipment with very many charges is combined map-side) that reports join back
-onto their detail rows, rather than window sums over whole partitions.
+As a table of their own, totals are grouped aggregations, combined map-side.
+Reports that show them beside every charge take window sums instead: the rows
+already lie together by shipment, so the joins below run once and one sort by
+(shipment, group) serves both levels.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cargoledger.functions.text import norm
@@ -15,38 +16,46 @@ from cargoledger.functions.text import norm
 SUM_TYPE = "decimal(29,4)"
 
 
-def _zero_sum(amount: str, when: Column | None = None) -> Column:
+def _sum(amount: str | Column, over: WindowSpec | None) -> Column:
+    total = F.sum(amount)
+    return total if over is None else total.over(over)
+
+
+def _zero_sum(amount: str, when: Column | None = None, over: WindowSpec | None = None) -> Column:
     """Sum with NULL amounts (and rows outside `when`) as 0; an empty group gives 0."""
     value = F.coalesce(F.col(amount), F.lit(0))
     if when is not None:
         value = F.when(when, value).otherwise(F.lit(0))
-    return F.coalesce(F.sum(value), F.lit(0)).cast(SUM_TYPE)
+    return F.coalesce(_sum(value, over), F.lit(0)).cast(SUM_TYPE)
 
 
-def group_totals(rows: DataFrame, home: str = "JPY", shipment: str = "JS_PK", group: str = "_group") -> DataFrame:
-    """Per (shipment, group) of charge rows:
+def group_total_columns(home: str = "JPY", over: WindowSpec | None = None) -> dict[str, Column]:
+    """Totals of a charge group, for a grouping or over a window:
 
     * TotalOSCostAmount_JPY / TotalOSSellAmount_JPY: OS amounts of rows in the
       home currency;
     * TotalLocalCostAmount_JPY / TotalSellLocalAmount_JPY: local amounts of rows
       in another, non-NULL currency;
     * CostSubTotal (equal to the home-currency OS cost, so foreign costs are
-      left out) and SellSubTotal (all local sell);
-    * _sell_sum, _cost_sum: plain sums of local sell and cost (NULL when all
-      are NULL), from which shipment grand totals are summed.
+      left out) and SellSubTotal (all local sell).
     """
     cost_cur, sell_cur = norm("JR_RX_NKCostCurrency"), norm("JR_RX_NKSellCurrency")
-    cost_home = F.coalesce(cost_cur == home, F.lit(False))
-    sell_home = F.coalesce(sell_cur == home, F.lit(False))
-    cost_other = F.coalesce(cost_cur != home, F.lit(False))
-    sell_other = F.coalesce(sell_cur != home, F.lit(False))
+    return {
+        "TotalOSCostAmount_JPY": _zero_sum("JR_OSCostAmt", cost_cur == home, over),
+        "TotalLocalCostAmount_JPY": _zero_sum("JR_LocalCostAmt", cost_cur != home, over),
+        "TotalOSSellAmount_JPY": _zero_sum("JR_OSSellAmt", sell_cur == home, over),
+        "TotalSellLocalAmount_JPY": _zero_sum("JR_LocalSellAmt", sell_cur != home, over),
+        "CostSubTotal": _zero_sum("JR_OSCostAmt", cost_cur == home, over),
+        "SellSubTotal": _zero_sum("JR_LocalSellAmt", None, over),
+    }
+
+
+def group_totals(rows: DataFrame, home: str = "JPY", shipment: str = "JS_PK", group: str = "_group") -> DataFrame:
+    """Per (shipment, group) of charge rows its `group_total_columns`, and
+    _sell_sum and _cost_sum: plain sums of local sell and cost (NULL when all
+    are NULL), from which shipment grand totals are summed."""
     return rows.groupBy(shipment, group).agg(
-        _zero_sum("JR_OSCostAmt", cost_home).alias("TotalOSCostAmount_JPY"),
-        _zero_sum("JR_LocalCostAmt", cost_other).alias("TotalLocalCostAmount_JPY"),
-        _zero_sum("JR_OSSellAmt", sell_home).alias("TotalOSSellAmount_JPY"),
-        _zero_sum("JR_LocalSellAmt", sell_other).alias("TotalSellLocalAmount_JPY"),
-        _zero_sum("JR_OSCostAmt", cost_home).alias("CostSubTotal"),
-        _zero_sum("JR_LocalSellAmt").alias("SellSubTotal"),
+        *[c.alias(name) for name, c in group_total_columns(home).items()],
         F.sum("JR_LocalSellAmt").cast(SUM_TYPE).alias("_sell_sum"),
         F.sum("JR_LocalCostAmt").cast(SUM_TYPE).alias("_cost_sum"),
     )
@@ -62,11 +71,12 @@ def grand_totals(group_sums: DataFrame, shipment: str = "JS_PK") -> DataFrame:
 
 
 def with_totals(rows: DataFrame, home: str = "JPY", shipment: str = "JS_PK", group: str = "_group") -> DataFrame:
-    """Detail rows with their group totals and shipment grand totals attached.
-    NULL groups form one group (null-safe join)."""
-    g = group_totals(rows, home, shipment, group)
-    gt = grand_totals(g, shipment)
-    g = g.join(gt, shipment, "inner").drop("_sell_sum", "_cost_sum")
-    g = g.withColumnRenamed(shipment, "_t_shipment").withColumnRenamed(group, "_t_group")
-    cond = (rows[shipment] == g["_t_shipment"]) & rows[group].eqNullSafe(g["_t_group"])
-    return rows.join(g, cond, "left").drop("_t_shipment", "_t_group")
+    """Detail rows with their group totals and shipment grand totals beside
+    them, as window sums. Rows whose group is NULL form one group."""
+    in_group, in_shipment = Window.partitionBy(shipment, group), Window.partitionBy(shipment)
+    grand = {
+        "GrandTotalSell": _sum("JR_LocalSellAmt", in_shipment).cast(SUM_TYPE),
+        "GrandTotalCost": _sum("JR_LocalCostAmt", in_shipment).cast(SUM_TYPE),
+    }
+    # The shipment window comes first: its partitioning satisfies the group window too.
+    return rows.withColumns(grand).withColumns(group_total_columns(home, in_group))

@@ -26,3 +26,12 @@ def current_lines(versions: DataFrame, with_version_count: bool = False) -> Data
     if with_version_count:
         out.append(F.col("version_count"))
     return merged.select(*out)
+
+
+def versions_touching(versions: DataFrame, documents: DataFrame) -> DataFrame:
+    """All versions of every line id that some version places in one of
+    `documents` (AH_PK). A line may have moved, so its latest version can still
+    name another document; merging the result gives the lines that stayed."""
+    scope = documents.select(F.col("AH_PK").alias("AL_AH"))
+    touched = versions.select(LINE_KEY, "AL_AH").join(scope, "AL_AH", "left_semi").select(LINE_KEY).distinct()
+    return versions.join(touched, LINE_KEY, "left_semi")

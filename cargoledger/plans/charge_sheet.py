@@ -12,8 +12,8 @@ lowest link key) so every charge counts once.
 
 Plan shape: charges join job and shipment (inner, scope filters first), then
 links and a per-consol enrichment (agents and first leg, read from the nested
-leg list without a shuffle). Totals are pre-aggregated per (shipment, group)
-and joined back. Code tables are broadcast behind a size check; organisations
+leg list without a shuffle). Totals are window sums over the rows of a
+shipment, which already lie together. Code tables are broadcast behind a size check; organisations
 and ledger lines are ordinary joins left to the planner and AQE.
 """
 

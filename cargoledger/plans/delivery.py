@@ -102,9 +102,9 @@ def run_run_reports(spark: SparkSession, location: str) -> DataFrame:
 # -- ledger lines ----------------------------------------------------------------
 def write_current_lines(t: Tables, path: str) -> DataFrame:
     """Write the merged line table (one row per AL_PK with its version count),
-    clustered by AL_PK, and return it read back."""
+    clustered by AL_PK as the merge leaves it, and return it read back."""
     merged = current_lines(t.line_versions, with_version_count=True)
-    merged.repartition("AL_PK").sortWithinPartitions("AL_PK").write.mode("overwrite").parquet(path)
+    merged.sortWithinPartitions("AL_PK").write.mode("overwrite").parquet(path)
     return t.spark.read.parquet(path)
 
 

@@ -4,8 +4,8 @@
   so a hot company-month is combined map-side).
 * charge_amount_quantiles: mergeable quantile sketches per charge code.
 * line_amount_outliers: an exact lower median per group without sorting a
-  whole group in one task: a sketch brackets the median, exact counts below
-  the bracket fix its rank, and only the narrow bracket is ranked.
+  whole group in one task: counts per range of amounts find the range that
+  holds the median, and only that range is ranked.
 * consol_shipment_groups: connected components of shipments sharing consols
   by iterative minimum-label propagation, lineage cut by checkpoints.
 * charge_group_classifier: multinomial naive Bayes over description tokens,
@@ -28,6 +28,8 @@ QUANTILE_ACCURACY = 100_000
 OUTLIER_FACTOR = 10
 OUTLIER_MIN_LINES = 5
 HLL_RELATIVE_SD = 0.01
+# Steps in which amounts are counted, per factor of e.
+STEPS_PER_E = 100
 
 
 def approx_debtors_monthly(t: Tables) -> DataFrame:
@@ -53,38 +55,28 @@ def charge_amount_quantiles(t: Tables) -> DataFrame:
 def exact_lower_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group: n and the value at rank ceil(n/2) in ascending order.
 
-    A quantile sketch brackets the median between two of the group's values;
-    an exact count of values below the lower bracket gives the median's rank
-    inside the bracket, and only the bracket's rows are sorted. Groups whose
-    bracket fails the exact check fall back to their whole value range, so the
-    result is always exact."""
-    eps = 4.0 / QUANTILE_ACCURACY
-    stats = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps))), QUANTILE_ACCURACY).alias("_b"),
+    Equal values are counted first, combined map-side, so one amount that fills
+    most of a group is one row. Counts per step of about one percent of the
+    value, at most a few thousand per group, tell the step that holds the
+    median; running counts over the distinct values of that step alone give
+    the median itself."""
+    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_count"))
+    size = F.col(value).cast("double")
+    counted = counted.withColumn("_step", (F.signum(size) * F.floor(F.log1p(F.abs(size)) * STEPS_PER_E)).cast("int"))
+
+    group = Window.partitionBy(*keys)
+    steps = counted.groupBy(*keys, "_step").agg(F.sum("_count").alias("_in_step")).select(
+        *keys, "_step", F.sum("_in_step").over(group).alias("n"),
+        (F.sum("_in_step").over(group.orderBy("_step")) - F.col("_in_step")).alias("_below"), "_in_step",
     )
-    stats = stats.select(
-        *keys, "_n", F.ceil(F.col("_n") / 2).alias("_k"), F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")
-    )
-    v = values.join(stats, keys, "inner")
-    counts = v.groupBy(*keys).agg(
-        F.count(F.when(F.col(value) < F.col("_lo"), 1)).alias("_below"),
-        F.count(F.when(F.col(value) <= F.col("_hi"), 1)).alias("_upto"),
-    )
-    stats = stats.join(counts, keys, "inner")
-    ok = (F.col("_below") < F.col("_k")) & (F.col("_upto") >= F.col("_k"))
-    stats = stats.select(
-        *keys, "_n", "_k",
-        F.when(ok, F.col("_lo")).alias("_lo"),
-        F.when(ok, F.col("_hi")).alias("_hi"),
-        F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
-    )
-    band = values.join(stats, keys, "inner").where(
-        (F.col("_lo").isNull() | (F.col(value) >= F.col("_lo"))) & (F.col("_hi").isNull() | (F.col(value) <= F.col("_hi")))
+    middle = F.ceil(F.col("n") / 2)
+    step = steps.where((F.col("_below") < middle) & (middle <= F.col("_below") + F.col("_in_step"))).drop("_in_step")
+
+    upto = F.col("_below") + F.sum("_count").over(group.orderBy(value))
+    found = counted.join(step, [*keys, "_step"]).withColumn("_upto", upto)
+    return found.where((F.col("_upto") - F.col("_count") < middle) & (middle <= F.col("_upto"))).select(
+        *keys, "n", F.col(value).alias("median")
     )
-    w = Window.partitionBy(*keys).orderBy(F.col(value).asc())
-    band = band.withColumn("_r", F.row_number().over(w) + F.col("_below"))
-    return band.where(F.col("_r") == F.col("_k")).select(*keys, F.col("_n").alias("n"), F.col(value).alias("median"))
 
 
 def line_amount_outliers(t: Tables) -> DataFrame:

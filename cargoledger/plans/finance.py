@@ -185,7 +185,7 @@ def receivables_due_buckets(t: Tables, as_of: date | str = DEFAULT_AS_OF, home:
         .when(overdue <= 90, "61-90").otherwise("90+")
     )
     docs = h.select("AH_PK", "AH_JH", "AH_GC", bucket.alias("bucket"))
-    lines = t.lines_of("AL_PK", "AL_AH", "AL_RX_NKTransactionCurrency", "AL_LineAmount")
+    lines = t.lines_in(docs, "AL_PK", "AL_AH", "AL_RX_NKTransactionCurrency", "AL_LineAmount")
     x = lookups.with_lines(docs, lines)
     x = lookups.job_rate_lookup(x, t.job_rates, "AH_JH", "AL_RX_NKTransactionCurrency")
     x = x.withColumn("_local", convert_to_home("AL_LineAmount", "AL_RX_NKTransactionCurrency", "JF_BaseRate", home))
@@ -257,35 +257,29 @@ def unmapped_charge_usage(t: Tables) -> DataFrame:
 # -- logistics -------------------------------------------------------------------------
 def carrier_teu_by_month(t: Tables) -> DataFrame:
     """Per carrier (of the shipment's consol) and departure month: shipments and full-load TEU."""
-    one = lookups.single_consol(t.shipments.select("JS_PK"), t.links, t.consols).where(F.col("JK_PK").isNotNull())
-    carrier = lookups.address_organisation(t.consols, t.orgs, {"CarrierCode": lookups.AGENT_ROLES["CarrierCode"]}).select(
-        F.col("JK_PK").alias("_jk"), "CarrierCode"
-    )
-    teu = logistics.container_totals(t.shipments).select(F.col("JS_PK").alias("_ct"), "TEUSum")
-    s = t.shipments.select("JS_PK", "JS_E_DEP")
-    x = one.select("JS_PK", "JK_PK").join(s, "JS_PK", "inner").join(carrier, F.col("JK_PK") == F.col("_jk"), "left")
-    x = x.join(teu, F.col("JS_PK") == F.col("_ct"), "left")
-    return x.groupBy("CarrierCode", _month("JS_E_DEP").alias("month")).agg(
+    s = t.shipments.select("JS_PK", _month("JS_E_DEP").alias("month"), logistics.container_columns()["TEUSum"].alias("_teu"))
+    carrier = lookups.agent_codes(t.consols, t.orgs, {"CarrierCode": lookups.AGENT_ROLES["CarrierCode"]})
+    x = lookups.single_consol(s, t.links, t.consols).where(F.col("JK_PK").isNotNull()).join(carrier, "JK_PK", "left")
+    return x.groupBy("CarrierCode", "month").agg(
         F.count("JS_PK").alias("shipment_count"),
-        F.coalesce(F.sum("TEUSum"), F.lit(0)).cast(QTY_SUM_TYPE).alias("teu"),
+        F.coalesce(F.sum("_teu"), F.lit(0)).cast(QTY_SUM_TYPE).alias("teu"),
     )
 
 
 def trade_lane_volume(t: Tables) -> DataFrame:
     """Per origin and destination country: shipments, weight in KG and full-load TEU."""
     s = t.shipments.select(
-        "JS_PK", "JS_RL_NKOrigin", "JS_RL_NKDestination", "JS_ActualWeight", "JS_UnitOfWeight", "containers"
+        "JS_PK", "JS_RL_NKOrigin", "JS_RL_NKDestination", "JS_ActualWeight", "JS_UnitOfWeight",
+        logistics.container_columns()["TEUSum"].alias("_teu"),
     )
     s = logistics.convert_quantity(s, t.unit_factors, "JS_ActualWeight", "JS_UnitOfWeight", "KG", "_kg", t.reference_is_small())
-    fcl_teu = logistics.container_totals(s.select("JS_PK", "containers")).select(F.col("JS_PK").alias("_ct"), "TEUSum")
-    x = s.join(fcl_teu, F.col("JS_PK") == F.col("_ct"), "left")
-    return x.groupBy(
+    return s.groupBy(
         F.left(norm("JS_RL_NKOrigin"), F.lit(2)).alias("origin_country"),
         F.left(norm("JS_RL_NKDestination"), F.lit(2)).alias("destination_country"),
     ).agg(
         F.count("JS_PK").alias("shipment_count"),
         F.coalesce(F.sum("_kg"), F.lit(0)).cast(QTY_SUM_TYPE).alias("weight_kg"),
-        F.coalesce(F.sum("TEUSum"), F.lit(0)).cast(QTY_SUM_TYPE).alias("teu"),
+        F.coalesce(F.sum("_teu"), F.lit(0)).cast(QTY_SUM_TYPE).alias("teu"),
     )
 
 

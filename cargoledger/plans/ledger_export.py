@@ -10,8 +10,8 @@ One pipeline with two ledger profiles:
   exact match, with 'ERROR' in a column of its own; the registration kept is
   the LSC number containing '300', cut before its first pipe.
 
-Plan shape: the scope filters reach the header scan; headers join their job
-(inner) and current lines (left); the reference rate at posting is a
+Plan shape: the scope filters reach the header scan; only line ids that touch a
+document in scope are merged; headers join their job (inner) and current lines (left); the reference rate at posting is a
 broadcast range lookup that keeps the partitioning; job rates are a top-1 per
 (job, currency) joined on keys; code tables are broadcast behind a size check.
 The final sort on job number is a range shuffle.
@@ -84,8 +84,8 @@ def ledger_lines(
         "AH_InvoiceDate", "AH_PostDate",
     )
     jobs = t.jobs.select("JH_PK", "JH_JobNum", "JH_GS_NKRepSales")
-    lines = t.lines_of(
-        "AL_PK", "AL_AH", "AL_AT", "AL_AC", "AL_RX_NKTransactionCurrency", "AL_Desc", "AL_GSTVAT", "AL_OSAmount", "AL_LineAmount"
+    lines = t.lines_in(
+        h, "AL_PK", "AL_AH", "AL_AT", "AL_AC", "AL_RX_NKTransactionCurrency", "AL_Desc", "AL_GSTVAT", "AL_OSAmount", "AL_LineAmount"
     )
     bounded = t.reference_is_small()
 

@@ -201,6 +201,17 @@ class Tables:
             self._line_views[cols] = current_lines(self.line_versions.select(*needed)).select(*cols)
         return self._line_views[cols]
 
+    def lines_in(self, documents: DataFrame, *cols: str) -> DataFrame:
+        """Current ledger lines that can belong to `documents` (AH_PK), restricted
+        to `cols`. Only their versions are merged, so a report on one company does
+        not merge the lines of all; join the result to the documents."""
+        from cargoledger.operators.versions import EDIT_TIME, LINE_KEY, current_lines, versions_touching
+
+        if "current_lines" in self._frames:
+            return self.lines.select(*cols)
+        needed = list(dict.fromkeys([LINE_KEY, EDIT_TIME, "AL_AH", *cols]))
+        return current_lines(versions_touching(self.line_versions.select(*needed), documents)).select(*cols)
+
     @cached_property
     def charges(self) -> DataFrame:
         """Job charges with exact repeat rows removed (one row per JR_PK)."""

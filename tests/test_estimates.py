@@ -22,6 +22,8 @@ def test_exact_lower_median_matches_sorting(spark):
     rows = [("hot", Decimal(rnd.randint(0, 500))) for _ in range(30000)]
     rows += [("small", Decimal(v)) for v in (5, 1, 3, 3)] + [("one", Decimal(2))]
     rows += [("ties", Decimal(1)) for _ in range(7)] + [("ties", Decimal(9)) for _ in range(6)]
+    rows += [("flat fee", Decimal(50)) for _ in range(5000)] + [("flat fee", Decimal(51))]
+    rows += [("signs", Decimal(rnd.randint(-10**6, 10**6)) / 10_000) for _ in range(999)]
     df = spark.createDataFrame(rows, "g string, v decimal(19,4)")
     got = {r.g: (r.n, r.median) for r in estimates.exact_lower_median(df, ["g"], "v").collect()}
     by = defaultdict(list)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cargoledger.operators import filters, logistics, lookups, rates
 from cargoledger.operators.top1 import top1_per_key
-from cargoledger.operators.versions import current_lines
+from cargoledger.operators.versions import current_lines, versions_touching
 from cargoledger.plans.charge_sheet import shipment_charge_sheet
 from cargoledger.sources.tables import Tables
 from tables import ref, table
@@ -227,3 +227,13 @@ def test_select_shipments_by_a_frame_of_keys(spark):
     s = table(spark, "job_shipment", [{"JS_PK": k, "containers": [], "parties": []} for k in (1, 2, 3)])
     keys = spark.createDataFrame([(2,), (3,), (3,), (9,)], "k long")
     assert sorted(r.JS_PK for r in filters.select_shipments(s, keys).collect()) == [2, 3]
+
+
+def test_versions_touching_keeps_whole_histories(spark):
+    """Line 1 left the document, line 2 came to it, line 3 never was there."""
+    rows = [(1, 10, 1), (1, 99, 2), (2, 99, 1), (2, 10, 2), (3, 99, 1), (4, None, 1)]
+    versions = spark.createDataFrame(rows, "AL_PK long, AL_AH long, AL_SystemLastEditTimeUtc int")
+    documents = spark.createDataFrame([(10,), (10,), (None,)], "AH_PK long")
+    kept = versions_touching(versions, documents)
+    assert sorted(tuple(r) for r in kept.select(versions.columns).collect()) == sorted(rows[:4])
+    assert {(r.AL_PK, r.AL_AH) for r in current_lines(kept).collect()} == {(1, 99), (2, 10)}

@@ -69,3 +69,19 @@ def test_header_has_one_row_per_active_shipment_job(spark, odd):
     expected = active.join(jobs, active["JS_PK"] == jobs["JH_ParentID"], "left").select(
         F.coalesce("count", F.lit(1)).alias("n")).agg(F.sum("n")).first()[0]
     assert df.count() == expected
+
+
+def test_charge_sheet_reads_amounts_once_and_sums_where_rows_lie(spark, sf001):
+    plan = _plan(charge_sheet.shipment_charge_sheet(Tables(spark, sf001)))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "JR_OSCostAmt" in line]
+    assert len(scans) == 1
+    # Both window levels follow each other without an exchange between them.
+    lines = plan.splitlines()
+    windows = [i for i, line in enumerate(lines) if "Window [sum(" in line]
+    assert len(windows) == 2
+    assert not any("Exchange" in line for line in lines[windows[0]:windows[1]])
+
+
+def test_company_export_merges_only_versions_in_scope(spark, sf001):
+    plan = _plan(ledger_export.ap_invoice_lines(Tables(spark, sf001)))
+    assert "LeftSemi" in plan
