@@ -50,17 +50,36 @@ class ItemIndex:
     """Per term (bounds into the other two) the items it tells apart and its score there; see `_hopeful`."""
 
 
-def build_index(rows: list[tuple[int, str]], k: float = 1.2, b: float = 0.75) -> ItemIndex:
-    """Index (item_id, text) rows by their words' share of the item's own BM25 score; items without words never match."""
+@dataclass
+class ItemStatistics:
+    """What BM25 needs to know of all items, whichever shard they lie in."""
+
+    items: int
+    mean_words: float
+    longest: int
+    spread: dict[int, int]
+    """Per term the number of items that have it."""
+
+
+def _statistics(items: list[np.ndarray]) -> ItemStatistics:
+    sizes = [len(w) for w in items]
+    return ItemStatistics(len(items), float(np.mean(sizes)), max(sizes), Counter(t for w in items for t in set(w.tolist())))
+
+
+def build_index(rows: list[tuple[int, str]], known: ItemStatistics | None = None, k: float = 1.2, b: float = 0.75) -> ItemIndex:
+    """Index (item_id, text) rows by their words' share of the item's own BM25 score; items without words never match.
+
+    `known` describes the whole benchmark if `rows` are a part of it.
+    """
     block = next(text_blocks([pa.RecordBatch.from_arrays([pa.array([t or "" for _, t in rows], pa.string())], ["text"])], block_bytes=1 << 40))
     words = Words(block, _GAPS)
     items = [words.hash[a:z] for a, z in zip(words.first[:-1], words.first[1:])]
-    mean = max(1.0, float(np.mean([len(w) for w in items])))
-    spread = Counter(t for w in items for t in set(w.tolist()))
+    known = known or _statistics(items)
+    mean, spread = max(1.0, known.mean_words), known.spread
     postings: dict[int, list[tuple[int, float]]] = {}
     for i, own in enumerate(items):
         weights = {
-            t: np.log(1 + (len(items) - spread[t] + 0.5) / (spread[t] + 0.5)) * n * (k + 1) / (n + k * (1 - b + b * len(own) / mean))
+            t: np.log(1 + (known.items - spread[t] + 0.5) / (spread[t] + 0.5)) * n * (k + 1) / (n + k * (1 - b + b * len(own) / mean))
             for t, n in Counter(own.tolist()).items()
         }
         total = sum(weights.values())
@@ -83,7 +102,7 @@ def build_index(rows: list[tuple[int, str]], k: float = 1.2, b: float = 0.75) ->
     flat = [x for own in telling for x in own]
     bounds = np.cumsum([0, *map(len, telling)])
     return ItemIndex(
-        [i for i, _ in rows], items, terms, packed, max(map(len, items)),
+        [i for i, _ in rows], items, terms, packed, known.longest,
         (bounds, np.array([i for i, _ in flat], np.int64), np.array([x for _, x in flat])),
     )
 
@@ -188,6 +207,16 @@ def _matches(block: TextBlock, index: ItemIndex, threshold: float, overlap: floa
     yield from best.values()
 
 
+def _item_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's number of words and its distinct terms."""
+    for block in text_blocks(batches):
+        words = Words(block, _GAPS)
+        terms = [np.unique(words.hash[a:z].view(np.int64)) for a, z in zip(words.first[:-1], words.first[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [block.column("shard"), pa.array(words.counts, pa.int64()), pa.array(terms, pa.list_(pa.int64()))], ["shard", "words", "terms"]
+        )
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.5, shard_items: int = 20_000) -> DataFrame:
     """Rows of `docs` (text and any other columns, which stay) with each benchmark item they contain.
 
@@ -195,7 +224,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     `threshold` of the item's own score and holds at least `overlap` of the word
     pairs of its question (the first two thirds) and of its answer (the rest).
     Items are indexed `shard_items` at a time, which bounds what a task holds;
-    every document meets every shard. Null and empty texts match nothing, and
+    every document meets every shard, and scores rest on the words of all items,
+    so the number of shards changes no match. Null and empty texts match nothing, and
     repeated rows match each for itself.
     """
     if threshold <= LEFT_OUT:
@@ -215,12 +245,23 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
         return match
 
     items = benchmark.where("item_id IS NOT NULL AND text RLIKE '[^ -/:-@\\\\[-`{-~\\\\s]'").select(F.col("item_id").cast("bigint"), "text")
+    items = items.distinct()
     shards = -(-items.count() // shard_items)
-    found = docs.select(*kept, "text").mapInArrow(lambda batches: iter(()), schema) if not shards else None
+    if not shards:
+        return docs.select(*kept, "text").mapInArrow(lambda batches: iter(()), schema)
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id"), F.lit(shards)))
+    terms = items.select("shard", "text").mapInArrow(_item_terms, "shard bigint, words bigint, terms array<bigint>")
+    count, mean, longest = terms.agg(F.count("*"), F.avg("words"), F.max("words")).first()
+    term = terms.select("shard", F.explode("terms").alias("term"))
+    spread = term.groupBy("term").agg(F.count("*").alias("items"))
+    found = None
     for shard in range(shards):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).distinct().orderBy("item_id").collect()
+        rows = items.where(F.col("shard") == shard).orderBy("item_id", "text").select("item_id", "text").collect()
         if rows:
-            part = docs.select(*kept, "text").mapInArrow(matcher(context.broadcast(build_index([tuple(r) for r in rows]))), schema)
+            # Only the terms of this shard's items come to the driver.
+            own = spread.join(term.where(F.col("shard") == shard), "term", "left_semi").collect()
+            known = ItemStatistics(count, mean, longest, {r["term"] % 2**64: r["items"] for r in own})
+            part = docs.select(*kept, "text").mapInArrow(matcher(context.broadcast(build_index([tuple(r) for r in rows], known))), schema)
             found = part if found is None else found.union(part)
     return found
 

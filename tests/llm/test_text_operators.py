@@ -123,6 +123,20 @@ def test_benchmark_items_are_found_whole(spark):
     assert none.count() == 0
 
 
+def test_shards_of_items_change_no_match(spark):
+    """Items share words unevenly, so statistics of one shard alone would shift scores around the threshold."""
+    r = random.Random(5)
+    items = [(i, words(i % 3, r.randint(4, 9)) + " " + words(100 + i, r.randint(5, 20))) for i in range(40)]
+    # Made-up documents that hold more or less of an item.
+    docs = [(i, " ".join(text.split()[: r.randint(len(text.split()) // 2, len(text.split()))]) + " " + words(900 + i, 30)) for i, text in items]
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    whole, parts = (
+        {(m.doc_id, m.item_id): m.score for m in contamination.benchmark_matches(docs, benchmark, shard_items=n).collect()} for n in (40, 7)
+    )
+    assert 0 < len(whole) < 40 and parts == pytest.approx(whole)
+
+
 def test_wand_finds_what_a_full_scan_finds():
     index = contamination.build_index([(i, words(i % 40, 12) + " common words " + words(1000 + i, 6)) for i in range(300)])
     for i in range(0, 300, 37):
