@@ -245,16 +245,32 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def _open_questions(shared: DataFrame, groups: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Nodes outside a shingle's main component, each with the groups that may hold a similar set (node, member_of)."""
+    """Nodes outside a shingle's main component, each with the other groups that may hold a similar set.
+
+    Returns node, n_shingles and member_of, the group to ask.
+    """
     known = groups.join(labels, "node", "left").select("node", "member_of", F.coalesce("label", "node").alias("label"))
     range_of = known.groupBy("member_of").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     rows = shared.join(known, "node")
     main = rows.groupBy("shingle").agg(F.min("label").alias("main"), F.max("label").alias("top")).where("main < top")
     rows = rows.join(main, "shingle")
     matrix = rows.select("shingle", "member_of").distinct().join(range_of, "member_of")
-    odd = rows.where("label <> main").select("shingle", "node", "n_shingles", "label")
-    met = odd.join(matrix, "shingle").where("low <> label OR high <> label").groupBy("node", "n_shingles", "member_of").count()
-    return met.where(F.col("count") >= _least_shared("n_shingles", percent)).select("node", "member_of")
+    odd = rows.where("label <> main").select("shingle", "node", "n_shingles", "label", F.col("member_of").alias("own"))
+    asked = odd.join(matrix, "shingle").where("member_of <> own AND (low <> label OR high <> label)")
+    met = asked.groupBy("node", "n_shingles", "member_of").count()
+    return met.where(F.col("count") >= _least_shared("n_shingles", percent)).select("node", "n_shingles", "member_of")
+
+
+def _asked_groups(questions: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """left, the nodes that ask a group, and right, its members.
+
+    Those who ask one group come in packs of up to about GROUP_SHINGLES, so the
+    group's sets are copied once per pack and not once per node.
+    """
+    packs = questions.groupBy("member_of").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("packs"))
+    pack = F.pmod(F.xxhash64("node"), F.col("packs")).alias("pack")
+    asking = questions.join(packs, "member_of").select("node", "member_of", pack).join(sets.select("node", "member"), "node")
+    return asking.groupBy("member_of", "pack").agg(F.collect_list("member").alias("left")).join(groups, "member_of").select("left", "right")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -280,9 +296,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     with_leader = elsewhere.join(left, "member_of").drop("member_of").join(groups.withColumnRenamed("member_of", "led_by"), "led_by")
     within = groups.where(F.size("right") > 1).select(F.col("right").alias("left"), "right")
     links = _compare(with_leader.select("left", "right").union(within), percent).checkpoint()
-    questions = _open_questions(shared, assigned, connected(links), percent)
-    asked = questions.join(sets.select("node", F.array("member").alias("left")), "node").drop("node").join(groups, "member_of")
-    labels = connected(links.union(_compare(asked, percent)))
+    questions = _open_questions(shared, assigned, connected(links), percent).checkpoint()
+    labels = connected(links.union(_compare(_asked_groups(questions, sets, groups), percent)))
 
     first_ids = described.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     sets_of = first_ids.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
