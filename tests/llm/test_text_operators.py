@@ -283,6 +283,50 @@ def test_side_parts_never_hide_the_article():
     assert page_text.read_page(f"<article><p>Short</p></article><div class='comments'><article>{body}</article></div>")[0] == "Short"
 
 
+BODY = "<h1>Title</h1><p>The harbour was closed for three days, and every ship had to wait outside the bay.</p>"
+BODY_TEXT = "Title\nThe harbour was closed for three days, and every ship had to wait outside the bay."
+
+
+@pytest.mark.parametrize("side", [
+    "<ol><li><b>Ann</b> <time>yesterday</time><p>Good text.</p></li><li><b>Bo</b> <time>today</time><p>I agree.</p></li></ol>",
+    "<div><a href='/u/1'>Ann</a> <i>3 May 2020</i><p>So true.</p></div><div><a href='/u/2'>Bo</a> <i>4 May 2020</i><p>No.</p></div>",
+    "<ol class='comment-list'><li>Only one opinion</li></ol>",
+    "<div class='ad-slot'>Buy now</div><div class='newsletter-signup'>Get our news</div><div class='cookie-bar'>We use cookies</div>",
+    "<div class='related-posts'><b>Related</b><ul><li><a href='/a'>Storm over the bay</a></li><li><a href='/b'>Ships at sea</a></li></ul></div>",
+    "<div class='share-buttons'><a href='https://x.test/?u=https://site.test/p'>Post</a> <a href='https://y.test/?u=https://site.test/p'>Send</a></div>",
+])
+def test_side_parts_inside_an_article_go(side):
+    """Comments, adverts and links made up for the test."""
+    assert page_text.read_page(f"<article>{BODY}{side}<p>The end.</p></article>", host="site.test")[0] == BODY_TEXT + "\nThe end."
+
+
+@pytest.mark.parametrize("part, text", [
+    ("<ul><li><b>3 May 2020</b> Ann arrives <i>by ship</i></li><li><b>4 May 2020</b> Bo leaves <i>by train</i></li></ul>",
+     "3 May 2020 Ann arrives by ship\n4 May 2020 Bo leaves by train"),
+    ("<ul><li><a href='https://a.test/'>Port office</a></li><li><a href='https://b.test/'>Weather</a></li></ul>", "Port office\nWeather"),
+    ("<table><tr><td>Ann</td><td>3 May 2020</td><td>Paris</td></tr><tr><td>Bo</td><td>4 May 2020</td><td>Rome</td></tr></table>",
+     "Ann\n3 May 2020\nParis\nBo\n4 May 2020\nRome"),
+    ("<p><a href='/a'>See</a> <a href='/b'>also</a></p>", "See also"),
+    ("<div><div><b>Ann</b> <i>3 May 2020</i><p>One report with a byline.</p></div></div>", "Ann 3 May 2020\nOne report with a byline."),
+])
+def test_lists_of_an_article_stay(part, text):
+    assert page_text.read_page(f"<article class='comments-open'>{BODY}{part}</article>", host="site.test")[0] == f"{BODY_TEXT}\n{text}"
+
+
+def test_a_forum_keeps_its_posts():
+    posts = "".join(f"<div><b>{n}</b> <i>3 May 2020</i><p>{n} writes this.</p></div>" for n in ("Ann", "Bo"))
+    assert page_text.read_page(f"<h1>Thread</h1>{posts}")[0] == "Thread\nAnn 3 May 2020\nAnn writes this.\nBo 3 May 2020\nBo writes this."
+
+
+def test_page_columns_with_the_names_used_inside(spark):
+    pages = spark.createDataFrame(
+        [("http://a.test/", "<p>Hi</p>", "h", [1], "old", 7), (None, None, None, None, None, None)],
+        "url string, html string, host string, template array<int>, text string, kept int",
+    )
+    got = {tuple(r) for r in page_text.extract_text(pages).select("host", "kept", "text").collect()}
+    assert got == {("h", 7, "Hi"), (None, None, "")}
+
+
 def test_replies_link_to_the_latest_message_with_the_quoted_text(spark):
     # Made-up mails.
     rows = [
