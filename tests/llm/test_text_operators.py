@@ -254,6 +254,21 @@ def test_rare_contexts_stay_in_a_large_model(spark):
     assert score[0] > 0.6 * score[1]
 
 
+def test_unknown_words_cost_the_same_in_both_scores(spark, tmp_path):
+    import zlib
+
+    texts = [(i, "the ship left the port and the cargo came to the port " * 5) for i in range(60)]
+    new_words = " the " + " ".join(chr(97 + k) * 30 for k in range(9)) + " port"  # made up: words that no other text holds
+    held = [i for i, _ in texts if zlib.crc32(str(i).encode()) % 7 == 2]
+    rows = [(i, t + new_words if i in held else t) for i, t in texts]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = [r for r in language_model.run_text_scores(spark, str(tmp_path)).collect() if r.held_out]
+    assert sorted(r.doc_id for r in got) == held
+    for r in got:
+        assert r.n_tokens - r.n_known == 9
+        assert r.base_score < r.score < 0
+
+
 def test_page_text_drops_site_and_side_parts(spark):
     page = "<html><body><nav>Menu</nav><div class='box'>Our site</div><article><h1>T {0}</h1><p>One &amp; <b>two</b>\n {0}<p>Three {0}</article><div class=comments>No</div><script>var a='<p>';</script></body>"
     plain = "<div class='box'><p>Our site</p></div><p>Body {0}</p>"
