@@ -10,11 +10,13 @@ A shipment linked to two consols shows each charge twice and its totals count
 each charge twice; `consol="first"` attaches one consol per shipment (the
 lowest link key) so every charge counts once.
 
-Plan shape: charges join job and shipment (inner, scope filters first), then
-links and a per-consol enrichment (agents and first leg, read from the nested
-leg list without a shuffle). Totals are window sums over the rows of a
-shipment, which already lie together. Code tables are broadcast behind a size check; organisations
-and ledger lines are ordinary joins left to the planner and AQE.
+Plan shape: wide rows move by charge, job and shipment only, which never
+gather many rows under one key. Few organisations bear most charges and many
+shipments have no consol, so those lookups run on keys alone: charges meet
+their invoice numbers and organisations by charge key, links carry their
+consol's fields (agents, and the first leg from the nested leg list). Totals
+are window sums over the rows of a shipment, which already lie together. Code
+tables are broadcast behind a size check.
 """
 
 from __future__ import annotations
@@ -71,19 +73,34 @@ def consol_details(t: Tables) -> DataFrame:
     return c.join(agents, "JK_PK", "left")
 
 
+def charge_parties(charges: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Charges with the code and name of their creditor and debtor."""
+    roles = [
+        ("JR_OH_CostAccount", {"OH_Code": "CreditorCode", "OH_FullName": "CreditorName"}),
+        ("JR_OH_SellAccount", {"OH_Code": "DebtorCode", "OH_FullName": "DebtorName"}),
+    ]
+    keys = charges.select(F.col("JR_PK").alias("_jr_parties"), *[fk for fk, _ in roles])
+    found = role_lookup(keys, orgs.select("OH_PK", "OH_Code", "OH_FullName"), "OH_PK", roles).drop(*[fk for fk, _ in roles])
+    return charges.join(found, charges["JR_PK"] == found["_jr_parties"], "left").drop("_jr_parties")
+
+
 def charge_rows(t: Tables, shipments=ALL, company=None, consol: str = "all") -> DataFrame:
-    """Charge x consol-link rows of the selected shipments, with shipment fields."""
+    """Charge x consol-link rows of the selected shipments, with invoice numbers, organisations, shipment and consol fields."""
     charges = optional_key_filter(t.charges, "JR_GC", company)
+    charges = attach_invoice_numbers(charges, t.charges, t.lines_of("AL_PK", "AL_AH"), t.headers)
+    charges = charge_parties(charges, t.orgs)
+    consols = consol_details(t)
+    carry = [c for c in consols.columns if c != "JK_PK"]
     ships = select_shipments(t.shipments, shipments).select(
         "JS_PK", "JS_UniqueConsignRef", "JS_HouseBill", "JS_RL_NKOrigin", "JS_RL_NKDestination", "JS_E_DEP",
         "JS_E_ARV", "JS_TransportMode", "JS_PackingMode",
     )
     if consol == "first":
-        one = single_consol(ships, t.links, t.consols)
+        one = single_consol(ships, t.links, consols, carry)
         j = t.jobs.select("JH_PK", "JH_ParentID", "JH_JobNum")
         rows = charges.join(j, charges["JR_JH"] == j["JH_PK"], "inner")
         return rows.join(one, rows["JH_ParentID"] == one["JS_PK"], "inner")
-    return charge_shipment_consols(charges, t.jobs, ships, t.links, t.consols)
+    return charge_shipment_consols(charges, t.jobs, ships, t.links, consols, carry)
 
 
 def shipment_charge_sheet(
@@ -107,16 +124,6 @@ def shipment_charge_sheet(
         rows, t.small(t.tax_codes), "AT_PK",
         [("JR_AT_CostGSTRate", {"AT_Code": "CostTaxCode"}), ("JR_AT_SellGSTRate", {"AT_Code": "SellTaxCode"})],
     )
-    rows = role_lookup(
-        rows, t.orgs.select("OH_PK", "OH_Code", "OH_FullName"), "OH_PK",
-        [
-            ("JR_OH_CostAccount", {"OH_Code": "CreditorCode", "OH_FullName": "CreditorName"}),
-            ("JR_OH_SellAccount", {"OH_Code": "DebtorCode", "OH_FullName": "DebtorName"}),
-        ],
-    )
-    rows = attach_invoice_numbers(rows, t.charges, t.lines_of("AL_PK", "AL_AH"), t.headers)
-    consols = consol_details(t).withColumnRenamed("JK_PK", "_jk")
-    rows = rows.join(consols, rows["JK_PK"] == consols["_jk"], "left").drop("_jk")
 
     fmt = format_amount if formatted else (lambda c: F.col(c) if isinstance(c, str) else c)
     parts = charge_description_parts("JR_Desc")

@@ -71,6 +71,21 @@ def test_header_has_one_row_per_active_shipment_job(spark, odd):
     assert df.count() == expected
 
 
+def _nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(i))
+
+
+def test_charge_sheet_rows_never_gather_by_organisation_or_consol(spark, sf001):
+    for consol in ("all", "first"):
+        sheet = charge_sheet.shipment_charge_sheet(Tables(spark, sf001), consol=consol)
+        joins = [n for n in _nodes(sheet._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "Join"]
+        wide = [n.condition().toString() for n in joins if "JR_Desc" in n.left().output().mkString(",")]
+        assert len(wide) > 4
+        assert not [c for c in wide if "JR_OH_" in c or "JK_PK" in c]
+
+
 def test_charge_sheet_reads_amounts_once_and_sums_where_rows_lie(spark, sf001):
     plan = _plan(charge_sheet.shipment_charge_sheet(Tables(spark, sf001)))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "JR_OSCostAmt" in line]
