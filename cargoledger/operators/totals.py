@@ -70,13 +70,24 @@ def grand_totals(group_sums: DataFrame, shipment: str = "JS_PK") -> DataFrame:
     )
 
 
-def with_totals(rows: DataFrame, home: str = "JPY", shipment: str = "JS_PK", group: str = "_group") -> DataFrame:
+def with_totals(
+    rows: DataFrame, home: str = "JPY", shipment: str = "JS_PK", group: str = "_group", sorted_by: str | None = None
+) -> DataFrame:
     """Detail rows with their group totals and shipment grand totals beside
-    them, as window sums. Rows whose group is NULL form one group."""
+    them, as window sums. Rows whose group is NULL form one group. With
+    `sorted_by`, a column that depends on the shipment alone, one sort serves
+    both levels and leaves each partition sorted by that column."""
     in_group, in_shipment = Window.partitionBy(shipment, group), Window.partitionBy(shipment)
+    if sorted_by is not None:
+        # One window ordered by group: rows of one group are peers, and all peers are the frame's current row.
+        by_group = Window.partitionBy(sorted_by, shipment).orderBy(group)
+        in_group = by_group.rangeBetween(Window.currentRow, Window.currentRow)
+        in_shipment = by_group.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     grand = {
         "GrandTotalSell": _sum("JR_LocalSellAmt", in_shipment).cast(SUM_TYPE),
         "GrandTotalCost": _sum("JR_LocalCostAmt", in_shipment).cast(SUM_TYPE),
     }
+    if sorted_by is not None:
+        return rows.withColumns(grand | group_total_columns(home, in_group))
     # The shipment window comes first: its partitioning satisfies the group window too.
     return rows.withColumns(grand).withColumns(group_total_columns(home, in_group))

@@ -21,7 +21,7 @@ tables are broadcast behind a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoledger.functions.codes import shipment_direction
@@ -110,13 +110,20 @@ def shipment_charge_sheet(
     home: str = HOME_CURRENCY,
     consol: str = "all",
     formatted: bool = True,
+    bucket: Column | None = None,
 ) -> DataFrame:
-    """The charge sheet (54 columns, the last being the shipment key)."""
+    """The charge sheet (54 columns, the last being the shipment key).
+
+    `bucket`, a value computed from JS_PK, is added as a column of that name.
+    Rows then leave sorted by it within each partition, so a write partitioned
+    by it does not hold and sort the finished rows once more."""
     rows = charge_rows(t, shipments, company, consol)
     codes = t.small(t.charge_codes.select("AC_PK", "AC_Code", "AC_ChargeGroup"))
     rows = rows.join(codes, rows["JR_AC"] == codes["AC_PK"], "left")
     rows = rows.withColumn("_group", norm("AC_ChargeGroup"))
-    rows = with_totals(rows, home, "JS_PK", "_group")
+    if bucket is not None:
+        rows = rows.withColumn("bucket", bucket)
+    rows = with_totals(rows, home, "JS_PK", "_group", None if bucket is None else "bucket")
 
     companies = t.small(t.companies.select("GC_PK", "GC_RX_NKLocalCurrency", "GC_RN_NKCountryCode"))
     rows = rows.join(companies, rows["JR_GC"] == companies["GC_PK"], "left")
@@ -167,7 +174,8 @@ def shipment_charge_sheet(
     }
     for c in FORMATTED_TOTALS:
         cols[c] = fmt(c)
-    return rows.select(*[(cols[c] if c in cols else F.col(c)).alias(c) for c in SHEET_COLUMNS])
+    names = SHEET_COLUMNS if bucket is None else [*SHEET_COLUMNS, "bucket"]
+    return rows.select(*[(cols[c] if c in cols else F.col(c)).alias(c) for c in names])
 
 
 def run_shipment_charge_sheet(spark: SparkSession, location: str) -> DataFrame:

@@ -117,14 +117,13 @@ class ChargeSheetStore:
         touched = sorted(r[0] for r in changed.select("bucket").distinct().collect())
         versions = dict(m["buckets"])
         if touched:
-            fresh = shipment_charge_sheet(t, shipments=changed.select("JS_PK"))
+            # Written apart from the kept rows: a union would lose the order by bucket that fresh rows come in.
+            fresh = shipment_charge_sheet(t, shipments=changed.select("JS_PK"), bucket=self._bucket("JS_PK"))
+            fresh.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/data/{version}")
             kept = self._read(versions, touched)
-            rows = fresh
             if kept is not None:
-                kept = kept.join(changed.select(F.col("JS_PK").alias(KEY)), KEY, "left_anti")
-                rows = kept.unionByName(fresh)
-            rows = rows.withColumn("bucket", self._bucket(KEY))
-            rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/data/{version}")
+                kept = kept.join(changed.select(F.col("JS_PK").alias(KEY)), KEY, "left_anti").withColumn("bucket", self._bucket(KEY))
+                kept.write.mode("append").partitionBy("bucket").parquet(f"{self.root}/data/{version}")
             written = set(storage.list_names(self.spark, f"{self.root}/data/{version}"))
             for b in touched:
                 if f"bucket={b}" in written:

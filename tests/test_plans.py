@@ -97,6 +97,14 @@ def test_charge_sheet_reads_amounts_once_and_sums_where_rows_lie(spark, sf001):
     assert not any("Exchange" in line for line in lines[windows[0]:windows[1]])
 
 
+def test_bucketed_charge_sheet_is_sorted_once_for_totals_and_buckets(spark, sf001):
+    bucket = F.pmod(F.xxhash64("JS_PK"), F.lit(8)).cast("int")
+    sheet = charge_sheet.shipment_charge_sheet(Tables(spark, sf001), bucket=bucket)
+    lines = _plan(sheet.sortWithinPartitions("bucket")).splitlines()
+    sorts = [line for line in lines if "Sort [bucket#" in line]
+    assert len(sorts) == 1 and "_group#" in sorts[0]
+
+
 def test_company_export_merges_only_versions_in_scope(spark, sf001):
     plan = _plan(ledger_export.ap_invoice_lines(Tables(spark, sf001)))
     assert "LeftSemi" in plan
