@@ -58,7 +58,7 @@ def _lowest(h: np.ndarray, width: int) -> np.ndarray:
     n = len(h) - width + 1
     place = np.arange(len(h), dtype=np.uint64)
     out = np.empty(n, np.int64)
-    step = 1 << 22
+    step = 1 << 16
     for a in range(0, n, step):
         b = min(n, a + step)
         part = (h[a : b + width - 1] & ~np.uint64((1 << 24) - 1)) | (place[: b - a + width - 1])
@@ -75,18 +75,17 @@ def _lowest(h: np.ndarray, width: int) -> np.ndarray:
 
 def _stretches(block: TextBlock, length: int) -> tuple[np.ndarray, ...]:
     """Rank (anchor text), pair (whole text), row, first and last start of every stretch of a block."""
-    hashes = RollingHash(block.data)
-    starts = np.arange(max(0, len(block.data) - length + 1))
-    row = np.searchsorted(block.bounds, starts, "right") - 1
-    inside = starts + length <= block.bounds[row + 1]
-    if not inside.any():
+    sizes = np.maximum(np.diff(block.bounds) - length + 1, 0)
+    starts = np.repeat(block.bounds[:-1] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    if not len(starts):
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
+    hashes = RollingHash(block.data)
     cores = hashes.windows(CORE)
-    anchor = _lowest(cores, length - CORE + 1)[starts[inside]]
-    starts, row = starts[inside], row[inside]
+    anchor = _lowest(cores, length - CORE + 1)[starts]
     change = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
     first, last = starts[change], starts[np.append(change[1:], len(starts)) - 1]
-    return cores[anchor[change]], hashes.ranges(first, last + length), row[change], first, last
+    row = np.searchsorted(block.bounds, first, "right") - 1
+    return cores[anchor[change]], hashes.ranges(first, last + length), row, first, last
 
 
 def _judged(entries: Entries) -> Entries:
