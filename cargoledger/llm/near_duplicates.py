@@ -9,9 +9,10 @@ then its overlap with the union of the members' sets, bound its overlap with
 every member, and only members of qualifying groups are compared.
 
 Groups are first compared within themselves and with the group of their leading
-document, which joins most near copies into components. Then only documents
-outside their shingles' main component are compared with other groups, so a
-large family of near copies does not meet itself pair by pair, and still no
+document, which joins most near copies into components. Then groups that share
+rare shingles meet, once per shingle however many members have it, and only
+documents of another component are compared with the other group's members. So
+a large family of near copies does not meet itself pair by pair, and still no
 link between components is missed.
 """
 
@@ -244,21 +245,37 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _meetings(shared: DataFrame, known: DataFrame) -> DataFrame:
+    """Where two groups with sets of different components share a shingle.
+
+    `known` has node, member_of and label. Returns one row per shingle and pair
+    of groups, however many of their nodes have it: shingle, own, member_of,
+    the least n_shingles in `own`, and low, the smallest label in `member_of`,
+    which is below another one in `own`.
+    """
+    places = shared.join(known.select("node", "member_of", "label"), "node").groupBy("shingle", "member_of").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.min("n_shingles").alias("least")
+    )
+    split = places.groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("groups"))
+    places = places.join(split.where("low < high AND groups > 1").select("shingle"), "shingle").checkpoint()
+    asking = places.select("shingle", F.col("member_of").alias("own"), "high", "least")
+    asked = places.select("shingle", "member_of", "low")
+    return asking.join(asked, "shingle").where("member_of <> own AND low < high").drop("high")
+
+
 def _open_questions(shared: DataFrame, groups: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Nodes outside a shingle's main component, each with the other groups that may hold a similar set.
+    """Nodes, each with the other groups that may hold a similar set of another component.
 
-    Returns node, n_shingles and member_of, the group to ask.
+    Of two components that with the larger label asks. Returns node, n_shingles
+    and member_of, the group to ask.
     """
-    known = groups.join(labels, "node", "left").select("node", "member_of", F.coalesce("label", "node").alias("label"))
-    range_of = known.groupBy("member_of").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    rows = shared.join(known, "node")
-    main = rows.groupBy("shingle").agg(F.min("label").alias("main"), F.max("label").alias("top")).where("main < top")
-    rows = rows.join(main, "shingle")
-    matrix = rows.select("shingle", "member_of").distinct().join(range_of, "member_of")
-    odd = rows.where("label <> main").select("shingle", "node", "n_shingles", "label", F.col("member_of").alias("own"))
-    asked = odd.join(matrix, "shingle").where("member_of <> own AND (low <> label OR high <> label)")
-    met = asked.groupBy("node", "n_shingles", "member_of").count()
-    return met.where(F.col("count") >= _least_shared("n_shingles", percent)).select("node", "n_shingles", "member_of")
+    known = groups.join(labels, "node", "left").select("node", "n_shingles", "member_of", F.coalesce("label", "node").alias("label"))
+    met = _meetings(shared, known).groupBy("own", "member_of").agg(
+        F.count("*").alias("count"), F.min("least").alias("least"), F.min("low").alias("low")
+    )
+    met = met.where(F.col("count") >= _least_shared("least", percent)).select("own", "member_of", "low")
+    asking = known.select("node", "n_shingles", F.col("member_of").alias("own"), "label")
+    return met.join(asking, "own").where("low < label").select("node", "n_shingles", "member_of")
 
 
 def _asked_groups(questions: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:

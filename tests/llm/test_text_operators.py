@@ -70,6 +70,15 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert got == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_groups_meet_once_per_shingle(spark):
+    """Forty sets of different components in two groups share a shingle: one group asks the other, not each set by itself."""
+    shared = spark.createDataFrame([(7, n, 50 + n) for n in range(40)], "shingle bigint, node bigint, n_shingles bigint")
+    groups = shared.selectExpr("node", "n_shingles", "node div 20 AS member_of")
+    known = groups.withColumn("label", groups.node)
+    met = [(r.own, r.member_of, r.least, r.low) for r in near_duplicates._meetings(shared, known).collect()]
+    assert met == [(1, 0, 70, 0)]
+
+
 def test_packing_is_an_exact_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
