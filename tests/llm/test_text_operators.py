@@ -79,6 +79,23 @@ def test_groups_meet_once_per_shingle(spark):
     assert met == [(1, 0, 70, 0)]
 
 
+def test_scores_are_looked_up_once_per_different_code():
+    """Repeated codes in any order are searched once each, in order, and all get their score."""
+
+    class Known(np.ndarray):
+        def searchsorted(self, wanted, *args, **kwargs):
+            searched.append(wanted.tolist())
+            return np.asarray(self).searchsorted(wanted, *args, **kwargs)
+
+    searched = []
+    wanted = np.array([9, 2, 9, 5, 2, 9], np.uint64)
+    scores = language_model._scores_at(wanted, np.array([2, 4, 5, 9], np.uint64).view(Known), np.array([0.2, 0.4, 0.5, 0.9]))
+    assert scores.tolist() == [0.9, 0.2, 0.9, 0.5, 0.2, 0.9]
+    assert searched == [[2, 5, 9]]
+    assert language_model._distinct(wanted).tolist() == [2, 5, 9]
+    assert language_model._distinct(wanted[:0]).tolist() == []
+
+
 def test_packing_is_an_exact_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
