@@ -87,6 +87,9 @@ def ledger_lines(
     lines = t.lines_in(
         h, "AL_PK", "AL_AH", "AL_AT", "AL_AC", "AL_RX_NKTransactionCurrency", "AL_Desc", "AL_GSTVAT", "AL_OSAmount", "AL_LineAmount"
     )
+    # Few organisations have most documents: documents meet the registrations before their lines multiply them.
+    reg = registration_lookup(t.org_registrations, ledger).select(F.col("OH_PK").alias("_reg_org"), "OK_CustomsRegNo")
+    h = h.join(reg, h["AH_OH"] == reg["_reg_org"], "left").drop("_reg_org")
     bounded = t.reference_is_small()
 
     def reference_rate(matched: DataFrame) -> DataFrame:
@@ -100,11 +103,7 @@ def ledger_lines(
     tax = t.small(t.tax_codes.select("AT_PK", "AT_Code"))
     x = x.join(tax, x["AL_AT"] == tax["AT_PK"], "left")
     charges = t.small(mapped_charge_codes(t, ledger))
-    x = x.join(charges, x["AL_AC"] == charges["AC_PK"], "left")
-    reg = registration_lookup(t.org_registrations, ledger).select(
-        F.col("OH_PK").alias("_reg_org"), "OK_CustomsRegNo"
-    )
-    return x.join(reg, x["AH_OH"] == reg["_reg_org"], "left")
+    return x.join(charges, x["AL_AC"] == charges["AC_PK"], "left")
 
 
 def _common(home: str) -> dict:

@@ -10,7 +10,9 @@ as Y/N.
 
 Plan shape: side tables are first reduced to one row per key (nested lists per
 row without a shuffle; custom fields with one grouped aggregation; rates with
-one shuffle by job) and then left-joined to the shipments.
+one shuffle by job) and then left-joined to the shipments. Whole shipment rows
+move by shipment only: organisations are looked up on keys alone, links carry
+their consol's fields and jobs their rates.
 """
 
 from __future__ import annotations
@@ -89,6 +91,24 @@ def consol_header(t: Tables, country: str) -> DataFrame:
     return c.join(carrier, "JK_PK", "left")
 
 
+def with_parties(shipments: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Shipments with key, code and name of their consignor (_crd_org) and consignee (_ced_org).
+
+    Few organisations take part in most shipments, so they are looked up on
+    keys alone and whole shipment rows never gather by organisation.
+    """
+    keys = ["JS_PK", "_crd_org", "_ced_org"]
+    found = shipments.select(*keys).distinct()
+    for tag, ref in (("Consignor", "_crd_org"), ("Consignee", "_ced_org")):
+        o = orgs.select(
+            F.col("OH_PK").alias(f"{tag}PK"), F.col("OH_Code").alias(tag), F.col("OH_FullName").alias(f"{tag}FullName")
+        )
+        found = found.join(o, found[ref] == o[f"{tag}PK"], "left")
+    found = found.withColumnsRenamed({k: f"_of{k}" for k in keys})
+    same = [shipments[k].eqNullSafe(found[f"_of{k}"]) for k in keys]
+    return shipments.join(found, same, "left").drop(*[f"_of{k}" for k in keys])
+
+
 def shipment_header(
     t: Tables,
     country: str = DEFAULT_COUNTRY,
@@ -110,12 +130,7 @@ def shipment_header(
     s = convert_quantity(s, t.unit_factors, "JS_ActualWeight", "JS_UnitOfWeight", "KG", "EquivalentWeight", small)
     s = convert_quantity(s, t.unit_factors, "JS_ActualVolume", "JS_UnitOfVolume", "M3", "EquivalentVolume", small)
 
-    orgs = t.orgs.select("OH_PK", "OH_Code", "OH_FullName")
-    for tag, ref in (("Consignor", "_crd_org"), ("Consignee", "_ced_org")):
-        o = orgs.select(
-            F.col("OH_PK").alias(f"{tag}PK"), F.col("OH_Code").alias(tag), F.col("OH_FullName").alias(f"{tag}FullName")
-        )
-        s = s.join(o, s[ref] == o[f"{tag}PK"], "left")
+    s = with_parties(s, t.orgs)
 
     s = port_country(s, t.ports, t.countries, broadcast=small)
 
@@ -123,13 +138,13 @@ def shipment_header(
     s = s.join(custom, s["JS_PK"] == custom["XV_ParentID"], "left").drop("XV_ParentID")
 
     first = first_links(t.links).select(F.col("JN_JS").alias("_js"), F.col("JN_JK").alias("_jk"))
+    first = first.join(consol_header(t, country), F.col("_jk") == F.col("JK_PK"), "left")
     s = s.join(first, s["JS_PK"] == first["_js"], "left")
-    s = s.join(consol_header(t, country), F.col("_jk") == F.col("JK_PK"), "left")
 
-    jobs = t.jobs.select(F.col("JH_PK").alias("_job"), F.col("JH_ParentID").alias("_parent"))
-    s = s.join(jobs, s["JS_PK"] == jobs["_parent"], "left")
+    jobs = t.jobs.select(F.col("JH_PK").alias("_job"), F.col("JH_ParentID").alias("_parent")).where("_parent IS NOT NULL")
     rates = with_rate_labels(job_rate_slots(t.job_rates, t.orgs), home)
-    s = s.join(rates, s["_job"] == rates["JH_PK"], "left")
+    jobs = jobs.join(rates, jobs["_job"] == rates["JH_PK"], "left")
+    s = s.join(jobs, s["JS_PK"] == jobs["_parent"], "left")
 
     cols = {
         "EquivalentWeightUnits": F.lit("KG"),

@@ -86,6 +86,20 @@ def test_charge_sheet_rows_never_gather_by_organisation_or_consol(spark, sf001):
         assert not [c for c in wide if "JR_OH_" in c or "JK_PK" in c]
 
 
+def test_headers_and_exports_never_gather_wide_rows_by_organisation_or_consol(spark, sf001):
+    t = Tables(spark, sf001)
+    reports = [
+        (shipment_header.shipment_header(t), "JS_GoodsDescription", ("ConsignorPK", "ConsigneePK", "JK_PK", "_job")),
+        (ledger_export.ap_invoice_lines(t), "AL_Desc", ("_reg_org",)),
+        (ledger_export.ar_invoice_lines(t), "AL_Desc", ("_reg_org",)),
+    ]
+    for report, wide_column, keys in reports:
+        joins = [n for n in _nodes(report._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "Join"]
+        wide = [n.condition().toString() for n in joins if wide_column in n.left().output().mkString(",")]
+        assert len(wide) > 2
+        assert not [c for c in wide if any(key in c for key in keys)]
+
+
 def test_charge_sheet_reads_amounts_once_and_sums_where_rows_lie(spark, sf001):
     plan = _plan(charge_sheet.shipment_charge_sheet(Tables(spark, sf001)))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "JR_OSCostAmt" in line]
